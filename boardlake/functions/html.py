@@ -15,8 +15,10 @@ Python UDFs.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -325,7 +327,11 @@ LISTING_FRAGMENTS = T.StructType(
 
 
 # ---------------------------------------------------------------------------
-# Spark wrappers.  The UDFs are marked nondeterministic so that the optimizer
+# Spark wrappers.  This module travels to the executors by value, so Python
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The UDFs are marked nondeterministic so that the optimizer
 # never copies the (expensive) page walk into a later filter: each page is
 # parsed once per plan.  Apply cheap filters (URL shape, non-null html) before
 # calling them so those still reach the Parquet scan.

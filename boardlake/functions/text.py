@@ -23,13 +23,14 @@ MMDD = r"(?U)\d\d/\d\d \d\d:\d\d"
 
 # The post header's time, "%a %b %d %H:%M:%S %Y" read as Python's strptime
 # reads it: white space runs separate the fields, case is ignored, the weekday
-# is not checked, and the whole text must match.
+# is not checked, and the whole text must match.  Digits are mapped to ASCII
+# before matching, so any Unicode decimal digit counts; ranges are checked after.
 CTIME = (
-    r"(?iU)^(?:mon|tue|wed|thu|fri|sat|sun)" + WS + r"+"
+    r"(?i)^(?:mon|tue|wed|thu|fri|sat|sun)" + WS + r"+"
     r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)" + WS + r"+"
-    r"(3[01]|[12]\d|0[1-9]|[1-9])" + WS + r"+"
-    r"(2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)" + WS + r"+"
-    r"(\d\d\d\d)\z"
+    r"([0-9]{1,2})" + WS + r"+"
+    r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})" + WS + r"+"
+    r"([0-9]{4})\z"
 )
 
 # Month abbreviations in calendar order.
@@ -84,14 +85,33 @@ def parse_ctime(text: Column) -> Column:
     Capture groups of CTIME: 1 month name, 2 day, 3 hour, 4 minute, 5 second,
     6 year.  Impossible dates (Feb 30) give null through try_make_timestamp_ntz.
     """
+    t = ascii_digits(text)
 
     def part(i: int) -> Column:
-        return ascii_digits(F.regexp_extract(text, F.lit(CTIME), i)).try_cast("int")
+        return F.regexp_extract(t, CTIME, i).try_cast("int")
 
-    month_name = F.lower(F.regexp_extract(text, F.lit(CTIME), 1))
+    month_name = F.lower(F.regexp_extract(t, CTIME, 1))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name).cast("int")
-    year = part(6)
-    return F.when(
-        F.regexp_like(text, F.lit(CTIME)) & (year >= 1),
-        F.try_make_timestamp_ntz(year, month, part(2), part(3), part(4), part(5)),
+    day, hour, minute, second, year = part(2), part(3), part(4), part(5), part(6)
+    valid = (
+        F.regexp_like(t, F.lit(CTIME))
+        & day.between(1, 31)
+        & (hour <= 23)
+        & (minute <= 59)
+        & (second <= 59)
+        & (year >= 1)
+    )
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
+# Search tokens: every Han character alone, else maximal runs of Unicode
+# letters and digits; the text is lower-cased first.
+TOKEN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
+
+
+def tokens(text: Column) -> Column:
+    """Search tokens of a text, in order; [] for null text."""
+    return F.coalesce(
+        F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)),
+        F.array().cast("array<string>"),
     )
