@@ -454,3 +454,99 @@ def ip_account_clusters(spark, data_dir):
 
 def reply_graph_rank(spark, data_dir):
     return A.reply_graph_rank(posts(spark, data_dir).checkpoint(eager=True))
+
+
+# ---------------------------------------------------------------------------
+# Sketches, similarity and learned models
+
+
+def approx_distinct_commenters(spark, data_dir):
+    from boardlake.operators.sketches import approx_distinct_commenters as est
+
+    return est(posts(spark, data_dir))
+
+
+def approx_comments_per_post_quantiles(spark, data_dir):
+    from boardlake.operators.sketches import approx_comments_per_post_quantiles as est
+
+    return est(posts(spark, data_dir))
+
+
+def approx_heavy_title_terms(spark, data_dir):
+    from boardlake.operators.sketches import approx_heavy_title_terms as est
+
+    return est(posts(spark, data_dir))
+
+
+def near_duplicate_articles(spark, data_dir):
+    from boardlake.operators.similarity import near_duplicate_articles as near
+
+    return near(posts(spark, data_dir))
+
+
+def comment_tag_classifier(spark, data_dir):
+    from boardlake.operators.learn import comment_tag_classifier as learn
+
+    return learn(posts(spark, data_dir).checkpoint(eager=True))
+
+
+def post_board_classifier(spark, data_dir):
+    from boardlake.operators.learn import post_board_classifier as learn
+
+    return learn(posts(spark, data_dir).checkpoint(eager=True))
+
+
+def article_topic_clusters(spark, data_dir):
+    from boardlake.operators.learn import article_topic_clusters as learn
+
+    return learn(posts(spark, data_dir).checkpoint(eager=True))
+
+
+# ---------------------------------------------------------------------------
+# Continuous and scheduled ingest
+
+
+def _stream_outputs(spark, job):
+    from boardlake.streaming.ingest import StreamOutputs
+
+    return StreamOutputs(new_output_dir(spark, job))
+
+
+def continuous_ingest(spark, data_dir):
+    from boardlake.streaming import ingest as ST
+
+    out = _stream_outputs(spark, "continuous_ingest")
+    ST.continuous_ingest(spark, data_dir, out).awaitTermination()
+    return ST.read_post_table(spark, out)
+
+
+def streaming_board_counts(spark, data_dir):
+    from boardlake.streaming import ingest as ST
+
+    out = _stream_outputs(spark, "streaming_board_counts")
+    ST.continuous_ingest(spark, data_dir, out, board_counts=True).awaitTermination()
+    return ST.read_board_counts(spark, out)
+
+
+def keyword_alerts(spark, data_dir):
+    from boardlake.streaming import ingest as ST
+
+    out = _stream_outputs(spark, "keyword_alerts")
+    ST.keyword_alerts(spark, data_dir, read_saved_searches(spark, data_dir), out).awaitTermination()
+    return ST.read_alerts(spark, out)
+
+
+def incremental_ingest(spark, data_dir, runs: int = 3):
+    """Ingest in `runs` scheduled runs whose marks split the fetch times evenly."""
+    from boardlake.plans.incremental import run_schedule
+    from boardlake.streaming import ingest as ST
+
+    captures = read_captures(spark, data_dir)
+    lo, hi = captures.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    out = _stream_outputs(spark, "incremental_ingest")
+    if lo is None:
+        return posts(spark, data_dir).select(*POST_FIELDS, "day")
+    step = (hi - lo) / runs
+    marks = [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
+    run_schedule(spark, captures, out, marks)
+    return ST.read_post_table(spark, out)

@@ -1,0 +1,68 @@
+"""Keyed "latest wins" merges into day-partitioned Parquet tables.
+
+Used by every job that keeps one row per key up to date (scheduled batch
+ingest, streaming ingest, streaming alerts).  A merge rewrites only the
+partitions the update touches, through a staging folder, and is idempotent:
+merging the same update twice leaves the table as after once, and the result
+does not depend on the order updates arrive in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool = True) -> DataFrame:
+    """One row per key: the greatest (or least) by the order columns (keyed max_by/min_by)."""
+    rest = [c for c in df.columns if c not in keys]
+    pick = F.max_by if newest else F.min_by
+    best = df.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_r"))
+    return best.select(*keys, *[F.col("_r." + c).alias(c) for c in rest])
+
+
+def merge_latest(
+    spark: SparkSession,
+    table: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    partition_by: str,
+    staging: str,
+    newest: bool = True,
+) -> None:
+    """Merge updates into table keeping, per key, the row first by order (max or min).
+
+    Touched partitions = partitions of the updates plus partitions currently
+    holding a touched key.  Those partitions are recomputed into staging and
+    swapped in by dynamic partition overwrite.
+    """
+    updates = latest_per_key(updates, keys, order, newest)
+    cols = updates.columns
+    if table_exists(spark, table):
+        current = spark.read.schema(updates.schema).parquet(table).select(*cols)
+        moved = current.join(updates.select(*keys), list(keys), "left_semi").select(partition_by)
+        touched = updates.select(partition_by).union(moved).distinct()
+        base = current.join(touched, partition_by, "left_semi")
+        merged = latest_per_key(base.unionByName(updates), keys, order, newest)
+        merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+        staged = spark.read.schema(updates.schema).parquet(staging).select(*cols)
+        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            staged.write.mode("overwrite").partitionBy(partition_by).parquet(table)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    else:
+        updates.write.mode("overwrite").partitionBy(partition_by).parquet(table)
+
+
