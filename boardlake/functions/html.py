@@ -15,7 +15,9 @@ Python UDFs.
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 from pyspark import cloudpickle
@@ -133,13 +135,105 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(_COMMENT)
 
 
-def parse_html(html: str) -> Element:
+def parse_html_stdlib(html: str) -> Element:
+    """The element tree as the standard library's tolerant parser builds it."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root
 
 
+# One regex pass splits the page into comments, tags and text.  A '<' that
+# starts no tag or comment is text, as in the standard parser.
+_TOKEN = re.compile(
+    r"<!--(.*?)(?:--!?>|\Z)"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[\s/]*(?:(?<=['\"\s/])[^\s/>][^\s/=>]*)(?:\s*=+\s*(?:'[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*)*)?\s*(/?)>"
+    r"|<![^>]*>|<\?[^>]*>",
+    re.S,
+)
+_ATTR = re.compile(
+    r"((?<=[\'\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?![\'\"])[^>\s]*))?(?:\s|/(?!>))*"
+)
+_RAW_TEXT = {"script", "style"}
+
+
+def _attrs(text: str) -> dict:
+    out: dict = {}
+    for m in _ATTR.finditer(text):
+        key = m.group(1).lower()
+        value = m.group(3)
+        if value is not None:
+            if value[:1] in ("'", '"') and value[:1] == value[-1:] and len(value) >= 2:
+                value = value[1:-1]
+            value = unescape(value)
+        out.setdefault(key, value)
+    return out
+
+
+def parse_html(html: str) -> Element:
+    """Element tree of a page in one regex pass (same tree as parse_html_stdlib)."""
+    root = Element("#document", {})
+    stack = [root]
+    pos = 0
+    n = len(html)
+    raw_until = None
+
+    def add_text(t: str) -> None:
+        if not t:
+            return
+        children = stack[-1].children
+        if children and type(children[-1]) is str:
+            children[-1] += t
+        else:
+            children.append(t)
+
+    while pos < n:
+        if raw_until is not None:
+            end = html.lower().find("</" + raw_until, pos)
+            if end < 0:
+                add_text(html[pos:])
+                break
+            add_text(html[pos:end])
+            pos = end
+            raw_until = None
+            continue
+        lt = html.find("<", pos)
+        if lt < 0:
+            add_text(unescape(html[pos:]))
+            break
+        if lt > pos:
+            add_text(unescape(html[pos:lt]))
+        m = _TOKEN.match(html, lt)
+        if m is None:
+            # Not markup: keep the '<' as text, like the standard parser.
+            nxt = html.find("<", lt + 1)
+            end = n if nxt < 0 else nxt
+            add_text(unescape(html[lt:end]))
+            pos = end
+            continue
+        pos = m.end()
+        if m.group(1) is not None:
+            stack[-1].children.append(_COMMENT)
+            continue
+        tag = m.group(3)
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if m.group(2):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+            continue
+        el = Element(tag, _attrs(m.group(4) or "") if m.group(4) else {})
+        stack[-1].children.append(el)
+        if tag not in VOID_ELEMENTS and not m.group(5):
+            stack.append(el)
+            if tag in _RAW_TEXT:
+                raw_until = tag
+    return root
+
+
 # ---------------------------------------------------------------------------
 # Post pages
 

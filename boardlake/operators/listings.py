@@ -15,7 +15,6 @@ from boardlake.functions.text import ascii_digits, single_id, strip
 from boardlake.sources.captures import (
     LANDING_RE,
     SITE,
-    current_captures,
     is_listing_page_url,
     latest_capture_per_url,
     listing_index,
@@ -31,15 +30,23 @@ PREVIOUS_PAGE = "上頁"
 
 
 def listing_fragment_table(captures: DataFrame) -> DataFrame:
-    """Current captures of landing and listing pages, walked once each."""
-    pages = spread(current_captures(captures, is_listing_page_url(F.col("url"))))
-    return pages.select(
+    """Current captures of landing and listing pages, walked once each.
+
+    Pages are walked where they are read (input splits), and the current
+    capture of each URL is then kept by a semi-join on capture_id, so page
+    bodies never cross a shuffle; only fragments do.
+    """
+    is_listing = F.col("html").isNotNull() & is_listing_page_url(F.col("url"))
+    pages = spread(captures.where(is_listing))
+    frags = pages.select(
         "capture_id",
         "url",
         url_board(F.col("url")).alias("board"),
         listing_index(F.col("url")).alias("page_index"),
         listing_fragments(F.col("html")).alias("frag"),
     )
+    winners = latest_capture_per_url(captures.where(is_listing_page_url(F.col("url"))))
+    return frags.join(winners.select("capture_id"), "capture_id", "left_semi")
 
 
 def latest_page(captures: DataFrame) -> DataFrame:

@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from boardlake.schema import COMMENT, POST_FIELDS, ROUTED_FIELDS, ROUTED_POST
 
-# Files of one day partition are written by this many tasks, so a hot day
-# is spread instead of landing in one writer.
-DAY_WRITERS = 8
 
 
 def route(posts: DataFrame, root: str | Column) -> DataFrame:
@@ -25,9 +22,14 @@ def route(posts: DataFrame, root: str | Column) -> DataFrame:
     return posts.withColumn("root", root_col).withColumn("day", F.to_date("ts"))
 
 
-def _spread_by_day(df: DataFrame, key: str = "source_url", writers: int = DAY_WRITERS) -> DataFrame:
-    salt = F.pmod(F.xxhash64(F.col(key)), F.lit(writers))
-    return df.repartition("root", "day", salt)
+def _spread_by_day(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by partition for writing; AQE splits a hot day and merges small ones.
+
+    The REBALANCE hint hash-partitions by the partition columns, then adaptive
+    execution splits skewed partitions and coalesces tiny ones, so files stay
+    near the advisory size however skewed the days are.
+    """
+    return df.hint("rebalance", *(cols or ("root", "day")))
 
 
 def write_daily(posts: DataFrame, path: str, mode: str = "append") -> None:
@@ -45,13 +47,13 @@ def read_daily(spark, path: str) -> DataFrame:
     return spark.read.schema(ROUTED_POST).parquet(path).select(*ROUTED_FIELDS)
 
 
-def overwrite_days(df: DataFrame, path: str, partition_cols=("root", "day"), key: str = "source_url") -> None:
+def overwrite_days(df: DataFrame, path: str, partition_cols=("root", "day")) -> None:
     """Replace exactly the partitions present in df (dynamic partition overwrite)."""
     spark = df.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        _spread_by_day(df, key).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        _spread_by_day(df, *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 

@@ -19,7 +19,7 @@ from boardlake.operators import listings as L
 from boardlake.operators import posts as P
 from boardlake.operators import store
 from boardlake.schema import ROUTED_FIELDS
-from boardlake.sources.captures import SITE, latest_capture_per_url
+from boardlake.sources.captures import SITE, latest_capture_per_url, spread
 
 REJECT_COLUMNS = ["source_url", "stage", "reason", "root", "board"]
 DOC_FIELDS = ["author", "board", "title", "ts", "rauthor", "insite", "article", "ip"]
@@ -74,12 +74,16 @@ def follow(pages: DataFrame, judged: DataFrame, captures: DataFrame) -> tuple[Da
 
 
 def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
-    """Walk only the captures some followed entry needs; documents keep the raw permalink."""
-    pages = captures.join(needed, "capture_id", "left_semi")
+    """Documents of the captures some followed entry needs; they keep the raw permalink.
+
+    Pages with a body are walked where they are read (input splits), then the
+    needed ones are kept by a semi-join on capture_id: bodies never shuffle.
+    """
+    pages = spread(captures.where(F.col("html").isNotNull()))
     frags = pages.select("capture_id", P.post_fragments(F.col("html")).alias("frag"))
     frag = F.col("frag")
     judged = P.judged_posts(frags)
-    return judged.select(
+    docs = judged.select(
         "capture_id",
         "reason",
         P.header_value(frag, "作者").alias("author"),
@@ -93,11 +97,16 @@ def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
         P.permalink(frag).alias("doc_url"),
         P.push_list(frag).alias("push"),
     )
+    return docs.join(needed, "capture_id", "left_semi")
 
 
 def crawl_outcomes(pages: DataFrame, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one outcome row per followed entry, listing rejects) for the given page rows."""
-    judged = listing_state(captures)
+    """(one outcome row per followed entry, listing rejects) for the given page rows.
+
+    The judged listing table feeds two branches, so it is checkpointed once
+    (reliably, in the shared folder) instead of walking each page twice.
+    """
+    judged = listing_state(captures).checkpoint(eager=True)
     listing_rejects, followed = follow(pages, judged, captures)
     needed = followed.where(F.col("capture_id").isNotNull()).select("capture_id").distinct()
     docs = judged_documents(captures, needed)

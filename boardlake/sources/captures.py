@@ -88,17 +88,15 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
 def current_captures(captures: DataFrame, url_filter: Column | None = None) -> DataFrame:
     """The current capture row (all columns) of every URL passing url_filter.
 
-    max_by keyed by URL with partial aggregation: each map task forwards at most
-    one body per URL, so repeated polls of a page never all cross the shuffle.
+    Winners are chosen on the narrow (url, fetched_at, capture_id) projection;
+    only then are the chosen rows, with their bodies, kept by a semi-join.
     """
     scope = captures.where(F.col("html").isNotNull())
     if url_filter is not None:
         scope = scope.where(url_filter)
-    cols = [c for c in captures.columns if c != "url"]
-    best = scope.groupBy("url").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("cur")
-    )
-    return best.select("url", *[F.col("cur." + c).alias(c) for c in cols]).select(*captures.columns)
+    scope = spread(scope)
+    winners = latest_capture_per_url(scope.select("url", "capture_id", "fetched_at", "status", "html"))
+    return scope.join(winners.select("capture_id"), "capture_id", "left_semi")
 
 
 def spread(df: DataFrame) -> DataFrame:
