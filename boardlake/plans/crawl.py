@@ -263,15 +263,35 @@ def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs)
 
 
 def entry_accounting(requests: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per frontier page with a good capture: entries followed, posts accepted and rejected."""
+    """Per frontier page with a good capture: entries followed, posts accepted and rejected.
+
+    Pages whose entries were all filtered out still appear, with zeros.
+    """
     latest = L.latest_page(captures)
     frontier = L.page_frontier(requests, latest)
-    outcomes, _ = crawl_outcomes(frontier, captures)
-    return outcomes.groupBy("root", "board", "page_index").agg(
+    judged = listing_state(captures).checkpoint(eager=True)
+    good = frontier.join(
+        judged.where(F.col("reason").isNull()).select("url"), "url", "left_semi"
+    ).select("root", "board", "page_index")
+    _, followed = follow(frontier, judged, captures)
+    needed = followed.where(F.col("capture_id").isNotNull()).select("capture_id").distinct()
+    docs = judged_documents(captures, needed).select("capture_id", "reason")
+    outcomes = followed.join(docs, "capture_id", "left").withColumn(
+        "reason",
+        F.when(F.col("capture_id").isNull(), F.lit("not_fetched")).otherwise(F.col("reason")),
+    )
+    counts = outcomes.groupBy("root", "board", "page_index").agg(
         F.count("*").alias("followed"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
     )
+    zero = F.lit(0).cast("bigint")
+    return good.join(counts, ["root", "board", "page_index"], "left").select(
+        "root",
+        "board",
+        "page_index",
+        *[F.coalesce(c, zero).alias(c) for c in ("followed", "accepted", "rejected")],
+    )
 
 
 def recrawl_list(requests: DataFrame, captures: DataFrame) -> DataFrame:
