@@ -28,6 +28,46 @@ def comment_growth(documents: DataFrame) -> DataFrame:
     )
 
 
+# Accepted store documents in SQL (DuckDB dialect) over a view named
+# doc_exports: the newest export per (index_name, doc_key), a JSON object with
+# a valid second-precision @timestamp, in a store named root_yyyy-MM-dd.
+_IMPORTED_SQL = r"""
+WITH latest AS (
+  SELECT index_name, doc_key, arg_max(source, exported_at) AS source
+  FROM doc_exports GROUP BY index_name, doc_key
+), parsed AS (
+  SELECT index_name, doc_key,
+         regexp_extract(index_name, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})$', 1) AS root,
+         TRY_CAST(regexp_extract(index_name, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})$', 2) AS DATE) AS day,
+         CASE WHEN json_valid(source) AND json_type(source::JSON) = 'OBJECT'
+              THEN json_extract_string(source, '$."@timestamp"') END AS stamp,
+         CASE WHEN json_valid(source) AND json_type(source::JSON) = 'OBJECT'
+              THEN json_extract_string(source, '$.url') END AS url
+  FROM latest
+), imported AS (
+  SELECT root, day, doc_key, url,
+         TRY_CAST(replace(stamp, 'T', ' ') AS TIMESTAMP) AS ts
+  FROM parsed
+  WHERE regexp_full_match(index_name, '.*_[0-9]{4}-[0-9]{2}-[0-9]{2}') AND day IS NOT NULL
+    AND regexp_full_match(stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND TRY_CAST(replace(stamp, 'T', ' ') AS TIMESTAMP) IS NOT NULL
+)
+"""
+
+# Stores holding one post under several keys, in SQL (tests duplicate_documents).
+DUPLICATE_DOCUMENTS_SQL = _IMPORTED_SQL + r"""
+SELECT root, url, count(DISTINCT doc_key) AS docs, count(DISTINCT day) AS days
+FROM imported WHERE url IS NOT NULL
+GROUP BY root, url HAVING count(DISTINCT doc_key) > 1
+"""
+
+# Documents stored under another day than their own, in SQL (tests misrouted_documents).
+MISROUTED_DOCUMENTS_SQL = _IMPORTED_SQL + r"""
+SELECT root, day, doc_key, CAST(ts AS DATE) AS ts_day
+FROM imported WHERE day <> CAST(ts AS DATE)
+"""
+
+
 def duplicate_documents(imported: DataFrame) -> DataFrame:
     """Per (root, url) stored under more than one document key."""
     return (

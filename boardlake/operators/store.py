@@ -149,7 +149,7 @@ def judge_exports(exports: DataFrame) -> DataFrame:
     latest = exports.groupBy("index_name", "doc_key").agg(
         F.max_by(F.struct("source", "exported_at"), F.col("exported_at")).alias("x")
     )
-    is_object = F.regexp_like(F.col("x.source"), F.lit(r"^\s*\{"))
+    is_object = F.regexp_like(F.col("x.source"), F.lit(r"(?s)^\s*\{.*\}\s*$"))
     d = F.from_json(F.col("x.source"), DOC_SCHEMA, {"mode": "PERMISSIVE"})
     parsed = latest.select(
         "index_name",

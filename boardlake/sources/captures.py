@@ -54,6 +54,35 @@ def is_listing_page_url(url: Column) -> Column:
     return F.regexp_like(url, F.lit(LANDING_RE)) | F.regexp_like(url, F.lit(LISTING_RE))
 
 
+# The same classification in SQL over a view named captures (DuckDB dialect),
+# used to test classify_captures.
+CLASSIFY_CAPTURES_SQL = r"""
+SELECT capture_id,
+       CASE WHEN regexp_full_match(url, 'https://forum\.example/bbs/[^/?#]+/index\.html') THEN 'landing'
+            WHEN regexp_full_match(url, 'https://forum\.example/bbs/[^/?#]+/index[0-9]+\.html') THEN 'listing'
+            WHEN regexp_full_match(url, 'https://forum\.example/bbs/[^/?#]+/[^/?#]+\.html') THEN 'post'
+            ELSE 'other' END AS kind,
+       CASE WHEN regexp_full_match(url, 'https://forum\.example/bbs/[^/?#]+/[^/?#]+\.html')
+            THEN regexp_extract(url, '^https://forum\.example/bbs/([^/?#]+)/', 1) END AS board_segment,
+       html IS NOT NULL AS fetched
+FROM captures
+"""
+
+# The current capture per URL in SQL (DuckDB dialect), used to test
+# latest_capture_per_url.
+LATEST_CAPTURE_PER_URL_SQL = r"""
+WITH counted AS (SELECT url, count(*) AS captures FROM captures GROUP BY url),
+ranked AS (
+  SELECT url, capture_id, fetched_at, status,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, capture_id DESC) AS rn
+  FROM captures WHERE html IS NOT NULL
+)
+SELECT r.url, r.capture_id, r.fetched_at, r.status, c.captures
+FROM ranked r JOIN counted c ON r.url = c.url
+WHERE r.rn = 1
+"""
+
+
 def classify_captures(captures: DataFrame) -> DataFrame:
     """Page kind, board segment and fetch outcome of every capture (no shuffle)."""
     kind = url_kind(F.col("url"))
