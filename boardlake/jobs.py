@@ -40,6 +40,17 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.current_posts(read_captures(spark, data_dir))
 
 
+def posts_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post table materialized once (reliable checkpoint in the shared folder).
+
+    The page walk is a nondeterministic UDF, so Spark never reuses its
+    exchanges across branches of one plan; jobs that read the post table in
+    several branches (self-joins, scalar statistics, index + scores) use this
+    so every page is walked once.
+    """
+    return posts(spark, data_dir).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------------------
 # Captures and post extraction
 
@@ -308,7 +319,7 @@ def flatten_comments(spark, data_dir):
 
 
 def nest_comments(spark, data_dir):
-    p = posts(spark, data_dir).checkpoint(eager=True)
+    p = posts_once(spark, data_dir)
     return N.nest_comments(p, N.flatten_comments(p))
 
 
@@ -369,7 +380,7 @@ def flattened_match(spark, data_dir):
 
 def term_postings(spark, data_dir):
     path = new_output_dir(spark, "term_postings")
-    postings = S.term_postings(posts(spark, data_dir), "article")
+    postings = S.term_postings(posts_once(spark, data_dir), "article")
     postings.repartitionByRange("term", "source_url").sortWithinPartitions(
         "term", "source_url"
     ).write.parquet(path)
@@ -377,11 +388,11 @@ def term_postings(spark, data_dir):
 
 
 def ranked_search(spark, data_dir):
-    return S.ranked_search(posts(spark, data_dir), "Re 問卦", k=10, field="title")
+    return S.ranked_search(posts_once(spark, data_dir), "Re 問卦", k=10, field="title")
 
 
 def batch_ranked_search(spark, data_dir):
-    return S.bm25_search(posts(spark, data_dir), read_saved_searches(spark, data_dir))
+    return S.bm25_search(posts_once(spark, data_dir), read_saved_searches(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -393,7 +404,7 @@ def top_terms(spark, data_dir):
 
 
 def date_histogram(spark, data_dir):
-    return N.date_histogram(posts(spark, data_dir))
+    return N.date_histogram(posts_once(spark, data_dir))
 
 
 def nested_terms(spark, data_dir):
@@ -441,19 +452,19 @@ def author_accounts(spark, data_dir):
 
 
 def user_activity_profile(spark, data_dir):
-    return A.user_activity_profile(posts(spark, data_dir))
+    return A.user_activity_profile(posts_once(spark, data_dir))
 
 
 def shared_ip_accounts(spark, data_dir):
-    return A.shared_ip_accounts(posts(spark, data_dir))
+    return A.shared_ip_accounts(posts_once(spark, data_dir))
 
 
 def ip_account_clusters(spark, data_dir):
-    return A.ip_account_clusters(posts(spark, data_dir).checkpoint(eager=True))
+    return A.ip_account_clusters(posts_once(spark, data_dir))
 
 
 def reply_graph_rank(spark, data_dir):
-    return A.reply_graph_rank(posts(spark, data_dir).checkpoint(eager=True))
+    return A.reply_graph_rank(posts_once(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -475,7 +486,7 @@ def approx_comments_per_post_quantiles(spark, data_dir):
 def approx_heavy_title_terms(spark, data_dir):
     from boardlake.operators.sketches import approx_heavy_title_terms as est
 
-    return est(posts(spark, data_dir))
+    return est(posts_once(spark, data_dir))
 
 
 def near_duplicate_articles(spark, data_dir):
@@ -487,19 +498,19 @@ def near_duplicate_articles(spark, data_dir):
 def comment_tag_classifier(spark, data_dir):
     from boardlake.operators.learn import comment_tag_classifier as learn
 
-    return learn(posts(spark, data_dir).checkpoint(eager=True))
+    return learn(posts_once(spark, data_dir))
 
 
 def post_board_classifier(spark, data_dir):
     from boardlake.operators.learn import post_board_classifier as learn
 
-    return learn(posts(spark, data_dir).checkpoint(eager=True))
+    return learn(posts_once(spark, data_dir))
 
 
 def article_topic_clusters(spark, data_dir):
     from boardlake.operators.learn import article_topic_clusters as learn
 
-    return learn(posts(spark, data_dir).checkpoint(eager=True))
+    return learn(posts_once(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
