@@ -218,7 +218,7 @@ def ingest_range_exclusive_end(spark, data_dir):
 
 def reject_summary(spark, data_dir):
     out = _crawl(spark, data_dir, True, False, "reject_summary")
-    rejects = spark.read.parquet(out.rejects)
+    rejects = spark.read.schema("source_url string, stage string, reason string").parquet(out.rejects)
     return rejects.groupBy("stage", "reason").agg(F.count("*").alias("rejects"))
 
 
@@ -226,7 +226,7 @@ def backfill_board(spark, data_dir):
     base = new_output_dir(spark, "backfill_board")
     out = C.CrawlOutputs(posts=f"{base}/posts", rejects=f"{base}/rejects")
     C.backfill_board(read_crawl_requests(spark, data_dir), read_captures(spark, data_dir), out)
-    rows = spark.read.parquet(out.posts).select(*C.BACKFILL_FIELDS)
+    rows = C.read_backfill(spark, out.posts)
     return rows.orderBy("crawl_board", F.desc("page_index"), F.desc("pos"))
 
 
@@ -256,7 +256,7 @@ def export_json(spark, data_dir):
     path = new_output_dir(spark, "export_json")
     docs = K.export_json(posts(spark, data_dir))
     docs.write.mode("overwrite").parquet(path + "/by_url")
-    written = spark.read.parquet(path + "/by_url")
+    written = spark.read.schema(docs.schema).parquet(path + "/by_url")
     K.write_json_lines(written, path + "/lines")
     return written
 
@@ -269,7 +269,7 @@ def import_store_export(spark, data_dir):
     )
     good = judged.where(F.col("reason").isNull()).select(*K.IMPORTED_FIELDS)
     good.write.partitionBy("root", "day").parquet(path + "/store")
-    return spark.read.parquet(path + "/store").select(*K.IMPORTED_FIELDS)
+    return spark.read.schema(good.schema).parquet(path + "/store").select(*K.IMPORTED_FIELDS)
 
 
 def _imported(spark, data_dir):
@@ -314,8 +314,8 @@ def upsert_posts(spark, data_dir):
 def flatten_comments(spark, data_dir):
     path = new_output_dir(spark, "flatten_comments")
     flat = N.flatten_comments(posts(spark, data_dir))
-    flat.repartition("day").write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select("source_url", "pos", *COMMENT_FIELDS)
+    flat.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(flat.schema).parquet(path).select("source_url", "pos", *COMMENT_FIELDS)
 
 
 def nest_comments(spark, data_dir):
@@ -384,7 +384,7 @@ def term_postings(spark, data_dir):
     postings.repartitionByRange("term", "source_url").sortWithinPartitions(
         "term", "source_url"
     ).write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(postings.schema).parquet(path)
 
 
 def ranked_search(spark, data_dir):

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardlake.functions.text import single_id
 from boardlake.operators import listings as L
 from boardlake.operators import posts as P
 from boardlake.operators import store
-from boardlake.schema import ROUTED_FIELDS
+from boardlake.schema import ROUTED_FIELDS, ROUTED_POST
 from boardlake.sources.captures import SITE, latest_capture_per_url, spread
 
 REJECT_COLUMNS = ["source_url", "stage", "reason", "root", "board"]
@@ -196,6 +197,19 @@ def backfill_pages(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 BACKFILL_FIELDS = ROUTED_FIELDS + ["crawl_board", "page_index", "pos"]
+BACKFILL_SCHEMA = T.StructType(
+    ROUTED_POST.fields
+    + [
+        T.StructField("crawl_board", T.StringType()),
+        T.StructField("page_index", T.IntegerType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+)
+
+
+def read_backfill(spark, path: str) -> DataFrame:
+    """Backfilled posts read back with their schema (an empty run reads as no rows)."""
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(path).select(*BACKFILL_FIELDS)
 
 
 def backfill_rows(outcomes: DataFrame) -> DataFrame:

@@ -14,14 +14,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardlake.operators import analytics as N
 from boardlake.operators import posts as P
 from boardlake.operators import search as S
-from boardlake.operators.merge import merge_latest, table_exists
-from boardlake.schema import CAPTURES, POST_FIELDS
+from boardlake.operators.merge import merge_latest
+from boardlake.schema import CAPTURES, POST, POST_FIELDS
 
 POST_TABLE_FIELDS = POST_FIELDS + ["capture_id", "fetched_at", "day"]
+POST_TABLE = T.StructType(
+    POST.fields
+    + [
+        T.StructField("capture_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+BOARD_COUNTS = "board string, posts bigint, comments bigint, day date"
+ALERTS = "search_id bigint, source_url string, capture_id bigint, fetched_at timestamp_ntz, sid bigint"
 
 
 @dataclass
@@ -86,14 +97,14 @@ def upsert_documents(spark: SparkSession, judged: DataFrame, out: StreamOutputs,
 
 def refresh_board_counts(spark: SparkSession, out: StreamOutputs, docs: DataFrame, batch_id: int) -> None:
     """Recount (board, day) groups the batch touched from the current post table."""
-    table = spark.read.parquet(out.posts)
+    table = spark.read.schema(POST_TABLE).parquet(out.posts)
     touched = docs.select("day").distinct()
     moved = table.join(docs.select("source_url"), "source_url", "left_semi").select("day")
     days = touched.union(moved).distinct()
     counts = N.board_daily_activity(table.join(days, "day", "left_semi"))
     staging = out.staging("counts", batch_id)
     counts.write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(BOARD_COUNTS).parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -121,11 +132,11 @@ def continuous_ingest(
 
 
 def read_post_table(spark: SparkSession, out: StreamOutputs) -> DataFrame:
-    return spark.read.parquet(out.posts).select(*POST_FIELDS, "day")
+    return spark.read.schema(POST_TABLE).parquet(out.posts).select(*POST_FIELDS, "day")
 
 
 def read_board_counts(spark: SparkSession, out: StreamOutputs) -> DataFrame:
-    return spark.read.parquet(out.counts).select("board", "day", "posts", "comments")
+    return spark.read.schema(BOARD_COUNTS).parquet(out.counts).select("board", "day", "posts", "comments")
 
 
 # ---------------------------------------------------------------------------
@@ -183,8 +194,6 @@ def keyword_alerts(spark: SparkSession, folder: str, searches: DataFrame, out: S
 
 
 def read_alerts(spark: SparkSession, out: StreamOutputs) -> DataFrame:
-    if not table_exists(spark, out.alerts):
-        return spark.createDataFrame([], "search_id bigint, source_url string, first_capture_id bigint")
-    return spark.read.parquet(out.alerts).select(
+    return spark.read.schema(ALERTS).parquet(out.alerts).select(
         "search_id", "source_url", F.col("capture_id").alias("first_capture_id")
     )
