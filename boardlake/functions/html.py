@@ -143,14 +143,32 @@ def parse_html_stdlib(html: str) -> Element:
     return builder.root
 
 
-# One regex pass splits the page into comments, tags and text.  A '<' that
-# starts no tag or comment is text, as in the standard parser.
-_TOKEN = re.compile(
-    r"<!--(.*?)(?:--!?>|\Z)"
-    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[\s/]*(?:(?<=['\"\s/])[^\s/>][^\s/=>]*)(?:\s*=+\s*(?:'[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*)*)?\s*(/?)>"
-    r"|<![^>]*>|<\?[^>]*>",
+# Markup tokens.  A tag is matched only against the text up to a '>' (a
+# bounded slice), so a stray '<' in dirty text can never make the match scan
+# the rest of the page; a '<' that starts no tag or comment is text, as in the
+# standard parser.
+_COMMENT_RE = re.compile(r"<!--(.*?)(?:--!?>|\Z)", re.S)
+_TAG_RE = re.compile(
+    r"<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[\s/]*(?:(?<=['\"\s/])[^\s/>][^\s/=>]*)(?:\s*=+\s*(?:'[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*)*)?\s*(/?)>",
     re.S,
 )
+_DECL_RE = re.compile(r"<[!?][^>]*>")
+# How many '>' a tag may span (a '>' inside a quoted attribute value).
+_TAG_TRIES = 4
+
+
+def _match_tag(html: str, lt: int):
+    gt = lt
+    for _ in range(_TAG_TRIES):
+        gt = html.find(">", gt + 1)
+        if gt < 0:
+            return None
+        m = _TAG_RE.fullmatch(html, lt, gt + 1)
+        if m is not None:
+            return m
+    return None
+
+
 _ATTR = re.compile(
     r"((?<=[\'\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?![\'\"])[^>\s]*))?(?:\s|/(?!>))*"
 )
@@ -203,8 +221,17 @@ def parse_html(html: str) -> Element:
             break
         if lt > pos:
             add_text(unescape(html[pos:lt]))
-        m = _TOKEN.match(html, lt)
+        if html.startswith("<!--", lt):
+            m = _COMMENT_RE.match(html, lt)
+            stack[-1].children.append(_COMMENT)
+            pos = m.end()
+            continue
+        m = _match_tag(html, lt)
         if m is None:
+            d = _DECL_RE.match(html, lt) if html[lt + 1 : lt + 2] in ("!", "?") else None
+            if d is not None:
+                pos = d.end()
+                continue
             # Not markup: keep the '<' as text, like the standard parser.
             nxt = html.find("<", lt + 1)
             end = n if nxt < 0 else nxt
@@ -212,22 +239,16 @@ def parse_html(html: str) -> Element:
             pos = end
             continue
         pos = m.end()
-        if m.group(1) is not None:
-            stack[-1].children.append(_COMMENT)
-            continue
-        tag = m.group(3)
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if m.group(2):
+        tag = m.group(2).lower()
+        if m.group(1):
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
                     break
             continue
-        el = Element(tag, _attrs(m.group(4) or "") if m.group(4) else {})
+        el = Element(tag, _attrs(m.group(3)) if m.group(3) else {})
         stack[-1].children.append(el)
-        if tag not in VOID_ELEMENTS and not m.group(5):
+        if tag not in VOID_ELEMENTS and not m.group(4):
             stack.append(el)
             if tag in _RAW_TEXT:
                 raw_until = tag
