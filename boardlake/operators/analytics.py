@@ -61,16 +61,42 @@ def top_terms(posts: DataFrame, field: str = "author", k: int = 10) -> DataFrame
     return ranked.select(F.col("rank").cast("int"), field, "posts")
 
 
-def date_histogram(posts: DataFrame) -> DataFrame:
-    """Posts per calendar day from the first to the last day, empty days as 0."""
-    days = posts.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day"))
-    counts = days.groupBy("day").agg(F.count("*").alias("posts"))
-    bounds = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+# Histogram buckets and the step between consecutive buckets.
+BUCKET_STEPS = {
+    "hour": "INTERVAL 1 HOUR",
+    "day": "INTERVAL 1 DAY",
+    "week": "INTERVAL 7 DAYS",
+    "month": "INTERVAL 1 MONTH",
+    "year": "INTERVAL 1 YEAR",
+}
+
+
+def date_histogram(posts: DataFrame, unit: str = "day") -> DataFrame:
+    """Posts per calendar bucket from the first to the last bucket, empty buckets as 0.
+
+    unit 'day' gives (day date, posts); other units give (bucket timestamp_ntz,
+    posts) with buckets truncated to the unit.  The bucket calendar is generated
+    from the two bounds, so its size depends on the time span, not the rows.
+    """
+    step = F.expr(BUCKET_STEPS[unit])
+    if unit == "day":
+        bucket = F.to_date("ts")
+        name = "day"
+    else:
+        bucket = F.date_trunc(unit, "ts").cast("timestamp_ntz")
+        name = "bucket"
+    counts = (
+        posts.where(F.col("ts").isNotNull())
+        .select(bucket.alias(name))
+        .groupBy(name)
+        .agg(F.count("*").alias("posts"))
+    )
+    bounds = counts.agg(F.min(name).alias("lo"), F.max(name).alias("hi"))
     calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")
+        F.explode(F.sequence("lo", "hi", step)).alias(name)
     )
-    return calendar.join(counts, "day", "left").select(
-        "day", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")
+    return calendar.join(counts, name, "left").select(
+        name, F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")
     )
 
 
