@@ -192,7 +192,7 @@ def cross_board_links(spark, data_dir):
 def page_manifest(spark, data_dir):
     captures = read_captures(spark, data_dir)
     frontier = L.page_frontier(read_crawl_requests(spark, data_dir), L.latest_page(captures))
-    return L.page_manifest(frontier, L.newest_first(C.listing_state(captures)))
+    return L.page_manifest(frontier, L.newest_first(C.listing_state(captures, frontier)))
 
 
 def _crawl(spark, data_dir, end_inclusive: bool, manifest: bool, job: str) -> C.CrawlOutputs:

@@ -29,29 +29,38 @@ NOTICE_WORDS = ("公告", "協尋")
 PREVIOUS_PAGE = "上頁"
 
 
-def listing_fragment_table(captures: DataFrame) -> DataFrame:
+def listing_fragment_table(
+    captures: DataFrame, url_filter: Column | None = None, urls: DataFrame | None = None
+) -> DataFrame:
     """Current captures of landing and listing pages, walked once each.
 
-    Pages are walked where they are read (input splits), and the current
-    capture of each URL is then kept by a semi-join on capture_id, so page
-    bodies never cross a shuffle; only fragments do.
+    url_filter and urls (a one-column DataFrame of wanted URLs) narrow the
+    pages before the walk, so a crawl of a few boards walks only their pages.
+    The current capture of each URL is chosen on narrow columns and applied by
+    a semi-join on capture_id before the walk.
     """
-    is_listing = F.col("html").isNotNull() & is_listing_page_url(F.col("url"))
-    pages = spread(captures.where(is_listing))
-    frags = pages.select(
+    wanted = is_listing_page_url(F.col("url"))
+    if url_filter is not None:
+        wanted = wanted & url_filter
+    scope = captures.where(wanted)
+    if urls is not None:
+        scope = scope.join(urls.select("url").distinct(), "url", "left_semi")
+    winners = latest_capture_per_url(scope)
+    pages = spread(scope.where(F.col("html").isNotNull())).join(
+        winners.select("capture_id"), "capture_id", "left_semi"
+    )
+    return pages.select(
         "capture_id",
         "url",
         url_board(F.col("url")).alias("board"),
         listing_index(F.col("url")).alias("page_index"),
         listing_fragments(F.col("html")).alias("frag"),
     )
-    winners = latest_capture_per_url(captures.where(is_listing_page_url(F.col("url"))))
-    return frags.join(winners.select("capture_id"), "capture_id", "left_semi")
 
 
 def latest_page(captures: DataFrame) -> DataFrame:
     """Per board with a captured landing page: previous-page number + 1 (null if unreadable)."""
-    landing = listing_fragment_table(captures).where(F.regexp_like("url", F.lit(LANDING_RE)))
+    landing = listing_fragment_table(captures, F.regexp_like("url", F.lit(LANDING_RE)))
     prev = F.get(
         F.filter(F.col("frag.paging"), lambda a: a["markup"].contains(PREVIOUS_PAGE)), 0
     )["href"]
@@ -103,9 +112,10 @@ def request_rejects(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 def resolve_listings(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     """Attach the current capture id of each frontier URL; found = it has one."""
-    cur = latest_capture_per_url(
-        captures.where(is_listing_page_url(F.col("url")))
-    ).select("url", "capture_id")
+    scope = captures.where(is_listing_page_url(F.col("url"))).join(
+        frontier.select("url").distinct(), "url", "left_semi"
+    )
+    cur = latest_capture_per_url(scope).select("url", "capture_id")
     return frontier.join(cur, "url", "left").select(
         "root", "board", "page_index", "url", "capture_id",
         F.col("capture_id").isNotNull().alias("found"),

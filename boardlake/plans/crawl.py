@@ -35,9 +35,9 @@ class CrawlOutputs:
     manifest: str | None = None
 
 
-def listing_state(captures: DataFrame) -> DataFrame:
-    """Current listing and landing pages, walked once, with their page reject reason."""
-    return L.judged_listings(L.listing_fragment_table(captures))
+def listing_state(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Current listing and landing pages (optionally only urls), walked once, judged."""
+    return L.judged_listings(L.listing_fragment_table(captures, urls=urls))
 
 
 def page_rows(requests: DataFrame, latest: DataFrame, end_inclusive: bool = True) -> DataFrame:
@@ -63,28 +63,30 @@ def follow(pages: DataFrame, judged: DataFrame, captures: DataFrame) -> tuple[Da
         "board",
     )
     ranked = L.newest_first(judged).select("url", "pos", "rank", "link")
-    current = latest_capture_per_url(captures).select(F.col("url").alias("post_url"), "capture_id")
-    followed = (
+    entries = (
         paged.where(F.col("listing_capture").isNotNull() & F.col("page_reason").isNull())
         .select("root", "board", "page_index", F.col("url").alias("listing_url"))
         .join(ranked.withColumnRenamed("url", "listing_url"), "listing_url")
         .withColumn("post_url", L.post_link_url(F.col("link")))
-        .join(current, "post_url", "left")
     )
+    linked = captures.join(
+        entries.select(F.col("post_url").alias("url")).distinct(), "url", "left_semi"
+    )
+    current = latest_capture_per_url(linked).select(F.col("url").alias("post_url"), "capture_id")
+    followed = entries.join(current, "post_url", "left")
     return listing_rejects, followed
 
 
 def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
     """Documents of the captures some followed entry needs; they keep the raw permalink.
 
-    Pages with a body are walked where they are read (input splits), then the
-    needed ones are kept by a semi-join on capture_id: bodies never shuffle.
+    The needed capture ids are semi-joined before the walk: adaptive execution
+    broadcasts them when few, so only those pages are read into Python.
     """
-    pages = spread(captures.where(F.col("html").isNotNull()))
-    frags = pages.select("capture_id", P.post_fragments(F.col("html")).alias("frag"))
+    pages = spread(captures.where(F.col("html").isNotNull())).join(needed, "capture_id", "left_semi")
     frag = F.col("frag")
-    judged = P.judged_posts(frags)
-    docs = judged.select(
+    judged = P.judged_posts(pages.select("capture_id", P.post_fragments(F.col("html")).alias("frag")))
+    return judged.select(
         "capture_id",
         "reason",
         P.header_value(frag, "作者").alias("author"),
@@ -98,7 +100,6 @@ def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
         P.permalink(frag).alias("doc_url"),
         P.push_list(frag).alias("push"),
     )
-    return docs.join(needed, "capture_id", "left_semi")
 
 
 def crawl_outcomes(pages: DataFrame, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +108,7 @@ def crawl_outcomes(pages: DataFrame, captures: DataFrame) -> tuple[DataFrame, Da
     The judged listing table feeds two branches, so it is checkpointed once
     (reliably, in the shared folder) instead of walking each page twice.
     """
-    judged = listing_state(captures).checkpoint(eager=True)
+    judged = listing_state(captures, pages).checkpoint(eager=True)
     listing_rejects, followed = follow(pages, judged, captures)
     needed = followed.where(F.col("capture_id").isNotNull()).select("capture_id").distinct()
     docs = judged_documents(captures, needed)
@@ -179,7 +180,7 @@ def ingest_range(
     rejects.write.mode("append").parquet(out.rejects)
     if out.manifest is not None:
         frontier = pages.distinct()
-        L.page_manifest(frontier, L.newest_first(listing_state(captures))).write.mode(
+        L.page_manifest(frontier, L.newest_first(listing_state(captures, frontier))).write.mode(
             "append"
         ).parquet(out.manifest)
 
@@ -283,7 +284,7 @@ def entry_accounting(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """
     latest = L.latest_page(captures)
     frontier = L.page_frontier(requests, latest)
-    judged = listing_state(captures).checkpoint(eager=True)
+    judged = listing_state(captures, frontier).checkpoint(eager=True)
     good = frontier.join(
         judged.where(F.col("reason").isNull()).select("url"), "url", "left_semi"
     ).select("root", "board", "page_index")
@@ -312,7 +313,7 @@ def recrawl_list(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """URLs needed but never captured with a body: missing listing pages, missing posts."""
     latest = L.latest_page(captures)
     frontier = L.page_frontier(requests, latest)
-    judged = listing_state(captures)
+    judged = listing_state(captures, frontier)
     listing_rejects, followed = follow(frontier, judged, captures)
     missing_pages = listing_rejects.where(F.col("reason") == "not_fetched").select(
         F.col("source_url").alias("url"), F.lit("listing_missing").alias("reason")
