@@ -10,8 +10,8 @@ rows with the prediction, from which accuracy is read directly.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from boardlake.functions.text import tokens
 from boardlake.operators.analytics import ARROW_TAG, BOO_TAG, PUSH_TAG
 
+# Hashed term space.  Models keep one dense row of weights per class, so the
+# board model (one class per board) uses a smaller space than the tag model.
 FEATURES = 1 << 18
+BOARD_FEATURES = 1 << 16
 TEST_SHARE = 5  # one row in five is held out
 
 
@@ -27,15 +30,12 @@ def _held_out(key) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(TEST_SHARE)) == 0
 
 
-def _text_features(n: int = FEATURES) -> list:
-    return [
-        HashingTF(inputCol="toks", outputCol="tf", numFeatures=n),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-    ]
-
-
 def comment_tag_classifier(posts: DataFrame) -> DataFrame:
-    """Predict push / boo / neutral from a comment's content; held-out rows with predictions."""
+    """Predict push / boo / neutral from a comment's content; held-out rows with predictions.
+
+    Multinomial naive Bayes: one aggregation pass, and it does not overfit the
+    rare tag when content carries little signal.
+    """
     comments = posts.select("source_url", F.posexplode("push").alias("pos", "c")).select(
         "source_url",
         F.col("pos").cast("int").alias("pos"),
@@ -45,7 +45,7 @@ def comment_tag_classifier(posts: DataFrame) -> DataFrame:
     test = _held_out(F.concat_ws("#", "source_url", F.col("pos").cast("string")))
     labels = StringIndexer(inputCol="push_tag", outputCol="label", handleInvalid="keep")
     model = Pipeline(
-        stages=[labels, *_text_features(), LogisticRegression(maxIter=50, regParam=0.01, family="multinomial")]
+        stages=[labels, HashingTF(inputCol="toks", outputCol="features", numFeatures=FEATURES), NaiveBayes(smoothing=1.0)]
     ).fit(comments.where(~test))
     indexer = model.stages[0]
     back = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
@@ -63,7 +63,7 @@ def post_board_classifier(posts: DataFrame) -> DataFrame:
     test = _held_out(F.col("source_url"))
     labels = StringIndexer(inputCol="board", outputCol="label", handleInvalid="keep")
     model = Pipeline(
-        stages=[labels, HashingTF(inputCol="toks", outputCol="features", numFeatures=FEATURES), NaiveBayes(smoothing=1.0)]
+        stages=[labels, HashingTF(inputCol="toks", outputCol="features", numFeatures=BOARD_FEATURES), NaiveBayes(smoothing=1.0)]
     ).fit(rows.where(~test))
     back = IndexToString(inputCol="prediction", outputCol="predicted_board", labels=model.stages[0].labels)
     return back.transform(model.transform(rows.where(test))).select(
@@ -71,14 +71,26 @@ def post_board_classifier(posts: DataFrame) -> DataFrame:
     )
 
 
+TOPIC_FEATURES = 1 << 14
+
+
 def article_topic_clusters(posts: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Cluster articles into k topics: TF-IDF, unit-normalised, k-means (cosine-like)."""
+    """Group articles into k browseable topics.
+
+    TF-IDF vectors, unit-normalised (so distance follows cosine similarity),
+    split by bisecting k-means: the largest cluster is split each step, which
+    keeps groups usable for browsing even when a board's prose has no strong
+    topical structure and plain k-means would isolate outliers.
+    """
     rows = posts.select("source_url", "board", tokens(F.col("article")).alias("toks"))
     model = Pipeline(
         stages=[
-            *_text_features(),
+            HashingTF(inputCol="toks", outputCol="tf", numFeatures=TOPIC_FEATURES),
+            IDF(inputCol="tf", outputCol="features", minDocFreq=1),
             Normalizer(inputCol="features", outputCol="unit"),
-            KMeans(featuresCol="unit", predictionCol="topic", k=k, seed=seed, maxIter=30),
+            BisectingKMeans(
+                featuresCol="unit", predictionCol="topic", k=k, seed=seed, minDivisibleClusterSize=0.05
+            ),
         ]
     ).fit(rows)
     return model.transform(rows).select("source_url", "board", F.col("topic").cast("int").alias("topic"))
