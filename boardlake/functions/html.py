@@ -175,8 +175,19 @@ _ATTR = re.compile(
 _RAW_TEXT = {"script", "style"}
 
 
+# Attribute text made only of name="value" pairs without entities: parsed in
+# one pass; anything else takes the general path below.
+_SIMPLE_ATTRS = re.compile(r'(?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*="[^"&]*")*\s*')
+_SIMPLE_PAIR = re.compile(r'\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)="([^"&]*)"')
+
+
 def _attrs(text: str) -> dict:
-    out: dict = {}
+    if _SIMPLE_ATTRS.fullmatch(text):
+        out: dict = {}
+        for key, value in _SIMPLE_PAIR.findall(text):
+            out.setdefault(key.lower(), value)
+        return out
+    out = {}
     for m in _ATTR.finditer(text):
         key = m.group(1).lower()
         value = m.group(3)
