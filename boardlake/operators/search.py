@@ -170,9 +170,15 @@ def bm25_search(posts: DataFrame, searches: DataFrame) -> DataFrame:
     )
     cols = ["search_id", "source_url", "score", "k"]
     matched = simple.select(*cols).unionByName(phrase.select(*cols))
+    # A literal bound (the largest k of any search) lets Spark keep only that
+    # many rows per search in each task before the shuffle, so a search that
+    # matches most posts never sorts them all in one task; each search's own
+    # k is applied after.
+    k_max = q.agg(F.max("k")).first()[0] or 0
     w = Window.partitionBy("search_id").orderBy(F.desc(F.round("score", 9)), F.asc("source_url"))
     return (
         matched.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= F.lit(k_max))
         .where(F.col("rank") <= F.col("k"))
         .select("search_id", F.col("rank").cast("int"), "source_url", "score")
     )

@@ -11,6 +11,7 @@ from boardlake import jobs
 from boardlake.operators import accounts as A
 from boardlake.operators import search as S
 from boardlake.operators import sketches as SK
+from boardlake.sources.tables import read_saved_searches
 
 TOKEN = regex.compile(r"\p{Han}|[\p{L}\p{N}--\p{Han}]+", flags=regex.V1)
 
@@ -165,3 +166,52 @@ def test_near_duplicates_include_exact_copies(spark, small_dir, local):
             elif j < 0.7:
                 assert (a, b) not in got
     assert want <= got
+
+
+def field_text(post, field):
+    if field == "push_content":
+        return " ".join(c["push_content"] for c in post["push"])
+    return post[field]
+
+
+def contains_run(t, q):
+    return any(t[i : i + len(q)] == q for i in range(len(t) - len(q) + 1))
+
+
+def test_batch_ranked_search_matches_brute_force(spark, small_dir):
+    data_dir = small_dir.replace("sf0.001", "sf0.01")
+    local = [r.asDict(recursive=True) for r in jobs.posts(spark, data_dir).collect()]
+    searches = [r.asDict() for r in read_saved_searches(spark, data_dir).collect()]
+    got = sorted(
+        (r.search_id, r.rank, r.source_url) for r in jobs.batch_ranked_search(spark, data_dir).collect()
+    )
+    want = []
+    n = len(local)
+    for s in searches:
+        q = toks(s["query"]) if s["query"] is not None else []
+        if not q or s["field"] not in ("title", "article", "author", "push_content"):
+            continue
+        docs = {p["source_url"]: toks(field_text(p, s["field"])) for p in local}
+        avgdl = sum(len(t) for t in docs.values()) / n
+        qd = list(dict.fromkeys(q))
+        df = {t: sum(1 for d in docs.values() if t in d) for t in qd}
+        scored = []
+        for url, d in docs.items():
+            mode = s["mode"]
+            ok = (
+                (mode == "any" and set(q) & set(d))
+                or (mode == "all" and set(q) <= set(d))
+                or (mode == "phrase" and contains_run(d, q))
+            )
+            if not ok:
+                continue
+            tf = Counter(d)
+            score = 0.0
+            for t in qd:
+                if tf[t]:
+                    idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                    score += idf * tf[t] * 2.2 / (tf[t] + 1.2 * (0.25 + 0.75 * len(d) / avgdl))
+            scored.append((url, score))
+        scored.sort(key=lambda kv: (-round(kv[1], 9), kv[0]))
+        want += [(s["search_id"], i + 1, u) for i, (u, _) in enumerate(scored[: s["k"]])]
+    assert got == sorted(want)
