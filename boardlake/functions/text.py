@@ -115,3 +115,29 @@ def tokens(text: Column) -> Column:
         F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)),
         F.array().cast("array<string>"),
     )
+
+
+def zoneless(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime, with no time-zone conversion.
+
+    Python datetimes become Spark literals through the process's local zone;
+    going through ISO text keeps the wall-clock value exactly.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def truncate_ntz(ts: Column, unit: str) -> Column:
+    """Truncate a zoneless timestamp to hour, day, week (Monday), month or year.
+
+    Built from its own fields, so no session time zone (or its daylight-saving
+    gaps) is involved.
+    """
+    if unit == "hour":
+        return F.try_make_timestamp_ntz(
+            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+        )
+    day = F.to_date(ts)
+    start = day if unit == "day" else F.trunc(day, unit)
+    return F.try_make_timestamp_ntz(
+        F.year(start), F.month(start), F.dayofmonth(start), F.lit(0), F.lit(0), F.lit(0)
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardlake.functions.text import ascii_digits, strip
+from boardlake.functions.text import ascii_digits, strip, truncate_ntz
 from boardlake.operators.topk import top_k, top_k_per_group
 from boardlake.schema import COMMENT_FIELDS
 
@@ -83,7 +83,7 @@ def date_histogram(posts: DataFrame, unit: str = "day") -> DataFrame:
         bucket = F.to_date("ts")
         name = "day"
     else:
-        bucket = F.date_trunc(unit, "ts").cast("timestamp_ntz")
+        bucket = truncate_ntz(F.col("ts"), unit)
         name = "bucket"
     counts = (
         posts.where(F.col("ts").isNotNull())
@@ -228,9 +228,9 @@ def comment_timestamps(posts: DataFrame) -> DataFrame:
 
 def hourly_comment_histogram(posts: DataFrame) -> DataFrame:
     stamped = comment_timestamps(posts).where(F.col("comment_ts").isNotNull())
-    return stamped.groupBy(F.date_trunc("hour", "comment_ts").alias("hour")).agg(
+    return stamped.groupBy(truncate_ntz(F.col("comment_ts"), "hour").alias("hour")).agg(
         F.count("*").alias("comments")
-    ).select(F.col("hour").cast("timestamp_ntz").alias("hour"), "comments")
+    )
 
 
 def comment_floods(posts: DataFrame, at_least: int = 3) -> DataFrame:

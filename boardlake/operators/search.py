@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardlake.functions.text import tokens
+from boardlake.functions.text import tokens, zoneless
 from boardlake.operators.analytics import KEYWORD_LIMIT, keyword
 
 # BM25 parameters of the store's default similarity.
@@ -34,7 +34,7 @@ def keyword_filter(posts: DataFrame, field: str, values: Sequence[str]) -> DataF
 
 def time_range(posts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Posts with start <= ts < end; the implied day bounds let a day-partitioned store prune."""
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = zoneless(start), zoneless(end)
     day_bounds = (F.col("day") >= F.lit(start.date())) & (F.col("day") <= F.lit(end.date()))
     return posts.where(day_bounds & (F.col("ts") >= lo) & (F.col("ts") < hi))
 

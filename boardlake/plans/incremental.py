@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardlake.functions.text import zoneless
 from boardlake.operators.merge import table_exists
 from boardlake.streaming.ingest import StreamOutputs, batch_documents, upsert_documents
 
@@ -33,9 +34,9 @@ def run_once(spark: SparkSession, captures: DataFrame, out: StreamOutputs, upto:
     since = last_mark(spark, out)
     if since is not None and upto <= since:
         return
-    window = captures.where(F.col("fetched_at") <= F.lit(upto).cast("timestamp_ntz"))
+    window = captures.where(F.col("fetched_at") <= zoneless(upto))
     if since is not None:
-        window = window.where(F.col("fetched_at") > F.lit(since).cast("timestamp_ntz"))
+        window = window.where(F.col("fetched_at") > zoneless(since))
     run_id = int(upto.timestamp() * 1_000_000) if upto.tzinfo else int(
         (upto - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000
     )

@@ -109,3 +109,23 @@ def test_current_posts_ignore_later_rejected_capture(spark):
     cur = P.current_posts(spark.createDataFrame(rows, CAPTURES)).collect()
     # capture 3 ties capture 1 on time and wins on the larger id; 2 is rejected.
     assert [(r.capture_id, len(r.push)) for r in cur] == [(3, 0)]
+
+
+def test_zoneless_helpers_ignore_session_and_process_zones(spark):
+    from boardlake.functions.text import truncate_ntz, zoneless
+
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on a day the New York clock skips 02:00-03:00.
+        df = spark.createDataFrame([(dt.datetime(2020, 3, 8, 2, 30),)], "ts timestamp_ntz")
+        row = df.select(
+            truncate_ntz(F.col("ts"), "hour").alias("h"),
+            truncate_ntz(F.col("ts"), "month").alias("m"),
+            zoneless(dt.datetime(2019, 12, 24)).alias("z"),
+        ).first()
+        assert row.h == dt.datetime(2020, 3, 8, 2, 0)
+        assert row.m == dt.datetime(2020, 3, 1)
+        assert row.z == dt.datetime(2019, 12, 24)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)
