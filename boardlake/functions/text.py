@@ -62,11 +62,6 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, STRIP, "")
 
 
-def first_match(c: Column, pattern: str) -> Column:
-    """First substring matching pattern, or null when there is none."""
-    return F.regexp_substr(c, F.lit(pattern))
-
-
 def quoted_id_pattern(board: Column) -> Column:
     """'<board>/(.*)\\.html' with the board taken literally; '.' stops at \\n only."""
     safe = F.replace(board, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))

@@ -114,20 +114,6 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     )
 
 
-def current_captures(captures: DataFrame, url_filter: Column | None = None) -> DataFrame:
-    """The current capture row (all columns) of every URL passing url_filter.
-
-    Winners are chosen on the narrow (url, fetched_at, capture_id) projection;
-    only then are the chosen rows, with their bodies, kept by a semi-join.
-    """
-    scope = captures.where(F.col("html").isNotNull())
-    if url_filter is not None:
-        scope = scope.where(url_filter)
-    scope = spread(scope)
-    winners = latest_capture_per_url(scope.select("url", "capture_id", "fetched_at", "status", "html"))
-    return scope.join(winners.select("capture_id"), "capture_id", "left_semi")
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster when the scan gives fewer splits than cores.
 

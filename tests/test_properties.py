@@ -1,9 +1,7 @@
 """Laws that tie the jobs together, checked on the smallest archive."""
 
-import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from boardlake import jobs
 from boardlake.operators import analytics as N
