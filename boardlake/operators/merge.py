@@ -36,7 +36,7 @@ def merge_latest(
     updates: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    partition_by: str,
+    partition_by: str | Sequence[str],
     staging: str,
     newest: bool = True,
 ) -> None:
@@ -46,23 +46,22 @@ def merge_latest(
     holding a touched key.  Those partitions are recomputed into staging and
     swapped in by dynamic partition overwrite.
     """
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     updates = latest_per_key(updates, keys, order, newest)
     cols = updates.columns
     if table_exists(spark, table):
         current = spark.read.schema(updates.schema).parquet(table).select(*cols)
-        moved = current.join(updates.select(*keys), list(keys), "left_semi").select(partition_by)
-        touched = updates.select(partition_by).union(moved).distinct()
-        base = current.join(touched, partition_by, "left_semi")
+        moved = current.join(updates.select(*keys), list(keys), "left_semi").select(*parts)
+        touched = updates.select(*parts).union(moved).distinct()
+        base = current.join(touched, parts, "left_semi")
         merged = latest_per_key(base.unionByName(updates), keys, order, newest)
-        merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+        merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
         staged = spark.read.schema(updates.schema).parquet(staging).select(*cols)
         prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            staged.write.mode("overwrite").partitionBy(partition_by).parquet(table)
+            staged.write.mode("overwrite").partitionBy(*parts).parquet(table)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     else:
-        updates.write.mode("overwrite").partitionBy(partition_by).parquet(table)
-
-
+        updates.write.mode("overwrite").partitionBy(*parts).parquet(table)

@@ -22,13 +22,17 @@ from boardlake.operators import search as S
 from boardlake.operators.merge import merge_latest
 from boardlake.schema import CAPTURES, POST, POST_FIELDS
 
-POST_TABLE_FIELDS = POST_FIELDS + ["capture_id", "fetched_at", "day"]
+# The post table is partitioned by day and, within a day, by a hash bucket of
+# the post URL, so a merge rewrites only the (day, bucket) parts it touches.
+URL_BUCKETS = 64
+POST_TABLE_FIELDS = POST_FIELDS + ["capture_id", "fetched_at", "day", "url_bucket"]
 POST_TABLE = T.StructType(
     POST.fields
     + [
         T.StructField("capture_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("day", T.DateType()),
+        T.StructField("url_bucket", T.IntegerType()),
     ]
 )
 BOARD_COUNTS = "board string, posts bigint, comments bigint, day date"
@@ -85,11 +89,15 @@ def upsert_documents(spark: SparkSession, judged: DataFrame, out: StreamOutputs,
     judged.where(F.col("reason").isNotNull()).select(
         "capture_id", F.col("url").alias("source_url"), F.lit("post").alias("stage"), "reason"
     ).write.mode("overwrite").parquet(f"{out.rejects}/batch={batch_id}")
-    docs = P.documents_from_fragments(judged, F.col("board_segment")).withColumn(
-        "day", F.to_date("ts")
-    ).select(*POST_TABLE_FIELDS)
+    bucket = F.pmod(F.xxhash64("source_url"), F.lit(URL_BUCKETS)).cast("int")
+    docs = (
+        P.documents_from_fragments(judged, F.col("board_segment"))
+        .withColumn("day", F.to_date("ts"))
+        .withColumn("url_bucket", bucket)
+        .select(*POST_TABLE_FIELDS)
+    )
     merge_latest(
-        spark, out.posts, docs, ["source_url"], ["fetched_at", "capture_id"], "day",
+        spark, out.posts, docs, ["source_url"], ["fetched_at", "capture_id"], ["day", "url_bucket"],
         out.staging("posts", batch_id),
     )
     return docs
