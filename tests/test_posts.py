@@ -129,3 +129,39 @@ def test_zoneless_helpers_ignore_session_and_process_zones(spark):
         assert row.z == dt.datetime(2019, 12, 24)
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
+
+
+def test_description_keeps_nested_text_and_cuts_at_the_link_line(spark):
+    from boardlake.operators.description import post_description
+
+    url = SITE + "/bbs/Demo/M.1.A.html"
+    link = f'<span class="f2">※ 文章網址: <a href="{url}">{url}</a>\n</span>'
+    row = post_description(one(spark, post_page(link=link))).first()
+    assert (row.author, row.title) == ("u1 (小明)", "[問卦] 甲")
+    assert row.description == (
+        "\n第一行\na  b   c &\n: quoted\n　尾聲\n\n--\n※ 發信站: demo, 來自: 1234.5.6.7890\n"
+    )
+    # No footer line holds the page's own URL: no row.
+    other = one(spark, post_page(link=link), url=SITE + "/bbs/Demo/M.9.A.html")
+    assert post_description(other).count() == 0
+
+
+@pytest.mark.parametrize(
+    "ts, text, expected",
+    [
+        (dt.datetime(2019, 12, 31, 23, 58), "01/01 00:02", dt.datetime(2020, 1, 1, 0, 2)),
+        (dt.datetime(2019, 12, 31, 23, 58), "12/31 23:59", dt.datetime(2019, 12, 31, 23, 59)),
+        (dt.datetime(2019, 3, 1, 10, 0), "02/29 10:00", dt.datetime(2020, 2, 29, 10, 0)),
+        (dt.datetime(2020, 3, 1, 10, 0), "02/29 10:00", None),
+        (dt.datetime(2020, 1, 1), "02/30 10:00", None),
+        (dt.datetime(2020, 1, 1), "01/02 24:00", None),
+        (dt.datetime(2020, 1, 1), "01/02 10:60", None),
+        (None, "01/02 10:00", None),
+        (dt.datetime(2020, 1, 1), None, None),
+    ],
+)
+def test_comment_timestamps(spark, ts, text, expected):
+    from boardlake.operators.analytics import comment_timestamp
+
+    df = spark.createDataFrame([(ts, text)], "ts timestamp_ntz, t string")
+    assert df.select(comment_timestamp(F.col("t"), F.col("ts"))).first()[0] == expected
