@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from boardlake.functions.html import post_fragments
 from boardlake.operators.posts import post_fragment_table, reject_reason
-from boardlake.sources.captures import spread
+from boardlake.sources.captures import SITE, spread
 
 
-def post_description(captures: DataFrame) -> DataFrame:
-    t = post_fragment_table(captures, with_main_text=True)
+def post_description(captures: DataFrame, site: str = SITE) -> DataFrame:
+    t = post_fragment_table(captures, with_main_text=True, site=site)
     frag = F.col("frag")
     values = frag["values"]
     time_value = F.get(values, 3)

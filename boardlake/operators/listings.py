@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from boardlake.functions.html import listing_fragments
 from boardlake.functions.text import ascii_digits, single_id, strip
 from boardlake.sources.captures import (
-    LANDING_RE,
     SITE,
     is_listing_page_url,
     latest_capture_per_url,
     listing_index,
     spread,
     url_board,
+    url_patterns,
 )
 
 # Title words of entries that are not posts to crawl: announcements and
@@ -30,7 +30,10 @@ PREVIOUS_PAGE = "上頁"
 
 
 def listing_fragment_table(
-    captures: DataFrame, url_filter: Column | None = None, urls: DataFrame | None = None
+    captures: DataFrame,
+    url_filter: Column | None = None,
+    urls: DataFrame | None = None,
+    site: str = SITE,
 ) -> DataFrame:
     """Current captures of landing and listing pages, walked once each.
 
@@ -39,7 +42,7 @@ def listing_fragment_table(
     The current capture of each URL is chosen on narrow columns and applied by
     a semi-join on capture_id before the walk.
     """
-    wanted = is_listing_page_url(F.col("url"))
+    wanted = is_listing_page_url(F.col("url"), site)
     if url_filter is not None:
         wanted = wanted & url_filter
     scope = captures.where(wanted)
@@ -52,15 +55,16 @@ def listing_fragment_table(
     return pages.select(
         "capture_id",
         "url",
-        url_board(F.col("url")).alias("board"),
-        listing_index(F.col("url")).alias("page_index"),
+        url_board(F.col("url"), site).alias("board"),
+        listing_index(F.col("url"), site).alias("page_index"),
         listing_fragments(F.col("html")).alias("frag"),
     )
 
 
-def latest_page(captures: DataFrame) -> DataFrame:
+def latest_page(captures: DataFrame, site: str = SITE) -> DataFrame:
     """Per board with a captured landing page: previous-page number + 1 (null if unreadable)."""
-    landing = listing_fragment_table(captures, F.regexp_like("url", F.lit(LANDING_RE)))
+    landing_re = url_patterns(site)[0]
+    landing = listing_fragment_table(captures, F.regexp_like("url", F.lit(landing_re)), site=site)
     prev = F.get(
         F.filter(F.col("frag.paging"), lambda a: a["markup"].contains(PREVIOUS_PAGE)), 0
     )["href"]
@@ -81,18 +85,20 @@ def _bounds(requests: DataFrame, latest: DataFrame, end_inclusive: bool = True)
     return joined.withColumn("lo", lo).withColumn("hi", hi)
 
 
-def expand_pages(bounded: DataFrame) -> DataFrame:
+def expand_pages(bounded: DataFrame, site: str = SITE) -> DataFrame:
     """One row per page lo..hi of each request row (duplicates of a row kept)."""
     pages = F.when(
         F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")), F.sequence("lo", "hi")
     ).otherwise(F.array().cast("array<int>"))
     return bounded.withColumn("page_index", F.explode(pages)).withColumn(
-        "url", F.format_string(SITE + "/bbs/%s/index%d.html", F.col("board"), F.col("page_index"))
+        "url", F.format_string(site.replace("%", "%%") + "/bbs/%s/index%d.html", F.col("board"), F.col("page_index"))
     )
 
 
-def page_frontier(requests: DataFrame, latest: DataFrame, end_inclusive: bool = True) -> DataFrame:
-    pages = expand_pages(_bounds(requests, latest, end_inclusive))
+def page_frontier(
+    requests: DataFrame, latest: DataFrame, end_inclusive: bool = True, site: str = SITE
+) -> DataFrame:
+    pages = expand_pages(_bounds(requests, latest, end_inclusive), site)
     return pages.select("root", "board", "page_index", "url").distinct()
 
 
@@ -110,9 +116,9 @@ def request_rejects(requests: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def resolve_listings(frontier: DataFrame, captures: DataFrame) -> DataFrame:
+def resolve_listings(frontier: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
     """Attach the current capture id of each frontier URL; found = it has one."""
-    scope = captures.where(is_listing_page_url(F.col("url"))).join(
+    scope = captures.where(is_listing_page_url(F.col("url"), site)).join(
         frontier.select("url").distinct(), "url", "left_semi"
     )
     cur = latest_capture_per_url(scope).select("url", "capture_id")
@@ -212,13 +218,13 @@ def newest_first(judged: DataFrame) -> DataFrame:
     )
 
 
-def post_link_url(link: Column) -> Column:
-    return F.concat(F.lit(SITE), link)
+def post_link_url(link: Column, site: str = SITE) -> Column:
+    return F.concat(F.lit(site), link)
 
 
-def follow_links(ranked: DataFrame, captures: DataFrame) -> DataFrame:
+def follow_links(ranked: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
     cur = latest_capture_per_url(captures).select(F.col("url").alias("post_url"), "capture_id")
-    return ranked.withColumn("post_url", post_link_url(F.col("link"))).join(
+    return ranked.withColumn("post_url", post_link_url(F.col("link"), site)).join(
         cur, "post_url", "left"
     )
 

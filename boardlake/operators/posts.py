@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boardlake.functions.html import post_fragments
 from boardlake.functions.text import IPV4, MMDD, parse_ctime, single_id, strip
 from boardlake.schema import COMMENT_FIELDS, POST_FIELDS
-from boardlake.sources.captures import post_page_captures
+from boardlake.sources.captures import SITE, post_page_captures
 
 # Header labels of a post page and the fields they fill, in header order:
 # author, board, title, time, re-author, in-site.
@@ -41,12 +41,14 @@ REJECT_ORDER = [
 ]
 
 
-def post_fragment_table(captures: DataFrame, with_main_text: bool = False) -> DataFrame:
+def post_fragment_table(
+    captures: DataFrame, with_main_text: bool = False, site: str = SITE
+) -> DataFrame:
     """Post page captures with their fragments: the only Python step of extraction.
 
     URL and body filters run before the walk, so they still reach the scan.
     """
-    pages = post_page_captures(captures)
+    pages = post_page_captures(captures, site)
     return pages.select(
         "capture_id",
         "url",
@@ -187,26 +189,26 @@ def document_columns(frag: Column, board: Column) -> list[Column]:
 # Per-field jobs over the captures table
 
 
-def post_header(captures: DataFrame) -> DataFrame:
-    t = post_fragment_table(captures)
+def post_header(captures: DataFrame, site: str = SITE) -> DataFrame:
+    t = post_fragment_table(captures, site=site)
     return t.where(~has_short_header(F.col("frag"))).select(
         "capture_id", *header_columns(F.col("frag"))
     )
 
 
-def post_timestamp(captures: DataFrame) -> DataFrame:
-    return post_header(captures).select(
+def post_timestamp(captures: DataFrame, site: str = SITE) -> DataFrame:
+    return post_header(captures, site).select(
         "capture_id", "time_text", parse_ctime(F.col("time_text")).alias("ts")
     )
 
 
-def post_body(captures: DataFrame) -> DataFrame:
-    t = post_fragment_table(captures)
+def post_body(captures: DataFrame, site: str = SITE) -> DataFrame:
+    t = post_fragment_table(captures, site=site)
     return t.select("capture_id", article(F.col("frag")).alias("article"))
 
 
-def post_origin_ip(captures: DataFrame) -> DataFrame:
-    t = post_fragment_table(captures)
+def post_origin_ip(captures: DataFrame, site: str = SITE) -> DataFrame:
+    t = post_fragment_table(captures, site=site)
     return t.select(
         "capture_id",
         origin_line(F.col("frag")).isNotNull().alias("has_origin"),
@@ -214,16 +216,16 @@ def post_origin_ip(captures: DataFrame) -> DataFrame:
     )
 
 
-def post_permalink(captures: DataFrame) -> DataFrame:
-    t = post_fragment_table(captures)
+def post_permalink(captures: DataFrame, site: str = SITE) -> DataFrame:
+    t = post_fragment_table(captures, site=site)
     link = permalink(F.col("frag"))
     return t.select(
         "capture_id", link.alias("url"), single_id(link, F.col("board_segment")).alias("id")
     )
 
 
-def comment_rows(captures: DataFrame) -> DataFrame:
-    t = post_fragment_table(captures)
+def comment_rows(captures: DataFrame, site: str = SITE) -> DataFrame:
+    t = post_fragment_table(captures, site=site)
     return t.select(
         "capture_id", F.posexplode(clean_comments(F.col("frag"))).alias("pos", "c")
     ).select(
@@ -237,8 +239,8 @@ def comment_rows(captures: DataFrame) -> DataFrame:
     )
 
 
-def comment_ip_time(captures: DataFrame) -> DataFrame:
-    rows = comment_rows(captures).where(F.col("trailer").isNotNull())
+def comment_ip_time(captures: DataFrame, site: str = SITE) -> DataFrame:
+    rows = comment_rows(captures, site).where(F.col("trailer").isNotNull())
     return rows.select(
         "capture_id",
         "pos",
@@ -252,8 +254,8 @@ def judged_posts(frags: DataFrame) -> DataFrame:
     return frags.withColumn("reason", reject_reason(F.col("frag")))
 
 
-def post_rejects(captures: DataFrame) -> DataFrame:
-    judged = judged_posts(post_fragment_table(captures))
+def post_rejects(captures: DataFrame, site: str = SITE) -> DataFrame:
+    judged = judged_posts(post_fragment_table(captures, site=site))
     return judged.where(F.col("reason").isNotNull()).select(
         "capture_id", F.col("url").alias("source_url"), F.lit("post").alias("stage"), "reason"
     )
@@ -269,8 +271,8 @@ def documents_from_fragments(judged: DataFrame, board: Column) -> DataFrame:
     )
 
 
-def post_documents(captures: DataFrame) -> DataFrame:
-    judged = judged_posts(post_fragment_table(captures))
+def post_documents(captures: DataFrame, site: str = SITE) -> DataFrame:
+    judged = judged_posts(post_fragment_table(captures, site=site))
     return documents_from_fragments(judged, F.col("board_segment"))
 
 
@@ -296,9 +298,9 @@ def latest_per_post(documents: DataFrame) -> DataFrame:
     return best.select("source_url", *[F.col("d." + c).alias(c) for c in rest])
 
 
-def current_posts(captures: DataFrame) -> DataFrame:
+def current_posts(captures: DataFrame, site: str = SITE) -> DataFrame:
     """One row per post URL: its latest accepted extraction, with its day."""
-    latest = latest_per_post(post_documents(captures))
+    latest = latest_per_post(post_documents(captures, site))
     return latest.select(*POST_FIELDS, "capture_id", F.to_date("ts").alias("day"))
 
 

@@ -35,19 +35,23 @@ class CrawlOutputs:
     manifest: str | None = None
 
 
-def listing_state(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+def listing_state(captures: DataFrame, urls: DataFrame | None = None, site: str = SITE) -> DataFrame:
     """Current listing and landing pages (optionally only urls), walked once, judged."""
-    return L.judged_listings(L.listing_fragment_table(captures, urls=urls))
+    return L.judged_listings(L.listing_fragment_table(captures, urls=urls, site=site))
 
 
-def page_rows(requests: DataFrame, latest: DataFrame, end_inclusive: bool = True) -> DataFrame:
+def page_rows(
+    requests: DataFrame, latest: DataFrame, end_inclusive: bool = True, site: str = SITE
+) -> DataFrame:
     """(root, board, page_index, url) per requested page; a request row's pages stay its own."""
-    return L.expand_pages(L._bounds(requests, latest, end_inclusive)).select(
+    return L.expand_pages(L._bounds(requests, latest, end_inclusive), site).select(
         "root", "board", "page_index", "url"
     )
 
 
-def follow(pages: DataFrame, judged: DataFrame, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def follow(
+    pages: DataFrame, judged: DataFrame, captures: DataFrame, site: str = SITE
+) -> tuple[DataFrame, DataFrame]:
     """Page rows -> (listing rejects, followed entries with their post's current capture id)."""
     state = judged.select(
         "url", F.col("capture_id").alias("listing_capture"), F.col("reason").alias("page_reason")
@@ -67,7 +71,7 @@ def follow(pages: DataFrame, judged: DataFrame, captures: DataFrame) -> tuple[Da
         paged.where(F.col("listing_capture").isNotNull() & F.col("page_reason").isNull())
         .select("root", "board", "page_index", F.col("url").alias("listing_url"))
         .join(ranked.withColumnRenamed("url", "listing_url"), "listing_url")
-        .withColumn("post_url", L.post_link_url(F.col("link")))
+        .withColumn("post_url", L.post_link_url(F.col("link"), site))
     )
     linked = captures.join(
         entries.select(F.col("post_url").alias("url")).distinct(), "url", "left_semi"
@@ -102,14 +106,16 @@ def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
     )
 
 
-def crawl_outcomes(pages: DataFrame, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crawl_outcomes(
+    pages: DataFrame, captures: DataFrame, site: str = SITE
+) -> tuple[DataFrame, DataFrame]:
     """(one outcome row per followed entry, listing rejects) for the given page rows.
 
     The judged listing table feeds two branches, so it is checkpointed once
     (reliably, in the shared folder) instead of walking each page twice.
     """
-    judged = listing_state(captures, pages).checkpoint(eager=True)
-    listing_rejects, followed = follow(pages, judged, captures)
+    judged = listing_state(captures, pages, site).checkpoint(eager=True)
+    listing_rejects, followed = follow(pages, judged, captures, site)
     needed = followed.where(F.col("capture_id").isNotNull()).select("capture_id").distinct()
     docs = judged_documents(captures, needed)
     outcomes = followed.join(docs, "capture_id", "left").withColumn(
@@ -145,9 +151,13 @@ def post_rejects(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def request_rejects(requests: DataFrame, latest: DataFrame) -> DataFrame:
+def landing_url(board, site: str = SITE):
+    return F.format_string(site.replace("%", "%%") + "/bbs/%s/index.html", board)
+
+
+def request_rejects(requests: DataFrame, latest: DataFrame, site: str = SITE) -> DataFrame:
     return L.request_rejects(requests, latest).select(
-        F.format_string(SITE + "/bbs/%s/index.html", F.col("board")).alias("source_url"),
+        landing_url(F.col("board"), site).alias("source_url"),
         "stage",
         "reason",
         "root",
@@ -155,44 +165,53 @@ def request_rejects(requests: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def all_rejects(outcomes: DataFrame, listing_rejects: DataFrame, requests: DataFrame, latest: DataFrame) -> DataFrame:
+def all_rejects(
+    outcomes: DataFrame, listing_rejects: DataFrame, requests: DataFrame, latest: DataFrame, site: str = SITE
+) -> DataFrame:
     return (
-        request_rejects(requests, latest)
+        request_rejects(requests, latest, site)
         .unionByName(listing_rejects.select(*REJECT_COLUMNS))
         .unionByName(post_rejects(outcomes))
     )
 
 
 def ingest_range(
-    requests: DataFrame, captures: DataFrame, out: CrawlOutputs, end_inclusive: bool = True
+    requests: DataFrame,
+    captures: DataFrame,
+    out: CrawlOutputs,
+    end_inclusive: bool = True,
+    site: str = SITE,
 ) -> None:
     """Run every crawl request (each row is one run); append posts and rejects under out.
 
     end_inclusive=False is the parallel variant: a range leaves out its end page.
     With out.manifest set, the attempted entries of every page are written too.
     """
-    latest = L.latest_page(captures).checkpoint(eager=True)
-    pages = page_rows(requests, latest, end_inclusive)
-    outcomes, listing_rejects = crawl_outcomes(pages, captures)
+    latest = L.latest_page(captures, site).checkpoint(eager=True)
+    pages = page_rows(requests, latest, end_inclusive, site)
+    outcomes, listing_rejects = crawl_outcomes(pages, captures, site)
     outcomes = outcomes.checkpoint(eager=True)
     store.write_daily(accepted_posts(outcomes).select(*ROUTED_FIELDS), out.posts, mode="append")
-    rejects = all_rejects(outcomes, listing_rejects, requests, latest)
+    rejects = all_rejects(outcomes, listing_rejects, requests, latest, site)
     rejects.write.mode("append").parquet(out.rejects)
     if out.manifest is not None:
         frontier = pages.distinct()
-        L.page_manifest(frontier, L.newest_first(listing_state(captures, frontier))).write.mode(
+        L.page_manifest(frontier, L.newest_first(listing_state(captures, frontier, site))).write.mode(
             "append"
         ).parquet(out.manifest)
 
 
-def backfill_pages(requests: DataFrame, latest: DataFrame) -> DataFrame:
+def backfill_pages(requests: DataFrame, latest: DataFrame, site: str = SITE) -> DataFrame:
     """Every page latest..1 of each distinct (root, board) pair whose board has a latest page."""
     pairs = requests.select("root", "board").distinct().join(latest, "board")
     return (
         pairs.where(F.col("latest_page").isNotNull() & (F.col("latest_page") >= 1))
         .select("root", "board", F.explode(F.sequence(F.lit(1), "latest_page")).alias("page_index"))
         .withColumn(
-            "url", F.format_string(SITE + "/bbs/%s/index%d.html", F.col("board"), F.col("page_index"))
+            "url",
+            F.format_string(
+                site.replace("%", "%%") + "/bbs/%s/index%d.html", F.col("board"), F.col("page_index")
+            ),
         )
     )
 
@@ -237,7 +256,7 @@ def backfill_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs) -> None:
+def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs, site: str = SITE) -> None:
     """Crawl whole boards newest page first; restart-safe.
 
     Posts (by root and day) and rejects (by root and board) are written with
@@ -245,9 +264,9 @@ def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs)
     rewrites the same partitions with the same rows, so the final table equals
     one uninterrupted run.
     """
-    latest = L.latest_page(captures).checkpoint(eager=True)
-    pages = backfill_pages(requests, latest)
-    outcomes, listing_rejects = crawl_outcomes(pages, captures)
+    latest = L.latest_page(captures, site).checkpoint(eager=True)
+    pages = backfill_pages(requests, latest, site)
+    outcomes, listing_rejects = crawl_outcomes(pages, captures, site)
     outcomes = outcomes.checkpoint(eager=True)
     rows = backfill_rows(outcomes)
     store.overwrite_days(rows.select(*BACKFILL_FIELDS), out.posts)
@@ -256,7 +275,7 @@ def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs)
         .distinct()
         .join(latest.where(F.col("latest_page") >= 1).select("board"), "board", "left_anti")
         .select(
-            F.format_string(SITE + "/bbs/%s/index.html", F.col("board")).alias("source_url"),
+            landing_url(F.col("board"), site).alias("source_url"),
             F.lit("request").alias("stage"),
             F.lit("no_latest_page").alias("reason"),
             "root",
@@ -277,18 +296,18 @@ def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
-def entry_accounting(requests: DataFrame, captures: DataFrame) -> DataFrame:
+def entry_accounting(requests: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
     """Per frontier page with a good capture: entries followed, posts accepted and rejected.
 
     Pages whose entries were all filtered out still appear, with zeros.
     """
-    latest = L.latest_page(captures)
-    frontier = L.page_frontier(requests, latest)
-    judged = listing_state(captures, frontier).checkpoint(eager=True)
+    latest = L.latest_page(captures, site)
+    frontier = L.page_frontier(requests, latest, site=site)
+    judged = listing_state(captures, frontier, site).checkpoint(eager=True)
     good = frontier.join(
         judged.where(F.col("reason").isNull()).select("url"), "url", "left_semi"
     ).select("root", "board", "page_index")
-    _, followed = follow(frontier, judged, captures)
+    _, followed = follow(frontier, judged, captures, site)
     needed = followed.where(F.col("capture_id").isNotNull()).select("capture_id").distinct()
     docs = judged_documents(captures, needed).select("capture_id", "reason")
     outcomes = followed.join(docs, "capture_id", "left").withColumn(
@@ -309,12 +328,12 @@ def entry_accounting(requests: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
-def recrawl_list(requests: DataFrame, captures: DataFrame) -> DataFrame:
+def recrawl_list(requests: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
     """URLs needed but never captured with a body: missing listing pages, missing posts."""
-    latest = L.latest_page(captures)
-    frontier = L.page_frontier(requests, latest)
-    judged = listing_state(captures, frontier)
-    listing_rejects, followed = follow(frontier, judged, captures)
+    latest = L.latest_page(captures, site)
+    frontier = L.page_frontier(requests, latest, site=site)
+    judged = listing_state(captures, frontier, site)
+    listing_rejects, followed = follow(frontier, judged, captures, site)
     missing_pages = listing_rejects.where(F.col("reason") == "not_fetched").select(
         F.col("source_url").alias("url"), F.lit("listing_missing").alias("reason")
     ).distinct()

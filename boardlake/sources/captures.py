@@ -10,48 +10,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The archived site's base URL; every job takes another one as `site`.
 SITE = "https://forum.example"
 
-# URL shapes of the board site; the board segment is group 1.
-_BASE = r"^https://forum\.example/bbs/([^/?#]+)/"
-LANDING_RE = _BASE + r"index\.html$"
-LISTING_RE = _BASE + r"index([0-9]+)\.html$"
-POST_RE = _BASE + r"([^/?#]+)\.html$"
 
+def url_patterns(site: str = SITE) -> tuple[str, str, str]:
+    """Java regexes for landing, listing and board-page URLs of a site.
 
-def url_kind(url: Column) -> Column:
+    The board segment is group 1; a listing's page number and a page's name are
+    group 2.  The base URL is matched literally.
+    """
+    base = "^\\Q" + site.replace("\\E", "\\E\\\\E\\Q") + "\\E/bbs/([^/?#]+)/"
+    return (
+        base + r"index\.html$",
+        base + r"index([0-9]+)\.html$",
+        base + r"([^/?#]+)\.html$",
+    )
+
+
+LANDING_RE, LISTING_RE, POST_RE = url_patterns(SITE)
+
+
+def url_kind(url: Column, site: str = SITE) -> Column:
     """'landing', 'listing', 'post' or 'other', from the URL alone."""
+    landing, listing, post = url_patterns(site)
     return (
-        F.when(F.regexp_like(url, F.lit(LANDING_RE)), F.lit("landing"))
-        .when(F.regexp_like(url, F.lit(LISTING_RE)), F.lit("listing"))
-        .when(F.regexp_like(url, F.lit(POST_RE)), F.lit("post"))
+        F.when(F.regexp_like(url, F.lit(landing)), F.lit("landing"))
+        .when(F.regexp_like(url, F.lit(listing)), F.lit("listing"))
+        .when(F.regexp_like(url, F.lit(post)), F.lit("post"))
         .otherwise(F.lit("other"))
     )
 
 
-def url_board(url: Column) -> Column:
+def url_board(url: Column, site: str = SITE) -> Column:
     """Board segment of a board-page URL, null for other URLs."""
-    return F.when(
-        F.regexp_like(url, F.lit(POST_RE)), F.regexp_extract(url, POST_RE, 1)
-    )
+    post = url_patterns(site)[2]
+    return F.when(F.regexp_like(url, F.lit(post)), F.regexp_extract(url, post, 1))
 
 
-def listing_index(url: Column) -> Column:
+def listing_index(url: Column, site: str = SITE) -> Column:
     """Page number of a numbered listing URL, null for landing and other pages."""
+    listing = url_patterns(site)[1]
     return F.when(
-        F.regexp_like(url, F.lit(LISTING_RE)),
-        F.regexp_extract(url, LISTING_RE, 2).try_cast("int"),
+        F.regexp_like(url, F.lit(listing)),
+        F.regexp_extract(url, listing, 2).try_cast("int"),
     )
 
 
-def is_post_page_url(url: Column) -> Column:
+def is_post_page_url(url: Column, site: str = SITE) -> Column:
     """/bbs/{B}/{name}.html where name does not start with 'index'."""
-    name = F.regexp_extract(url, POST_RE, 2)
-    return F.regexp_like(url, F.lit(POST_RE)) & ~name.startswith("index")
+    post = url_patterns(site)[2]
+    name = F.regexp_extract(url, post, 2)
+    return F.regexp_like(url, F.lit(post)) & ~name.startswith("index")
 
 
-def is_listing_page_url(url: Column) -> Column:
-    return F.regexp_like(url, F.lit(LANDING_RE)) | F.regexp_like(url, F.lit(LISTING_RE))
+def is_listing_page_url(url: Column, site: str = SITE) -> Column:
+    landing, listing, _ = url_patterns(site)
+    return F.regexp_like(url, F.lit(landing)) | F.regexp_like(url, F.lit(listing))
 
 
 # The same classification in SQL over a view named captures (DuckDB dialect),
@@ -83,13 +98,13 @@ WHERE r.rn = 1
 """
 
 
-def classify_captures(captures: DataFrame) -> DataFrame:
+def classify_captures(captures: DataFrame, site: str = SITE) -> DataFrame:
     """Page kind, board segment and fetch outcome of every capture (no shuffle)."""
-    kind = url_kind(F.col("url"))
+    kind = url_kind(F.col("url"), site)
     return captures.select(
         "capture_id",
         kind.alias("kind"),
-        F.when(kind != "other", url_board(F.col("url"))).alias("board_segment"),
+        F.when(kind != "other", url_board(F.col("url"), site)).alias("board_segment"),
         F.col("html").isNotNull().alias("fetched"),
     )
 
@@ -126,7 +141,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def post_page_captures(captures: DataFrame) -> DataFrame:
+def post_page_captures(captures: DataFrame, site: str = SITE) -> DataFrame:
     """Every capture of a post page that has a body, with its board segment."""
-    pages = captures.where(F.col("html").isNotNull() & is_post_page_url(F.col("url")))
-    return spread(pages).withColumn("board_segment", url_board(F.col("url")))
+    pages = captures.where(F.col("html").isNotNull() & is_post_page_url(F.col("url"), site))
+    return spread(pages).withColumn("board_segment", url_board(F.col("url"), site))

@@ -64,3 +64,25 @@ def test_every_followed_entry_is_accounted_for(spark):
     assert all(r.followed == r.accepted + r.rejected for r in acc)
     rej = C.request_rejects(req, latest).collect()
     assert [(r.board, r.reason) for r in rej] == [("Nope", "no_latest_page")]
+
+
+def test_another_site_base(spark):
+    mirror = "https://mirror.example/forum"
+    df = spark.createDataFrame(
+        [
+            (1, mirror + "/bbs/Demo/index.html", "Demo", T, 200, listing_page(prev=1)),
+            (2, mirror + "/bbs/Demo/index1.html", "Demo", T, 200, listing_page(prev=None)),
+            (3, mirror + "/bbs/Demo/M.1.A.html", "Demo", T, 200, post_page()),
+            (4, SITE + "/bbs/Demo/index.html", "Demo", T, 200, listing_page(prev=5)),
+        ],
+        CAPTURES,
+    )
+    assert [tuple(r) for r in L.latest_page(df, site=mirror).collect()] == [("Demo", 2)]
+    req = spark.createDataFrame([("arch", "Demo", 1, None, T)], CRAWL_REQUESTS)
+    latest = L.latest_page(df, site=mirror)
+    outcomes, _ = C.crawl_outcomes(C.page_rows(req, latest, site=mirror), df, site=mirror)
+    got = sorted((r.post_url, r.reason) for r in outcomes.collect())
+    assert got == [
+        (mirror + "/bbs/Demo/M.1.A.html", None),
+        (mirror + "/bbs/Other/M.3.A.html", "not_fetched"),
+    ]
