@@ -24,7 +24,10 @@ from boardlake.schema import CAPTURES, POST, POST_FIELDS
 
 # The post table is partitioned by day and, within a day, by a hash bucket of
 # the post URL, so a merge rewrites only the (day, bucket) parts it touches.
-URL_BUCKETS = 64
+# More buckets mean smaller rewrites per late capture but more, smaller files:
+# one bucket suits small archives; at terabytes a day, pick enough buckets
+# that a (day, bucket) part stays near a few hundred megabytes.
+URL_BUCKETS = 1
 POST_TABLE_FIELDS = POST_FIELDS + ["capture_id", "fetched_at", "day", "url_bucket"]
 POST_TABLE = T.StructType(
     POST.fields
@@ -83,13 +86,15 @@ def batch_documents(batch: DataFrame) -> DataFrame:
     return P.judged_posts(frags)
 
 
-def upsert_documents(spark: SparkSession, judged: DataFrame, out: StreamOutputs, batch_id: int) -> DataFrame:
+def upsert_documents(
+    spark: SparkSession, judged: DataFrame, out: StreamOutputs, batch_id: int, url_buckets: int = URL_BUCKETS
+) -> DataFrame:
     """Write the batch's rejects and merge its accepted documents; returns the accepted rows."""
     judged = judged.checkpoint(eager=True)
     judged.where(F.col("reason").isNotNull()).select(
         "capture_id", F.col("url").alias("source_url"), F.lit("post").alias("stage"), "reason"
     ).write.mode("overwrite").parquet(f"{out.rejects}/batch={batch_id}")
-    bucket = F.pmod(F.xxhash64("source_url"), F.lit(URL_BUCKETS)).cast("int")
+    bucket = F.pmod(F.xxhash64("source_url"), F.lit(url_buckets)).cast("int")
     docs = (
         P.documents_from_fragments(judged, F.col("board_segment"))
         .withColumn("day", F.to_date("ts"))
@@ -123,12 +128,12 @@ def refresh_board_counts(spark: SparkSession, out: StreamOutputs, docs: DataFram
 
 def continuous_ingest(
     spark: SparkSession, folder: str, out: StreamOutputs, board_counts: bool = False,
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, url_buckets: int = URL_BUCKETS,
 ):
     """Start the streaming ingest over capture files in folder; returns the StreamingQuery."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = upsert_documents(spark, batch_documents(batch), out, batch_id)
+        docs = upsert_documents(spark, batch_documents(batch), out, batch_id, url_buckets)
         if board_counts:
             refresh_board_counts(spark, out, docs, batch_id)
 
