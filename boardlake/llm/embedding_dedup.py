@@ -106,18 +106,16 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     classes = rows.where(F.col("v").isNotNull()).groupBy("label", "v").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies")
     )
-    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "embeddings")
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    classes = materialize(classes.withColumns({"node": F.monotonically_increasing_id(), "norm": norm}), "embeddings")
     alone = rows.where(F.col("v").isNull()).select(
         "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")
     )
     if classes.isEmpty():
         return alone.withColumn("kept", F.lit(True))
 
-    largest = F.array_max(F.transform("v", F.abs))  # scaled first, so that squares stay finite
-    scaled = classes.withColumn("v", F.transform("v", lambda x: x / largest))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    units = scaled.select(
-        "node", "copies", F.struct("label", F.size("v")).alias("part"), F.transform("v", lambda x: x / norm).alias("unit")
+    units = classes.select(
+        "node", "copies", F.struct("label", F.size("v")).alias("part"), F.transform("v", lambda x: x / F.col("norm")).alias("unit")
     )
     tiles = split_groups(units, ["part"], "node", BLOCK).withColumn("part", F.xxhash64("part"))
     found = materialize(
