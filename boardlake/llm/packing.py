@@ -10,6 +10,7 @@ their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -28,36 +29,50 @@ from boardlake.session import materialize
 
 # Id put after each document.
 END_OF_DOCUMENT = 1
-# A byte-level tokenizer never joins text across a space that another character
-# follows, so what lies between can be encoded once and looked up afterwards.
-_SAFE_CUT = re.compile(r" (?=\S)")
-_REMEMBERED = 300_000
+# How byte-level tokenizers cut a text before they merge bytes.
+_PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Beyond these characters, what counts as a letter can differ between libraries.
+_NOT_LATIN = re.compile(r"[^\x00-\u024F\u2010-\u2027\u2030-\u205E]")
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The bytes by the characters that byte-level vocabularies write for them: their own if visible."""
+    visible = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def merge_ranks(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """Ids of all byte sequences and of the special tokens, if the merges' order is that of the ids."""
+    told = json.loads(tokenizer)
+    vocabulary, special = told["model"]["vocab"], {t["content"]: t["id"] for t in told["added_tokens"]}
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in told["model"]["merges"]]
+    ids = [vocabulary[m] for m in merged]
+    if told["normalizer"] or told["pre_tokenizer"]["type"] != "ByteLevel" or ids != sorted(ids):
+        return None
+    alphabet = byte_alphabet()
+    return {bytes(alphabet[c] for c in token): i for token, i in vocabulary.items() if token not in special}, special
 
 
 def encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, as little-endian 32-bit numbers.
 
-    tokenizer is the JSON text of a byte-level tokenizer.
+    tokenizer is the JSON text of a tokenizer.  Where its rules allow, Latin text
+    is merged by a library that does the same several times faster.
     """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode = Tokenizer.from_str(tokenizer).encode_batch_fast
-    known: dict[str, bytes] = {}
-
-    def run(texts: list[str]) -> list[bytes]:
-        if len(known) > _REMEMBERED:
-            known.clear()
-        cut = []
-        for text in texts:
-            first, *rest = _SAFE_CUT.split(text)
-            cut.append([first, *[" " + piece for piece in rest]])
-        new = list({piece for pieces in cut for piece in pieces if piece not in known})
-        for piece, made in zip(new, encode(new, add_special_tokens=False), strict=True):
-            known[piece] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
-
-    return run
+    exact, ranks = Tokenizer.from_str(tokenizer), merge_ranks(tokenizer)
+    fast = ranks and Encoding("ranks", pat_str=_PRETOKENS, mergeable_ranks=ranks[0], special_tokens=ranks[1])
+
+    def ids(text: str) -> list[int]:
+        if not fast or _NOT_LATIN.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return lambda texts: [np.array(ids(text), "<u4").tobytes() for text in texts]
 
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
