@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardlake.llm.texts import map_texts
+from boardlake.llm.texts import map_rows, map_texts
 from boardlake.session import materialize
 
 # Benchmark words in one automaton, which bounds what is sent to the executors;
@@ -222,8 +222,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, mos
                 made["covered"].append((words - left) / max(1, words))
             return made
 
-        packed = docs.select("text", F.struct(*columns).alias("row"))
-        found = map_texts(packed, lambda clean=clean: clean, "clean string, covered double", ("row",))
+        found = map_rows(docs, lambda clean=clean: clean, "clean string, covered double")
         docs = found.where(F.col("covered") <= most_covered).select(
             *[F.coalesce("clean", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns]
         )

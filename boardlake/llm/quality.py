@@ -17,7 +17,7 @@ from operator import eq
 import numpy as np
 from pyspark.sql import DataFrame
 
-from boardlake.llm.texts import map_texts
+from boardlake.llm.texts import map_rows, map_texts
 
 FEATURES = (
     "words", "word_length", "distinct_words", "repeated_next", "capitals", "digits",
@@ -137,15 +137,23 @@ def train(texts: list[str], good: list[int], bins: int = 32, rounds: int = 200,
     return model
 
 
-def score_quality(docs: DataFrame, model: Model, cut: float = 0.3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The `keep` columns, score and predicted (1 from `cut` on) for every row's whole text.
+def _judge(model: Model, cut: float):
+    def run(texts: list[str]) -> dict:
+        score = model.score(np.array([features(t) for t in texts]))
+        return {"score": score, "predicted": (score >= cut).astype(np.int32)}
+
+    return lambda: run
+
+
+def score_quality(docs: DataFrame, model: Model, cut: float = 0.3) -> DataFrame:
+    """(doc_id, score, predicted) for every row; predicted is 1 from `cut` on.
 
     Null texts are scored like empty ones.  Repeated rows come back repeated; an
     empty table gives an empty one.
     """
+    return map_texts(docs, _judge(model, cut), "score double, predicted int")
 
-    def judge(texts: list[str]) -> dict:
-        score = model.score(np.array([features(t) for t in texts]))
-        return {"score": score, "predicted": (score >= cut).astype(np.int32)}
 
-    return map_texts(docs, lambda: judge, "score double, predicted int", keep)
+def accepted(docs: DataFrame, model: Model, cut: float = 0.3) -> DataFrame:
+    """The rows of docs whose text scores at least `cut`."""
+    return map_rows(docs, _judge(model, cut), "score double, predicted int").where("predicted = 1").select("row.*")

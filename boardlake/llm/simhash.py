@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardlake.llm.blocks import forest, split_groups, whole_runs
-from boardlake.llm.texts import map_texts
+from boardlake.llm.texts import map_rows, map_texts
 from boardlake.operators.components import connected_components
 from boardlake.session import materialize
 
@@ -56,11 +56,8 @@ def fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The `keep` columns and the fingerprint `fp` of every row's whole text."""
-    return map_texts(
-        docs, lambda: lambda texts: {"fp": [fingerprint(t, shingle) for t in texts]}, "fp bigint", keep
-    )
+def _fingerprint_all(shingle: int):
+    return lambda: lambda texts: {"fp": [fingerprint(t, shingle) for t in texts]}
 
 
 def covering_positions(shared: int) -> list[tuple[int, ...]]:
@@ -140,16 +137,17 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Data
     which links like any other; repeated rows come back repeated; an empty table
     gives an empty one.
     """
-    prints = materialize(fingerprints(docs, shingle), "simhash")
+    prints = materialize(map_texts(docs, _fingerprint_all(shingle), "fp bigint"), "simhash")
     hexed = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
     return prints.join(simhash_classes(prints, max_bits), "fp").select("doc_id", hexed, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of docs with one document left of each group: that with the smallest doc_id."""
-    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    prints = fingerprints(packed, shingle, ("doc_id", "row"))
-    prints = materialize(prints.withColumn("at", F.monotonically_increasing_id()), "simhash-rows")
+    prints = map_rows(docs, _fingerprint_all(shingle), "fp bigint").withColumns(
+        {"doc_id": F.col("row.doc_id"), "at": F.monotonically_increasing_id()}
+    )
+    prints = materialize(prints, "simhash-rows")
     first = (
         prints.join(simhash_classes(prints, max_bits), "fp")
         .groupBy("group")

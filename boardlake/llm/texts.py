@@ -15,11 +15,7 @@ SLICE = 512
 
 
 def map_texts(
-    docs: DataFrame,
-    start: Callable[[], Callable[[list[str]], dict]],
-    fields: str,
-    keep: Sequence[str] = ("doc_id",),
-    text: str = "text",
+    docs: DataFrame, start: Callable[[], Callable[[list[str]], dict]], fields: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The `keep` columns of every row, plus the columns computed from its text.
 
@@ -27,9 +23,20 @@ def map_texts(
     dict of equally long columns, named and typed by the DDL string `fields`.
     Null texts are passed as empty ones.
     """
-    rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("__text"))
+    return _mapped(docs.select(*keep, "text"), start, fields, lambda batch: batch.column(len(keep)), len(keep))
+
+
+def map_rows(docs: DataFrame, start: Callable[[], Callable[[list[str]], dict]], fields: str) -> DataFrame:
+    """As map_texts, but keeps the whole row in a struct `row`, whatever its columns are called."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return _mapped(rows, start, fields, lambda batch: batch.column(0).field("text"), 1)
+
+
+def _mapped(
+    rows: DataFrame, start: Callable, fields: str, text_of: Callable[[pa.RecordBatch], pa.Array], kept: int
+) -> DataFrame:
     new = T.StructType.fromDDL(fields)
-    schema = T.StructType([*rows.schema.fields[:-1], *new.fields])
+    schema = T.StructType([*rows.schema.fields[:kept], *new.fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,11 +44,9 @@ def map_texts(
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                made = compute(part.column(part.num_columns - 1).to_pylist())
-                columns = part.columns[:-1] + [
-                    pa.array(made[f.name], type=arrow.field(f.name).type) for f in new
-                ]
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+                made = compute([text or "" for text in text_of(part).to_pylist()])
+                columns = [pa.array(made[f.name], type=arrow.field(f.name).type) for f in new]
+                yield pa.RecordBatch.from_arrays(part.columns[:kept] + columns, schema=arrow)
 
     return rows.mapInArrow(run, schema)
 
