@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boardlake.llm.decontamination import remove_passages
 from boardlake.llm.jobs import QUALITY_SAMPLE, read, tokenizer_file
 from boardlake.llm.packing import pack_documents
-from boardlake.llm.quality import score_quality, train
+from boardlake.llm.quality import accepted, train
 from boardlake.llm.secret_scan import mask_secrets
 from boardlake.llm.simhash import drop_near_duplicates
 from boardlake.llm.texts import labelled_texts
@@ -28,8 +28,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
     model = train(*labelled_texts(docs, read(spark, data_dir, "labels"), "quality", QUALITY_SAMPLE))
-    packed = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return score_quality(packed, model, keep=("row",)).where("predicted = 1").select("row.*")
+    return accepted(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
