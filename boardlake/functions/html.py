@@ -3,14 +3,15 @@
 HTML is the one input Spark cannot take apart with built-in expressions: the
 article body is defined by element depth (only the *direct* text children of
 ``#main-content``), and Spark's ``xpath`` rejects ordinary HTML such as a bare
-``<br>``.  So each page is walked exactly once, on the executors, with the
-standard library's ``html.parser``, and the walk returns raw, entity-decoded
-fragments.  Every cleaning, validation, typing and routing step then runs as
-ordinary Column expressions on those fragments (see ``boardlake.operators``).
-
-The functions here are plain Python so they can be unit-tested without Spark;
-``post_fragments_udf`` and ``listing_fragments_udf`` wrap them as Arrow-batched
-Python UDFs.
+``<br>``.  So each page is walked exactly once, on the executors, and the walk
+returns raw, entity-decoded fragments.  Every cleaning, validation, typing and
+routing step then runs as ordinary Column expressions on those fragments (see
+``boardlake.operators``).
+
+``parse_html`` reads a page's tags left to right, in time proportional to its
+length whatever the page holds.  ``extract_post`` and ``extract_listing`` are
+plain Python, so they can be tested without Spark; ``post_fragments`` and
+``listing_fragments`` apply them to a column in Arrow batches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 import re
 import sys
 from html import unescape
-from html.parser import HTMLParser
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -95,112 +95,59 @@ class Element:
         return f"<{self.tag}{attrs}>{self.text()}</{self.tag}>"
 
 
-class _TreeBuilder(HTMLParser):
-    """Builds a light element tree; tolerant of unclosed and stray end tags."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {})
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        attr_map: dict = {}
-        for key, value in attrs:
-            attr_map.setdefault(key, value)
-        el = Element(tag, attr_map)
-        self.stack[-1].children.append(el)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(el)
-
-    def handle_startendtag(self, tag, attrs):
-        attr_map: dict = {}
-        for key, value in attrs:
-            attr_map.setdefault(key, value)
-        self.stack[-1].children.append(Element(tag, attr_map))
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        children = self.stack[-1].children
-        if children and type(children[-1]) is str:
-            children[-1] += data
-        else:
-            children.append(data)
-
-    def handle_comment(self, data):
-        self.stack[-1].children.append(_COMMENT)
-
-
-def parse_html_stdlib(html: str) -> Element:
-    """The element tree as the standard library's tolerant parser builds it."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
-
-
-# Markup tokens.  A tag is matched only against the text up to a '>' (a
-# bounded slice), so a stray '<' in dirty text can never make the match scan
-# the rest of the page; a '<' that starts no tag or comment is text, as in the
-# standard parser.
 _COMMENT_RE = re.compile(r"<!--(.*?)(?:--!?>|\Z)", re.S)
-_TAG_RE = re.compile(
-    r"<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[\s/]*(?:(?<=['\"\s/])[^\s/>][^\s/=>]*)(?:\s*=+\s*(?:'[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*)*)?\s*(/?)>",
-    re.S,
-)
 _DECL_RE = re.compile(r"<[!?][^>]*>")
-# How many '>' a tag may span (a '>' inside a quoted attribute value).
-_TAG_TRIES = 4
-
-
-def _match_tag(html: str, lt: int):
-    gt = lt
-    for _ in range(_TAG_TRIES):
-        gt = html.find(">", gt + 1)
-        if gt < 0:
+# A tag without attributes, or with plain name="value" pairs: by far the most.
+_PLAIN_TAG = re.compile(r'<(/?)([a-zA-Z][^\s/<>\x00]*)((?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*="[^"]*")*)\s*(/?)>')
+_PLAIN_PAIR = re.compile(r'\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)="([^"]*)"')
+_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/<>\x00]*)")
+_SEPARATORS = re.compile(r"[\s/]*")
+_ATTRIBUTE_NAME = re.compile(r"[^\s/<>][^\s/=<>]*")
+_EQUALS = re.compile(r"\s*=+\s*")
+_BARE_VALUE = re.compile(r"[^\s<>]*")
+_RAW_TEXT = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in ("script", "style")}
+
+
+def _read_tag(html: str, lt: int) -> tuple[int, bool, str, dict, bool] | None:
+    """(end, closing, name, attributes, self-closing) of the tag at lt; None if it is text.
+
+    A '>' or '<' within a quoted value belongs to the value.  A value whose quote
+    never closes, or another '<' before the tag's end, makes this '<' plain text.
+    """
+    attrs: dict = {}
+    m = _PLAIN_TAG.match(html, lt)
+    if m:
+        for key, value in _PLAIN_PAIR.findall(m[3]) if m[3] else ():
+            attrs.setdefault(key.lower(), unescape(value))
+        return m.end(), bool(m[1]), m[2].lower(), attrs, bool(m[4])
+    m = _TAG_NAME.match(html, lt)
+    if not m:
+        return None
+    at, n = m.end(), len(html)
+    while True:
+        start, at = at, _SEPARATORS.match(html, at).end()
+        if at == n or html[at] == "<":
             return None
-        m = _TAG_RE.fullmatch(html, lt, gt + 1)
-        if m is not None:
-            return m
-    return None
-
-
-_ATTR = re.compile(
-    r"((?<=[\'\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?![\'\"])[^>\s]*))?(?:\s|/(?!>))*"
-)
-_RAW_TEXT = {"script", "style"}
-
-
-# Attribute text made only of name="value" pairs without entities: parsed in
-# one pass; anything else takes the general path below.
-_SIMPLE_ATTRS = re.compile(r'(?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*="[^"&]*")*\s*')
-_SIMPLE_PAIR = re.compile(r'\s+([a-zA-Z_:][-a-zA-Z0-9_:.]*)="([^"&]*)"')
-
-
-def _attrs(text: str) -> dict:
-    if _SIMPLE_ATTRS.fullmatch(text):
-        out: dict = {}
-        for key, value in _SIMPLE_PAIR.findall(text):
-            out.setdefault(key.lower(), value)
-        return out
-    out = {}
-    for m in _ATTR.finditer(text):
-        key = m.group(1).lower()
-        value = m.group(3)
-        if value is not None:
-            if value[:1] in ("'", '"') and value[:1] == value[-1:] and len(value) >= 2:
-                value = value[1:-1]
-            value = unescape(value)
-        out.setdefault(key, value)
-    return out
+        if html[at] == ">":
+            return at + 1, bool(m[1]), m[2].lower(), attrs, at > start and html[at - 1] == "/"
+        name = _ATTRIBUTE_NAME.match(html, at)
+        value, at = None, name.end()
+        if equals := _EQUALS.match(html, at):
+            at = equals.end()
+            quote = html[at : at + 1]
+            if quote and quote in "\"'":
+                end = html.find(quote, at + 1)
+                if end < 0:
+                    return None
+                value, at = html[at + 1 : end], end + 1
+            else:
+                bare = _BARE_VALUE.match(html, at)
+                value, at = bare[0], bare.end()
+        attrs.setdefault(name[0].lower(), None if value is None else unescape(value))
 
 
 def parse_html(html: str) -> Element:
-    """Element tree of a page in one regex pass (same tree as parse_html_stdlib)."""
+    """Element tree of a page; tolerant of unclosed tags and stray end tags."""
     root = Element("#document", {})
     stack = [root]
     pos = 0
@@ -218,12 +165,12 @@ def parse_html(html: str) -> Element:
 
     while pos < n:
         if raw_until is not None:
-            end = html.lower().find("</" + raw_until, pos)
-            if end < 0:
+            end_tag = _RAW_TEXT[raw_until].search(html, pos)
+            if end_tag is None:
                 add_text(html[pos:])
                 break
-            add_text(html[pos:end])
-            pos = end
+            add_text(html[pos : end_tag.start()])
+            pos = end_tag.start()
             raw_until = None
             continue
         lt = html.find("<", pos)
@@ -237,29 +184,28 @@ def parse_html(html: str) -> Element:
             stack[-1].children.append(_COMMENT)
             pos = m.end()
             continue
-        m = _match_tag(html, lt)
-        if m is None:
+        found = _read_tag(html, lt)
+        if found is None:
             d = _DECL_RE.match(html, lt) if html[lt + 1 : lt + 2] in ("!", "?") else None
             if d is not None:
                 pos = d.end()
                 continue
-            # Not markup: keep the '<' as text, like the standard parser.
+            # Not markup: keep the '<' as text.
             nxt = html.find("<", lt + 1)
             end = n if nxt < 0 else nxt
             add_text(unescape(html[lt:end]))
             pos = end
             continue
-        pos = m.end()
-        tag = m.group(2).lower()
-        if m.group(1):
+        pos, closing, tag, attrs, self_closing = found
+        if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
                     break
             continue
-        el = Element(tag, _attrs(m.group(3)) if m.group(3) else {})
+        el = Element(tag, attrs)
         stack[-1].children.append(el)
-        if tag not in VOID_ELEMENTS and not m.group(4):
+        if tag not in VOID_ELEMENTS and not self_closing:
             stack.append(el)
             if tag in _RAW_TEXT:
                 raw_until = tag
@@ -290,10 +236,7 @@ def extract_post(html: str | None, with_main_text: bool = False) -> dict | None:
     """
     if html is None:
         return None
-    try:
-        root = parse_html(html)
-    except Exception:
-        root = Element("#document", {})
+    root = parse_html(html)
     labels: list[str] = []
     values: list[str] = []
     f2: list[dict] = []
@@ -393,10 +336,7 @@ def extract_listing(html: str | None) -> dict | None:
     """
     if html is None:
         return None
-    try:
-        root = parse_html(html)
-    except Exception:
-        root = Element("#document", {})
+    root = parse_html(html)
     paging = None
     entries: list[dict] = []
     for el in root.iter():
