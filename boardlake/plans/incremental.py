@@ -1,11 +1,9 @@
 """Scheduled batch ingest with high-water marks.
 
 Each run reads only captures fetched after the previous run's mark and up to
-its own, extracts them, writes its rejects under the run's mark, merges
-accepted documents into the day-partitioned post table (latest wins by
-fetched_at, then capture_id) and only then records its mark.  A run repeated
-after a failure re-reads the same window and merges the same rows again, which
-changes nothing.
+its own, extracts them, writes its rejects and accepted documents under the
+run's mark and only then records the mark.  The post table keeps, per post, the
+document of the newest capture, so a run repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -16,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlake.functions.text import zoneless
-from boardlake.operators.merge import table_exists
 from boardlake.streaming.ingest import StreamOutputs, batch_documents, upsert_documents
 
 MARKS = "marks"
 
 
 def last_mark(spark: SparkSession, out: StreamOutputs) -> dt.datetime | None:
-    path = f"{out.base}/{MARKS}"
-    if not table_exists(spark, path):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out.base}/{MARKS}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
-    return spark.read.parquet(path).agg(F.max("mark")).first()[0]
+    return spark.read.schema("mark timestamp_ntz").parquet(path.toString()).agg(F.max("mark")).first()[0]
 
 
 def run_once(spark: SparkSession, captures: DataFrame, out: StreamOutputs, upto: dt.datetime) -> None:

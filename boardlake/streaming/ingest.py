@@ -1,11 +1,10 @@
 """Streaming ingest: captures arrive as files; the post table stays current.
 
 Each micro-batch extracts its post page captures (the same Column expressions
-as the batch jobs), writes its rejects under the batch id (a replay overwrites
-them), and merges accepted documents into the day-partitioned post table with
-a keyed latest-wins merge.  The merge is idempotent and order-independent, and
-Spark's checkpoint records which files each batch consumed, so a restart
-neither loses nor duplicates posts; late captures are merged like any other.
+as the batch jobs) and writes its rejects and its accepted documents under the
+batch id, where a replay writes them again.  Readers see, per post, the document
+of the newest capture, so a restart neither loses nor duplicates posts, late
+captures count like any other, and a post whose day changes leaves its old day.
 """
 
 from __future__ import annotations
@@ -16,35 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boardlake.operators import analytics as N
 from boardlake.operators import posts as P
 from boardlake.operators import search as S
-from boardlake.operators.merge import merge_latest
+from boardlake.operators.batch_log import BatchLog, latest_per_key
 from boardlake.schema import CAPTURES, POST, POST_FIELDS
 
-# The post table is partitioned by day and, within a day, by a hash bucket of
-# the post URL, so a merge rewrites only the (day, bucket) parts it touches.
-# More buckets mean smaller rewrites per late capture but more, smaller files:
-# one bucket suits small archives; at terabytes a day, pick enough buckets
-# that a (day, bucket) part stays near a few hundred megabytes.
-URL_BUCKETS = 1
-POST_TABLE_FIELDS = POST_FIELDS + ["capture_id", "fetched_at", "day", "url_bucket"]
 POST_TABLE = T.StructType(
     POST.fields
     + [
+        T.StructField("comments", T.IntegerType()),
         T.StructField("capture_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("day", T.DateType()),
-        T.StructField("url_bucket", T.IntegerType()),
     ]
 )
-BOARD_COUNTS = "board string, posts bigint, comments bigint, day date"
-ALERTS = "search_id bigint, source_url string, capture_id bigint, fetched_at timestamp_ntz, sid bigint"
+BOARD_COUNTS = "board string, day date, posts bigint, comments bigint"
+ALERTS = T.StructType(
+    [
+        T.StructField("search_id", T.LongType()),
+        T.StructField("source_url", T.StringType()),
+        T.StructField("capture_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+    ]
+)
 
 
 @dataclass
 class StreamOutputs:
-    """Folders of a streaming job: tables, rejects, staging and the stream checkpoint."""
+    """Folders of a streaming job: tables, rejects and the stream checkpoint."""
 
     base: str
 
@@ -68,8 +66,13 @@ class StreamOutputs:
     def checkpoint(self) -> str:
         return self.base + "/_checkpoint"
 
-    def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.base}/_staging/{name}/batch={batch_id}"
+
+def post_log(spark: SparkSession, out: StreamOutputs) -> BatchLog:
+    return BatchLog(spark, out.posts, POST_TABLE, ["source_url"], ["fetched_at", "capture_id"], ["day"])
+
+
+def alert_log(spark: SparkSession, out: StreamOutputs) -> BatchLog:
+    return BatchLog(spark, out.alerts, ALERTS, ["search_id", "source_url"], ["fetched_at", "capture_id"], newest=False)
 
 
 def capture_stream(spark: SparkSession, folder: str, files: str = "captures*.parquet", max_files: int | None = None) -> DataFrame:
@@ -86,56 +89,46 @@ def batch_documents(batch: DataFrame) -> DataFrame:
     return P.judged_posts(frags)
 
 
-def upsert_documents(
-    spark: SparkSession, judged: DataFrame, out: StreamOutputs, batch_id: int, url_buckets: int = URL_BUCKETS
-) -> DataFrame:
-    """Write the batch's rejects and merge its accepted documents; returns the accepted rows."""
+def upsert_documents(spark: SparkSession, judged: DataFrame, out: StreamOutputs, batch_id: int) -> None:
+    """Write the batch's rejects, and its accepted documents into the post table."""
     judged = judged.checkpoint(eager=True)
     judged.where(F.col("reason").isNotNull()).select(
         "capture_id", F.col("url").alias("source_url"), F.lit("post").alias("stage"), "reason"
     ).write.mode("overwrite").parquet(f"{out.rejects}/batch={batch_id}")
-    bucket = F.pmod(F.xxhash64("source_url"), F.lit(url_buckets)).cast("int")
-    docs = (
-        P.documents_from_fragments(judged, F.col("board_segment"))
-        .withColumn("day", F.to_date("ts"))
-        .withColumn("url_bucket", bucket)
-        .select(*POST_TABLE_FIELDS)
-    )
-    merge_latest(
-        spark, out.posts, docs, ["source_url"], ["fetched_at", "capture_id"], ["day", "url_bucket"],
-        out.staging("posts", batch_id),
+    docs = P.documents_from_fragments(judged, F.col("board_segment"))
+    post_log(spark, out).write_batch(docs.withColumns({"comments": F.size("push"), "day": F.to_date("ts")}), batch_id)
+
+
+def write_count_changes(spark: SparkSession, out: StreamOutputs, batch_id: int) -> None:
+    """Write by how much the batch changes the posts and comments of each board and day.
+
+    A post that the batch renews leaves its former board and day and enters the
+    new ones.  Only earlier batches are consulted, so a replay writes the same.
+    """
+    log = post_log(spark, out)
+    narrow = ["source_url", "fetched_at", "capture_id", "board", "day", "comments"]
+    earlier = log.rows(before=batch_id).select(*narrow)
+    new = log.rows(before=batch_id + 1).select(*narrow).join(
+        spark.read.schema(POST_TABLE).parquet(f"{out.posts}/batches/batch={batch_id}").select("source_url"), "source_url", "left_semi"
     )
-    return docs
-
-
-def refresh_board_counts(spark: SparkSession, out: StreamOutputs, docs: DataFrame, batch_id: int) -> None:
-    """Recount (board, day) groups the batch touched from the current post table."""
-    table = spark.read.schema(POST_TABLE).parquet(out.posts)
-    touched = docs.select("day").distinct()
-    moved = table.join(docs.select("source_url"), "source_url", "left_semi").select("day")
-    days = touched.union(moved).distinct()
-    counts = N.board_daily_activity(table.join(days, "day", "left_semi"))
-    staging = out.staging("counts", batch_id)
-    counts.write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.schema(BOARD_COUNTS).parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("day").parquet(out.counts)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    was = latest_per_key(earlier.join(new.select("source_url").distinct(), "source_url", "left_semi"), log.keys, log.order)
+    now = latest_per_key(new, log.keys, log.order)
+    changes = now.withColumn("n", F.lit(1)).unionByName(was.withColumn("n", F.lit(-1)))
+    changes.groupBy("board", "day").agg(
+        F.sum("n").alias("posts"), F.sum(F.col("n") * F.col("comments")).alias("comments")
+    ).write.mode("overwrite").parquet(f"{out.counts}/batch={batch_id}")
 
 
 def continuous_ingest(
     spark: SparkSession, folder: str, out: StreamOutputs, board_counts: bool = False,
-    available_now: bool = True, max_files: int | None = None, url_buckets: int = URL_BUCKETS,
+    available_now: bool = True, max_files: int | None = None,
 ):
     """Start the streaming ingest over capture files in folder; returns the StreamingQuery."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = upsert_documents(spark, batch_documents(batch), out, batch_id, url_buckets)
+        upsert_documents(spark, batch_documents(batch), out, batch_id)
         if board_counts:
-            refresh_board_counts(spark, out, docs, batch_id)
+            write_count_changes(spark, out, batch_id)
 
     writer = capture_stream(spark, folder, max_files=max_files).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", out.checkpoint
@@ -145,11 +138,14 @@ def continuous_ingest(
 
 
 def read_post_table(spark: SparkSession, out: StreamOutputs) -> DataFrame:
-    return spark.read.schema(POST_TABLE).parquet(out.posts).select(*POST_FIELDS, "day")
+    return post_log(spark, out).read().select(*POST_FIELDS, "day")
 
 
 def read_board_counts(spark: SparkSession, out: StreamOutputs) -> DataFrame:
-    return spark.read.schema(BOARD_COUNTS).parquet(out.counts).select("board", "day", "posts", "comments")
+    """Posts and comments per board and day: the sum of all batches' changes."""
+    changes = spark.read.schema(BOARD_COUNTS).parquet(out.counts)
+    counts = changes.groupBy("board", "day").agg(F.sum("posts").alias("posts"), F.sum("comments").alias("comments"))
+    return counts.where("posts > 0")
 
 
 # ---------------------------------------------------------------------------
@@ -191,13 +187,8 @@ def keyword_alerts(spark: SparkSession, folder: str, searches: DataFrame, out: S
     """Start the alert stream: one alert per (search, post), its earliest matching capture."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = batch_documents(batch)
-        docs = P.documents_from_fragments(judged, F.col("board_segment"))
-        hits = search_matches(docs, searches).withColumn("sid", F.col("search_id"))
-        merge_latest(
-            spark, out.alerts, hits, ["search_id", "source_url"], ["fetched_at", "capture_id"],
-            "sid", out.staging("alerts", batch_id), newest=False,
-        )
+        docs = P.documents_from_fragments(batch_documents(batch), F.col("board_segment")).checkpoint(eager=True)
+        alert_log(spark, out).write_batch(search_matches(docs, searches), batch_id)
 
     writer = capture_stream(spark, folder).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", out.checkpoint
@@ -207,6 +198,6 @@ def keyword_alerts(spark: SparkSession, folder: str, searches: DataFrame, out: S
 
 
 def read_alerts(spark: SparkSession, out: StreamOutputs) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(out.alerts).select(
+    return alert_log(spark, out).read().select(
         "search_id", "source_url", F.col("capture_id").alias("first_capture_id")
     )
