@@ -112,8 +112,9 @@ def nested_terms(posts: DataFrame, field: str = "push_userid", k: int = 20) -> D
 
 
 def board_daily_activity(posts: DataFrame) -> DataFrame:
+    """Posts and comments per board and day, from each post's number of `comments`."""
     return posts.groupBy("board", "day").agg(
-        F.count("*").alias("posts"), F.sum(F.size("push")).cast("bigint").alias("comments")
+        F.count("*").alias("posts"), F.sum("comments").cast("bigint").alias("comments")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boardlake.functions.html import post_fragments
 from boardlake.operators.posts import post_fragment_table, reject_reason
-from boardlake.sources.captures import SITE, spread
+from boardlake.sources.captures import SITE, dealt
 
 
 def post_description(captures: DataFrame, site: str = SITE) -> DataFrame:
@@ -26,7 +26,8 @@ def post_description(captures: DataFrame, site: str = SITE) -> DataFrame:
     text = F.coalesce(frag["main_text"], F.lit(""))
     between = F.split_part(text, time_value, F.lit(2))
     description = F.split_part(between, cut_line, F.lit(1))
-    return t.where((F.size(values) >= 4) & cut_line.isNotNull()).select(
+    told = cut_line.isNotNull() & (time_value != "") & F.contains(text, time_value)
+    return t.where((F.size(values) >= 4) & told).select(
         "capture_id",
         F.get(values, 2).alias("title"),
         "url",
@@ -37,7 +38,7 @@ def post_description(captures: DataFrame, site: str = SITE) -> DataFrame:
 
 def judge_foreign_pages(pages: DataFrame) -> DataFrame:
     """Every page judged as if it were a post page: accepted, or the first failing rule."""
-    frags = spread(pages).select("page_id", "html", post_fragments(F.col("html")).alias("frag"))
+    frags = dealt(pages).select("page_id", "html", post_fragments(F.col("html")).alias("frag"))
     reason = F.when(F.col("html").isNull(), F.lit("not_fetched")).otherwise(
         reject_reason(F.col("frag"))
     )

@@ -14,10 +14,10 @@ from boardlake.functions.html import listing_fragments
 from boardlake.functions.text import ascii_digits, single_id, strip
 from boardlake.sources.captures import (
     SITE,
+    dealt,
     is_listing_page_url,
     latest_capture_per_url,
     listing_index,
-    spread,
     url_board,
     url_patterns,
 )
@@ -49,9 +49,7 @@ def listing_fragment_table(
     if urls is not None:
         scope = scope.join(urls.select("url").distinct(), "url", "left_semi")
     winners = latest_capture_per_url(scope)
-    pages = spread(scope.where(F.col("html").isNotNull())).join(
-        winners.select("capture_id"), "capture_id", "left_semi"
-    )
+    pages = dealt(scope.join(winners.select("capture_id"), "capture_id", "left_semi"))
     return pages.select(
         "capture_id",
         "url",
@@ -85,12 +83,17 @@ def _bounds(requests: DataFrame, latest: DataFrame, end_inclusive: bool = True)
     return joined.withColumn("lo", lo).withColumn("hi", hi)
 
 
+# Pages expanded at a time, so that a mistyped range builds no huge array.
+PAGE_BLOCK = 1000
+
+
 def expand_pages(bounded: DataFrame, site: str = SITE) -> DataFrame:
     """One row per page lo..hi of each request row (duplicates of a row kept)."""
-    pages = F.when(
-        F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")), F.sequence("lo", "hi")
-    ).otherwise(F.array().cast("array<int>"))
-    return bounded.withColumn("page_index", F.explode(pages)).withColumn(
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("hi") - F.col("lo")) / PAGE_BLOCK)))
+    first = (F.col("lo") + F.col("block") * PAGE_BLOCK).cast("int")
+    last = F.least(F.col("hi"), (first + PAGE_BLOCK - 1).cast("int"))
+    blocks = bounded.where(F.col("lo") <= F.col("hi")).withColumn("block", block)
+    return blocks.withColumn("page_index", F.explode(F.sequence(first, last))).drop("block").withColumn(
         "url", F.format_string(site.replace("%", "%%") + "/bbs/%s/index%d.html", F.col("board"), F.col("page_index"))
     )
 

@@ -288,20 +288,26 @@ def daily_route(documents: DataFrame, root: str = "arch") -> DataFrame:
 def latest_per_post(documents: DataFrame) -> DataFrame:
     """Per source_url, the document of the newest capture (ties: larger capture_id).
 
-    A keyed max_by with map-side partial aggregation: at most one document per
-    URL per task crosses the shuffle.
+    A max_by per column, all by the same order: map-side aggregation leaves at
+    most one document per URL and task, and columns that the caller does not use
+    are pruned before the shuffle.
     """
+    newest = F.struct("fetched_at", "capture_id")
     rest = [c for c in documents.columns if c != "source_url"]
-    best = documents.groupBy("source_url").agg(
-        F.max_by(F.struct(*rest), F.struct("fetched_at", "capture_id")).alias("d")
+    return documents.groupBy("source_url").agg(*[F.max_by(c, newest).alias(c) for c in rest])
+
+
+def post_table(captures: DataFrame, site: str = SITE) -> DataFrame:
+    """current_posts with each post's number of comments, counted before the shuffle."""
+    documents = post_documents(captures, site).withColumn("comments", F.size("push"))
+    return latest_per_post(documents).select(
+        *POST_FIELDS, "capture_id", F.to_date("ts").alias("day"), "comments"
     )
-    return best.select("source_url", *[F.col("d." + c).alias(c) for c in rest])
 
 
 def current_posts(captures: DataFrame, site: str = SITE) -> DataFrame:
     """One row per post URL: its latest accepted extraction, with its day."""
-    latest = latest_per_post(post_documents(captures, site))
-    return latest.select(*POST_FIELDS, "capture_id", F.to_date("ts").alias("day"))
+    return post_table(captures, site).drop("comments")
 
 
 CURRENT_POST_COLUMNS = POST_FIELDS + ["capture_id", "day"]

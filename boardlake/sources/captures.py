@@ -22,9 +22,9 @@ def url_patterns(site: str = SITE) -> tuple[str, str, str]:
     """
     base = "^\\Q" + site.replace("\\E", "\\E\\\\E\\Q") + "\\E/bbs/([^/?#]+)/"
     return (
-        base + r"index\.html$",
-        base + r"index([0-9]+)\.html$",
-        base + r"([^/?#]+)\.html$",
+        base + r"index\.html\z",
+        base + r"index([0-9]+)\.html\z",
+        base + r"([^/?#]+)\.html\z",
     )
 
 
@@ -129,19 +129,18 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan gives fewer splits than cores.
+# Session setting: over how many partitions to deal pages before they are walked.
+# For small archives in a few large files; unset, pages stay in their input splits.
+WALK_PARTITIONS = "boardlake.walkPartitions"
 
-    Large inputs already arrive in many splits and pass through untouched; a
-    small table stored as one row group would otherwise parse on one core.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+
+def dealt(pages: DataFrame) -> DataFrame:
+    """pages in as many partitions as the session's WALK_PARTITIONS asks for."""
+    parts = pages.sparkSession.conf.get(WALK_PARTITIONS, None)
+    return pages.repartition(int(parts)) if parts else pages
 
 
 def post_page_captures(captures: DataFrame, site: str = SITE) -> DataFrame:
     """Every capture of a post page that has a body, with its board segment."""
     pages = captures.where(F.col("html").isNotNull() & is_post_page_url(F.col("url"), site))
-    return spread(pages).withColumn("board_segment", url_board(F.col("url"), site))
+    return dealt(pages).withColumn("board_segment", url_board(F.col("url"), site))
