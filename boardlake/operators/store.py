@@ -58,18 +58,17 @@ def overwrite_days(df: DataFrame, path: str, partition_cols=("root", "day")) ->
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
-def merge_posts(stored: DataFrame, batch: DataFrame, key: str = "url") -> DataFrame:
-    """Keyed merge: every batch row once, plus stored rows whose (root, day, key) the batch lacks.
+def merge_posts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keyed merge: every batch row once, plus stored rows whose (root, day, source_url) the batch lacks.
 
-    stored rows are keyed by their document url, batch rows by source_url.
-    Stored rows with a null key are always kept.
+    Stored rows with a null source_url are always kept.
     """
     batch_keys = batch.select("root", "day", F.col("source_url").alias("_k")).distinct()
     kept = stored.join(
         batch_keys,
         (stored["root"] == batch_keys["root"])
         & (stored["day"] == batch_keys["day"])
-        & (stored[key] == batch_keys["_k"]),
+        & (stored["source_url"] == batch_keys["_k"]),
         "left_anti",
     )
     return batch.select(*ROUTED_FIELDS).unionByName(kept.select(*ROUTED_FIELDS))
@@ -85,7 +84,7 @@ def upsert_posts(stored_path: str, batch: DataFrame, staging_path: str) -> None:
     stored = read_daily(spark, stored_path)
     days = batch.select("root", "day").distinct()
     touched = stored.join(days, ["root", "day"], "left_semi")
-    merged = merge_posts(touched, batch.withColumn("source_url", F.col("source_url")))
+    merged = merge_posts(touched, batch)
     _spread_by_day(merged).write.mode("overwrite").partitionBy("root", "day").parquet(staging_path)
     overwrite_days(read_daily(spark, staging_path), stored_path)
 
@@ -100,7 +99,7 @@ def export_json(posts: DataFrame) -> DataFrame:
         "author",
         "board",
         "title",
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss").alias("@timestamp"),
+        F.replace(F.substring(F.col("ts").cast("string"), 1, 19), F.lit(" "), F.lit("T")).alias("@timestamp"),
         "article",
         "ip",
         "url",
