@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from boardlake.operators import listings as L
 from boardlake.operators import posts as P
 from boardlake.operators import store
 from boardlake.schema import ROUTED_FIELDS, ROUTED_POST
-from boardlake.sources.captures import SITE, latest_capture_per_url, spread
+from boardlake.sources.captures import SITE, dealt, latest_capture_per_url
 
 REJECT_COLUMNS = ["source_url", "stage", "reason", "root", "board"]
 DOC_FIELDS = ["author", "board", "title", "ts", "rauthor", "insite", "article", "ip"]
@@ -87,7 +87,7 @@ def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
     The needed capture ids are semi-joined before the walk: adaptive execution
     broadcasts them when few, so only those pages are read into Python.
     """
-    pages = spread(captures.where(F.col("html").isNotNull())).join(needed, "capture_id", "left_semi")
+    pages = dealt(captures.where(F.col("html").isNotNull()).join(needed, "capture_id", "left_semi"))
     frag = F.col("frag")
     judged = P.judged_posts(pages.select("capture_id", P.post_fragments(F.col("html")).alias("frag")))
     return judged.select(
@@ -108,8 +108,8 @@ def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
 
 def crawl_outcomes(
     pages: DataFrame, captures: DataFrame, site: str = SITE
-) -> tuple[DataFrame, DataFrame]:
-    """(one outcome row per followed entry, listing rejects) for the given page rows.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(one outcome row per followed entry, listing rejects, judged listings) for the given page rows.
 
     The judged listing table feeds two branches, so it is checkpointed once
     (reliably, in the shared folder) instead of walking each page twice.
@@ -122,7 +122,7 @@ def crawl_outcomes(
         "reason",
         F.when(F.col("capture_id").isNull(), F.lit("not_fetched")).otherwise(F.col("reason")),
     )
-    return outcomes, listing_rejects
+    return outcomes, listing_rejects, judged
 
 
 def accepted_posts(outcomes: DataFrame) -> DataFrame:
@@ -181,24 +181,31 @@ def ingest_range(
     out: CrawlOutputs,
     end_inclusive: bool = True,
     site: str = SITE,
-) -> None:
+) -> DataFrame:
     """Run every crawl request (each row is one run); append posts and rejects under out.
 
+    Returns the posts that this run added.
+
     end_inclusive=False is the parallel variant: a range leaves out its end page.
     With out.manifest set, the attempted entries of every page are written too.
     """
     latest = L.latest_page(captures, site).checkpoint(eager=True)
     pages = page_rows(requests, latest, end_inclusive, site)
-    outcomes, listing_rejects = crawl_outcomes(pages, captures, site)
+    outcomes, listing_rejects, judged = crawl_outcomes(pages, captures, site)
     outcomes = outcomes.checkpoint(eager=True)
     store.write_daily(accepted_posts(outcomes).select(*ROUTED_FIELDS), out.posts, mode="append")
     rejects = all_rejects(outcomes, listing_rejects, requests, latest, site)
     rejects.write.mode("append").parquet(out.rejects)
     if out.manifest is not None:
-        frontier = pages.distinct()
-        L.page_manifest(frontier, L.newest_first(listing_state(captures, frontier, site))).write.mode(
-            "append"
-        ).parquet(out.manifest)
+        L.page_manifest(pages.distinct(), L.newest_first(judged)).write.mode("append").parquet(out.manifest)
+    return accepted_posts(outcomes)
+
+
+def crawl_rejects(requests: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
+    """The rejects that ingest_range writes, without writing or shuffling any post."""
+    latest = L.latest_page(captures, site).checkpoint(eager=True)
+    outcomes, listing_rejects, _ = crawl_outcomes(page_rows(requests, latest, site=site), captures, site)
+    return all_rejects(outcomes, listing_rejects, requests, latest, site)
 
 
 def backfill_pages(requests: DataFrame, latest: DataFrame, site: str = SITE) -> DataFrame:
@@ -259,17 +266,17 @@ def backfill_rows(outcomes: DataFrame) -> DataFrame:
 def backfill_board(requests: DataFrame, captures: DataFrame, out: CrawlOutputs, site: str = SITE) -> None:
     """Crawl whole boards newest page first; restart-safe.
 
-    Posts (by root and day) and rejects (by root and board) are written with
-    dynamic partition overwrite: a run stopped part way and started again
-    rewrites the same partitions with the same rows, so the final table equals
-    one uninterrupted run.
+    Posts (by root, day and crawled board) and rejects (by root and board) are
+    written with dynamic partition overwrite: a run stopped part way and started
+    again rewrites the same partitions with the same rows, so the final table
+    equals one uninterrupted run, and boards crawled before stay.
     """
     latest = L.latest_page(captures, site).checkpoint(eager=True)
     pages = backfill_pages(requests, latest, site)
-    outcomes, listing_rejects = crawl_outcomes(pages, captures, site)
+    outcomes, listing_rejects, _ = crawl_outcomes(pages, captures, site)
     outcomes = outcomes.checkpoint(eager=True)
     rows = backfill_rows(outcomes)
-    store.overwrite_days(rows.select(*BACKFILL_FIELDS), out.posts)
+    store.overwrite_days(rows.select(*BACKFILL_FIELDS), out.posts, ("root", "day", "crawl_board"))
     unbounded = (
         requests.select("root", "board")
         .distinct()
@@ -301,7 +308,7 @@ def entry_accounting(requests: DataFrame, captures: DataFrame, site: str = SITE)
 
     Pages whose entries were all filtered out still appear, with zeros.
     """
-    latest = L.latest_page(captures, site)
+    latest = L.latest_page(captures, site).checkpoint(eager=True)
     frontier = L.page_frontier(requests, latest, site=site)
     judged = listing_state(captures, frontier, site).checkpoint(eager=True)
     good = frontier.join(
@@ -330,9 +337,9 @@ def entry_accounting(requests: DataFrame, captures: DataFrame, site: str = SITE)
 
 def recrawl_list(requests: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
     """URLs needed but never captured with a body: missing listing pages, missing posts."""
-    latest = L.latest_page(captures, site)
+    latest = L.latest_page(captures, site).checkpoint(eager=True)
     frontier = L.page_frontier(requests, latest, site=site)
-    judged = listing_state(captures, frontier, site)
+    judged = listing_state(captures, frontier, site).checkpoint(eager=True)
     listing_rejects, followed = follow(frontier, judged, captures, site)
     missing_pages = listing_rejects.where(F.col("reason") == "not_fetched").select(
         F.col("source_url").alias("url"), F.lit("listing_missing").alias("reason")
@@ -341,3 +348,30 @@ def recrawl_list(requests: DataFrame, captures: DataFrame, site: str = SITE) ->
         F.col("post_url").alias("url"), F.lit("post_missing").alias("reason")
     ).distinct()
     return missing_pages.unionByName(missing_posts.join(missing_pages.select("url"), "url", "left_anti"))
+
+
+def scheduled_crawls(requests: DataFrame, captures: DataFrame, out: CrawlOutputs, site: str = SITE) -> DataFrame:
+    """Run each calendar month's requests in turn, all into one store, and report per month and root.
+
+    posts = rows the run added, new_posts = posts among them that no earlier run
+    had stored under the root, stored_posts = rows stored under it afterwards.
+    """
+    requests = requests.withColumn("month", F.trunc("submitted_at", "month"))
+    asked = requests.select("month", "root").distinct()
+    added = None
+    for (month,) in asked.select("month").distinct().orderBy("month").collect():
+        run = ingest_range(requests.where(F.col("month") == F.lit(month)).drop("month"), captures, out, site=site)
+        run = run.select(F.lit(month).alias("month"), "root", "source_url")
+        added = run if added is None else added.unionByName(run)
+    zero = F.lit(0).cast("bigint")
+    if added is None:
+        return asked.select("month", "root", *[zero.alias(c) for c in ("posts", "new_posts", "stored_posts")])
+    per_url = added.groupBy("root", "source_url", "month").agg(F.count("*").alias("n"))
+    first = per_url.groupBy("root", "source_url").agg(F.min("month").alias("month"))
+    posts = per_url.groupBy("month", "root").agg(F.sum("n").alias("posts"))
+    new = first.groupBy("month", "root").agg(F.count("*").alias("new_posts"))
+    so_far = Window.partitionBy("root").orderBy("month")
+    counted = asked.join(posts, ["month", "root"], "left").join(new, ["month", "root"], "left")
+    return counted.select(
+        "month", "root", F.coalesce("posts", zero).alias("posts"), F.coalesce("new_posts", zero).alias("new_posts")
+    ).withColumn("stored_posts", F.sum("posts").over(so_far))
