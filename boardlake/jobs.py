@@ -9,19 +9,22 @@ they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlake.operators import accounts as A
 from boardlake.operators import analytics as N
+from boardlake.operators import archive as R
 from boardlake.operators import listings as L
 from boardlake.operators import posts as P
 from boardlake.operators import search as S
 from boardlake.operators import store as K
+from boardlake.operators import trends as T
 from boardlake.plans import crawl as C
 from boardlake.schema import COMMENT_FIELDS, POST_FIELDS, ROUTED_FIELDS
-from boardlake.session import new_output_dir
+from boardlake.session import materialize, new_output_dir, shared_dir
 from boardlake.sources import captures as CAP
 from boardlake.sources.tables import (
     read_captures,
@@ -36,19 +39,25 @@ DEFAULT_ROOT = "arch"
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post table: latest accepted extraction per post URL."""
-    return P.current_posts(read_captures(spark, data_dir))
+    """The post table: latest accepted extraction per post URL, and its number of comments.
+
+    Columns that a job does not use are pruned before the shuffle.
+    """
+    return P.post_table(read_captures(spark, data_dir))
 
 
-def posts_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post table materialized once (reliable checkpoint in the shared folder).
+def posts_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the post table (all by default), materialized once in the shared folder.
 
     The page walk is a nondeterministic UDF, so Spark never reuses its
     exchanges across branches of one plan; jobs that read the post table in
     several branches (self-joins, scalar statistics, index + scores) use this
     so every page is walked once.
     """
-    return posts(spark, data_dir).checkpoint(eager=True)
+    return posts(spark, data_dir).select(*(columns or ["*"])).checkpoint(eager=True)
+
+
+ACCOUNT_COLUMNS = ("source_url", "author", "board", "ip", "push")
 
 
 # ---------------------------------------------------------------------------
@@ -104,7 +113,7 @@ def daily_route(spark, data_dir):
 
 
 def current_posts(spark, data_dir):
-    return posts(spark, data_dir)
+    return P.current_posts(read_captures(spark, data_dir))
 
 
 def post_description(spark, data_dir):
@@ -192,7 +201,9 @@ def cross_board_links(spark, data_dir):
 def page_manifest(spark, data_dir):
     captures = read_captures(spark, data_dir)
     frontier = L.page_frontier(read_crawl_requests(spark, data_dir), L.latest_page(captures))
-    return L.page_manifest(frontier, L.newest_first(C.listing_state(captures, frontier)))
+    frontier = frontier.checkpoint(eager=True)
+    judged = C.listing_state(captures, frontier).checkpoint(eager=True)
+    return L.page_manifest(frontier, L.newest_first(judged))
 
 
 def _crawl(spark, data_dir, end_inclusive: bool, manifest: bool, job: str) -> C.CrawlOutputs:
@@ -217,8 +228,7 @@ def ingest_range_exclusive_end(spark, data_dir):
 
 
 def reject_summary(spark, data_dir):
-    out = _crawl(spark, data_dir, True, False, "reject_summary")
-    rejects = spark.read.schema("source_url string, stage string, reason string").parquet(out.rejects)
+    rejects = C.crawl_rejects(read_crawl_requests(spark, data_dir), read_captures(spark, data_dir))
     return rejects.groupBy("stage", "reason").agg(F.count("*").alias("rejects"))
 
 
@@ -268,7 +278,7 @@ def import_store_export(spark, data_dir):
         path + "/rejects"
     )
     good = judged.where(F.col("reason").isNull()).select(*K.IMPORTED_FIELDS)
-    good.write.partitionBy("root", "day").parquet(path + "/store")
+    good.hint("rebalance", "root", "day").write.partitionBy("root", "day").parquet(path + "/store")
     return spark.read.schema(good.schema).parquet(path + "/store").select(*K.IMPORTED_FIELDS)
 
 
@@ -319,7 +329,7 @@ def flatten_comments(spark, data_dir):
 
 
 def nest_comments(spark, data_dir):
-    p = posts_once(spark, data_dir)
+    p = posts_once(spark, data_dir, "source_url", "day", "push")
     return N.nest_comments(p, N.flatten_comments(p))
 
 
@@ -380,7 +390,7 @@ def flattened_match(spark, data_dir):
 
 def term_postings(spark, data_dir):
     path = new_output_dir(spark, "term_postings")
-    postings = S.term_postings(posts_once(spark, data_dir), "article")
+    postings = S.term_postings(posts_once(spark, data_dir, "source_url", "article"), "article")
     postings.repartitionByRange("term", "source_url").sortWithinPartitions(
         "term", "source_url"
     ).write.parquet(path)
@@ -388,7 +398,7 @@ def term_postings(spark, data_dir):
 
 
 def ranked_search(spark, data_dir):
-    return S.ranked_search(posts_once(spark, data_dir), "Re 問卦", k=10, field="title")
+    return S.ranked_search(posts_once(spark, data_dir, "source_url", "title"), "Re 問卦", k=10, field="title")
 
 
 def batch_ranked_search(spark, data_dir):
@@ -404,7 +414,7 @@ def top_terms(spark, data_dir):
 
 
 def date_histogram(spark, data_dir):
-    return N.date_histogram(posts_once(spark, data_dir))
+    return N.date_histogram(posts_once(spark, data_dir, "ts"))
 
 
 def nested_terms(spark, data_dir):
@@ -452,19 +462,19 @@ def author_accounts(spark, data_dir):
 
 
 def user_activity_profile(spark, data_dir):
-    return A.user_activity_profile(posts_once(spark, data_dir))
+    return A.user_activity_profile(posts_once(spark, data_dir, *ACCOUNT_COLUMNS))
 
 
 def shared_ip_accounts(spark, data_dir):
-    return A.shared_ip_accounts(posts_once(spark, data_dir))
+    return A.shared_ip_accounts(posts_once(spark, data_dir, *ACCOUNT_COLUMNS))
 
 
 def ip_account_clusters(spark, data_dir):
-    return A.ip_account_clusters(posts_once(spark, data_dir))
+    return A.ip_account_clusters(posts_once(spark, data_dir, *ACCOUNT_COLUMNS))
 
 
 def reply_graph_rank(spark, data_dir):
-    return A.reply_graph_rank(posts_once(spark, data_dir))
+    return A.reply_graph_rank(posts_once(spark, data_dir, *ACCOUNT_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
@@ -561,3 +571,62 @@ def incremental_ingest(spark, data_dir, runs: int = 3):
     marks = [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
     run_schedule(spark, captures, out, marks)
     return ST.read_post_table(spark, out)
+
+
+# ---------------------------------------------------------------------------
+# Lasting stores and what is read from them
+
+
+def scheduled_crawl_store(spark, data_dir):
+    base = new_output_dir(spark, "scheduled_crawl_store")
+    out = C.CrawlOutputs(posts=f"{base}/posts", rejects=f"{base}/rejects")
+    return C.scheduled_crawls(read_crawl_requests(spark, data_dir), read_captures(spark, data_dir), out)
+
+
+def crawl_throughput(spark, data_dir):
+    """Time one whole crawl and add the measurement to a lasting table in the shared folder."""
+    captures = read_captures(spark, data_dir)
+    size, started = captures.count(), time.monotonic()
+    out = _crawl(spark, data_dir, True, False, "crawl_throughput")
+    seconds = time.monotonic() - started
+    added, cores = K.read_daily(spark, out.posts).count(), spark.sparkContext.defaultParallelism
+    row = spark.createDataFrame(
+        [(size, added, seconds, cores, added / (seconds * cores))],
+        "captures bigint, posts bigint, seconds double, cores int, posts_per_core_second double",
+    )
+    row.write.mode("append").parquet(f"{shared_dir(spark)}/boardlake/crawl_measurements")
+    return row
+
+
+def consolidated_archive(spark, data_dir):
+    """The old stores and the new crawl as one archive, written by day and read back."""
+    path = new_output_dir(spark, "archive")
+    archive = R.consolidated_archive(posts(spark, data_dir), _imported(spark, data_dir))
+    archive.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(archive.schema).parquet(path).select(*R.ARCHIVE_FIELDS)
+
+
+def saved_search_trends(spark, data_dir):
+    return R.saved_search_trends(consolidated_archive(spark, data_dir), read_saved_searches(spark, data_dir))
+
+
+def post_history(spark, data_dir):
+    from boardlake.operators.history import post_history as history
+
+    captures = read_captures(spark, data_dir)
+    return history(captures, P.post_documents(captures))
+
+
+def trending_terms(spark, data_dir):
+    return T.trending_terms(posts(spark, data_dir))
+
+
+def topic_terms(spark, data_dir):
+    from boardlake.operators.learn import article_topic_clusters as learn
+
+    articles = posts_once(spark, data_dir, "source_url", "board", "article")
+    return T.topic_terms(articles, materialize(learn(articles), "post-topics"))
+
+
+def coordinated_accounts(spark, data_dir):
+    return T.coordinated_accounts(N.comment_timestamps(posts(spark, data_dir)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardlake.session import materialize
+from boardlake.sources.captures import SITE, is_post_page_url
+
 
 def comment_growth(documents: DataFrame) -> DataFrame:
     """Per accepted capture with a predecessor of the same URL: comment counts before and after.
@@ -28,6 +31,42 @@ def comment_growth(documents: DataFrame) -> DataFrame:
     )
 
 
+def post_history(captures: DataFrame, documents: DataFrame, site: str = SITE) -> DataFrame:
+    """Every version of every post: when it was first seen, and how long it stood.
+
+    documents are the accepted extractions of captures.  A capture without one
+    shows the post deleted if its status is 404, and says nothing otherwise.
+    Consecutive captures that show the same form one version.
+    """
+    content = [c for c in documents.columns if c not in ("capture_id", "fetched_at", "source_url")]
+    live = materialize(
+        documents.select(
+            "capture_id", "source_url", "fetched_at", F.size("push").cast("bigint").alias("comments"),
+            F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256).alias("shown"),
+        ),
+        "post-versions",
+    )
+    gone = (
+        captures.where(is_post_page_url(F.col("url"), site) & (F.col("status") == 404))
+        .select("capture_id", F.col("url").alias("source_url"), "fetched_at")
+        .join(live.select("capture_id"), "capture_id", "left_anti")
+    )
+    seen = live.unionByName(gone, allowMissingColumns=True)
+    in_order = Window.partitionBy("source_url").orderBy("fetched_at", "capture_id")
+    changed = (F.row_number().over(in_order) == 1) | ~F.lag("shown").over(in_order).eqNullSafe(F.col("shown"))
+    versions = (
+        seen.withColumn("changed", changed.cast("int"))
+        .withColumn("version", F.sum("changed").over(in_order).cast("int"))
+        .groupBy("source_url", "version")
+        .agg(
+            F.when(F.max("shown").isNull(), "deleted").otherwise("live").alias("state"),
+            F.min("fetched_at").alias("valid_from"), F.count("*").alias("captures"), F.max("comments").alias("comments"),
+        )
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("source_url").orderBy("version"))
+    return versions.select("source_url", "version", "state", "valid_from", following.alias("valid_to"), "captures", "comments")
+
+
 # Accepted store documents in SQL (DuckDB dialect) over a view named
 # doc_exports: the newest export per (index_name, doc_key), a JSON object with
 # a valid second-precision @timestamp, in a store named root_yyyy-MM-dd.
