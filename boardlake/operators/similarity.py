@@ -2,12 +2,14 @@
 
 Shingles are runs of three consecutive tokens, hashed to 64-bit ints.  Each
 post gets a MinHash signature (one min per hash seed, JVM-side), bands of the
-signature become bucket keys, and posts sharing a bucket are candidate pairs.
+signature become bucket keys, and articles sharing a bucket are candidate pairs.
 Candidates are then scored with their exact Jaccard similarity, so the
-reported value is exact and no pair below the threshold survives.
+reported value is exact and no pair below the threshold survives.  Posts with
+the same shingles count as one article until the result, so a repost meets the
+other articles once however often it was posted.
 
 The banding (BANDS x ROWS) makes a pair with J >= 0.9 a candidate with
-probability 1 - (1 - 0.9^ROWS)^BANDS > 1 - 1e-13.
+probability 1 - (1 - 0.9^ROWS)^BANDS > 1 - 1e-9, one with J = 0.5 with 14%.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardlake.functions.text import tokens
+from boardlake.session import materialize
 
-BANDS = 30
-ROWS = 4
+BANDS = 40
+ROWS = 8
 SHINGLE = 3
 
 
@@ -36,34 +39,36 @@ def shingle_sets(posts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_articles(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    sets = shingle_sets(posts).checkpoint(eager=True)
+    """Pairs of posts whose shingle sets have a Jaccard similarity of at least threshold."""
+    ordered = shingle_sets(posts).withColumn("shingles", F.array_sort("shingles"))
+    key = F.concat_ws("-", F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
+    sets = materialize(ordered.withColumn("article", key), "shingle-sets")
+    articles = materialize(sets.select("article", "shingles").dropDuplicates(["article"]), "shingle-articles")
 
     def min_hash(seed: int):
         return F.array_min(F.transform("shingles", lambda s: F.xxhash64(F.lit(seed), s)))
 
-    sig = [min_hash(i) for i in range(BANDS * ROWS)]
-    signed = sets.select("source_url", F.array(*sig).alias("sig"))
+    signed = materialize(
+        articles.select("article", F.array(*[min_hash(i) for i in range(BANDS * ROWS)]).alias("sig")), "signatures"
+    )
     buckets = signed.select(
-        "source_url",
+        "article",
         F.posexplode(
             F.array(*[F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)])
         ).alias("band", "bucket"),
     )
-    a = buckets.select("band", "bucket", F.col("source_url").alias("source_url_a"))
-    b = buckets.select("band", "bucket", F.col("source_url").alias("source_url_b"))
-    cand = (
-        a.join(b, ["band", "bucket"])
-        .where(F.col("source_url_a") < F.col("source_url_b"))
-        .select("source_url_a", "source_url_b")
-        .distinct()
-    )
-    sa = sets.select(F.col("source_url").alias("source_url_a"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("source_url").alias("source_url_b"), F.col("shingles").alias("sb"))
-    scored = cand.join(sa, "source_url_a").join(sb, "source_url_b").select(
-        "source_url_a",
-        "source_url_b",
-        (
-            F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-        ).alias("jaccard_est"),
+    a = buckets.select("band", "bucket", F.col("article").alias("a"))
+    b = buckets.select("band", "bucket", F.col("article").alias("b"))
+    cand = a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    sa = articles.select(F.col("article").alias("a"), F.col("shingles").alias("sa"))
+    sb = articles.select(F.col("article").alias("b"), F.col("shingles").alias("sb"))
+    jaccard = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    alike = cand.join(sa, "a").join(sb, "b").select("a", "b", jaccard.alias("jaccard_est")).where(F.col("jaccard_est") >= threshold)
+    own = articles.select(F.col("article").alias("a"), F.col("article").alias("b"), F.lit(1.0).alias("jaccard_est"))
+    first = sets.select(F.col("article").alias("a"), F.col("source_url").alias("x"))
+    second = sets.select(F.col("article").alias("b"), F.col("source_url").alias("y"))
+    pairs = alike.unionByName(own).join(first, "a").join(second, "b")
+    pairs = pairs.where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
+    return pairs.select(
+        F.least("x", "y").alias("source_url_a"), F.greatest("x", "y").alias("source_url_b"), "jaccard_est"
     )
-    return scored.where(F.col("jaccard_est") >= threshold)

@@ -14,6 +14,7 @@ from boardlake.operators import store as K
 from boardlake.operators.components import connected_components
 from boardlake.operators.history import post_history
 from boardlake.operators.posts import post_documents
+from boardlake.operators.similarity import near_duplicate_articles
 from boardlake.plans import crawl as C
 from boardlake.schema import CAPTURES, CRAWL_REQUESTS, ROUTED_POST
 from boardlake.session import new_output_dir
@@ -168,3 +169,12 @@ def test_building_a_plan_runs_no_job(spark, small_dir):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not ran
+
+
+def test_many_copies_of_one_article_pair_up(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words)] * 20 + [" ".join([*words[:-1], "other"])] + [" ".join(f"x{i}" for i in range(60)), "a b", None]
+    posts = spark.createDataFrame([(f"u{i:02d}", t) for i, t in enumerate(texts)], "source_url string, article string")
+    found = {(r[0], r[1]): round(r[2], 3) for r in near_duplicate_articles(posts).collect()}
+    same = {(f"u{i:02d}", f"u{j:02d}"): 1.0 for i in range(20) for j in range(i + 1, 20)}
+    assert found == same | {(f"u{i:02d}", "u20"): round(57 / 59, 3) for i in range(20)}
