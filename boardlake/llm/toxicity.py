@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -36,27 +37,31 @@ def sentence_words(text: str) -> list[set[str]]:
 
 def train(texts: list[str], toxic: list[int], least_docs: int = 3, steps: int = 300, penalty: float = 2e-3) -> Model:
     """Fit word weights to document labels; words of fewer than least_docs texts are left out."""
-    bags = [sentence_words(t) for t in texts]
-    seen = Counter(w for bag in bags for w in (set().union(*bag) if bag else ()))
+    seen = Counter(w for t in texts for w in set().union(*sentence_words(t)))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= least_docs))}
-    word, sentence, document = [], [], []
-    for d, bag in enumerate(bags):
-        for words in bag:
+    del seen
+    word, sentence, document = array("q"), array("q"), array("q")
+    for d, text in enumerate(texts):
+        for words in sentence_words(text):
             found = [vocabulary[w] for w in words if w in vocabulary]
-            word += found
-            sentence += [len(document)] * len(found)
+            word.extend(found)
+            sentence.extend([len(document)] * len(found))
             document.append(d)
     word, sentence, document = (np.array(x, np.int64) for x in (word, sentence, document))
     y = np.array(toxic, float)
     w, bias = np.zeros(len(vocabulary)), -5.0
     m, v, mb, vb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
+    rng = np.random.default_rng(7)
     for step in range(1, steps + 1):
-        z = bias + np.bincount(sentence, w[word], len(document))
+        # Half of the words are hidden at each step, so that every telling word has to learn its weight.
+        shown = rng.random(len(word), np.float32) < 0.5
+        heard, held = word[shown], sentence[shown]
+        z = bias + np.bincount(held, w[heard], len(document))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         clean = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(y)))
         odds = clean / np.maximum(1 - clean, 1e-9)
         dz = p * np.where(y[document] == 1, -odds[document], 1.0) / len(y)
-        g, gb = np.bincount(word, dz[sentence], len(w)), dz.sum()
+        g, gb = np.bincount(heard, dz[held], len(w)), dz.sum()
         m += 0.1 * (g - m)
         v += 0.01 * (g * g - v)
         mb += 0.1 * (gb - mb)
@@ -65,6 +70,15 @@ def train(texts: list[str], toxic: list[int], least_docs: int = 3, steps: int =
         w -= size * m / (1 - 0.9**step)
         w = np.sign(w) * np.maximum(np.abs(w) - size * penalty / math.sqrt(len(y) + 1), 0)  # keeps few words
         bias -= 0.1 * (mb / (1 - 0.9**step)) / (math.sqrt(vb / (1 - 0.99**step)) + 1e-5)
+
+    telling = np.bincount(sentence, w[word], len(document))
+
+    def loss(bias: float) -> float:
+        clean = np.bincount(document, -np.logaddexp(0, telling + bias), len(y))  # log-probability that no sentence is toxic
+        return float(np.where(y == 1, -np.log(np.maximum(-np.expm1(clean), 1e-12)), -clean).sum())
+
+    # With no word hidden, the weights add up to more: settle the bias anew.
+    bias = min(np.arange(bias - 10, bias + 2, 0.25), key=loss)
     return Model(float(bias), {word: float(w[i]) for word, i in vocabulary.items() if w[i]})
 
 
