@@ -54,7 +54,7 @@ def test_every_followed_entry_is_accounted_for(spark):
         [("arch", "Demo", 1, None, T), ("arch", "Demo", 1, None, T), ("arch", "Nope", 0, 0, T)], CRAWL_REQUESTS
     )
     latest = L.latest_page(df)
-    outcomes, listing_rejects = C.crawl_outcomes(C.page_rows(req, latest), df)
+    outcomes, listing_rejects, _ = C.crawl_outcomes(C.page_rows(req, latest), df)
     rows = outcomes.collect()
     # Two identical requests, one page each, two surviving entries per page.
     assert len(rows) == 4
@@ -80,7 +80,7 @@ def test_another_site_base(spark):
     assert [tuple(r) for r in L.latest_page(df, site=mirror).collect()] == [("Demo", 2)]
     req = spark.createDataFrame([("arch", "Demo", 1, None, T)], CRAWL_REQUESTS)
     latest = L.latest_page(df, site=mirror)
-    outcomes, _ = C.crawl_outcomes(C.page_rows(req, latest, site=mirror), df, site=mirror)
+    outcomes, _, _ = C.crawl_outcomes(C.page_rows(req, latest, site=mirror), df, site=mirror)
     got = sorted((r.post_url, r.reason) for r in outcomes.collect())
     assert got == [
         (mirror + "/bbs/Demo/M.1.A.html", None),
