@@ -21,7 +21,7 @@ from boardlake.session import materialize
 
 # Benchmark words in one automaton, which bounds what is sent to the executors;
 # a larger benchmark is matched by several automata, one after the other.
-AUTOMATON_WORDS = 1_000_000
+AUTOMATON_WORDS = 500_000
 # All bytes that end a word become blanks, and A-Z become lower case.
 _TABLE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -43,21 +43,20 @@ class Automaton:
     step: list[dict[int, int]] = field(default_factory=lambda: [{}])
     link: list[int] = field(default_factory=lambda: [-1])
     longest: list[int] = field(default_factory=lambda: [0])
-    items: list[set] = field(default_factory=lambda: [set()])
+    items: dict[int, set] = field(default_factory=dict)  # of states that end a window
     whole: dict[int, dict[int, set]] = field(default_factory=dict)  # short items by end state and length
     least: int = 0  # words of the shortest passage
 
-    def _new(self, longest: int, step: dict[int, int], link: int, items: set) -> int:
+    def _new(self, longest: int, step: dict[int, int], link: int) -> int:
         self.longest.append(longest)
         self.step.append(step)
         self.link.append(link)
-        self.items.append(items)
         return len(self.link) - 1
 
     def _extend(self, last: int, word: int) -> int:
         """The state of the sequence of `last` followed by `word`, after adding it."""
         known = self.step[last].get(word)
-        made = -1 if known is not None else self._new(self.longest[last] + 1, {}, 0, set())
+        made = -1 if known is not None else self._new(self.longest[last] + 1, {}, 0)
         at = last
         while known is None and at >= 0:
             self.step[at][word] = made
@@ -66,7 +65,7 @@ class Automaton:
         if known is None:
             return made
         if self.longest[known] != self.longest[at] + 1:  # shorter sequences get a state of their own
-            split = self._new(self.longest[at] + 1, dict(self.step[known]), self.link[known], set())
+            split = self._new(self.longest[at] + 1, dict(self.step[known]), self.link[known])
             self.link[known] = split
             while at >= 0 and self.step[at].get(word) == known:
                 self.step[at][word] = split
@@ -84,11 +83,14 @@ class Automaton:
             for word in words:
                 last = self._extend(last, word)
         for item, words in texts:
-            at = 0
+            at, alone = 0, {item}  # one set for all states that no other item reaches
             for word in words:
                 up = at = self.step[at][word]
-                while up > 0 and item not in self.items[up]:
-                    self.items[up].add(item)
+                while self.longest[up] >= self.window and item not in (held := self.items.get(up, ())):
+                    if len(held) > 1:
+                        held.add(item)
+                    else:
+                        self.items[up] = alone.union(held) if held else alone
                     up = self.link[up]
             if 0 < len(words) < self.window:
                 self.whole.setdefault(at, {}).setdefault(len(words), set()).add(item)
