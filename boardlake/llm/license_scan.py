@@ -78,15 +78,83 @@ LICENSES = [
     ("cc-by-sa", "share", r"creative commons attribution share ?alike"),
     ("cc-by-nd", "deriv", r"creative commons attribution no ?deriv\w*"),
     ("cc-by", "creative", r"creative commons attribution"),
+    ("agpl", "agpl", r"agpl( ?(v|version )?\d( \d)?( only| or later)?)?"),
+    ("lgpl", "lgpl", r"lgpl( ?(v|version )?\d( \d)?( only| or later)?)?"),
+    ("gpl", "gpl", r"the gpl|gpl ?(v|version )?\d( \d)?( only| or later)?"),
+    ("apache", "apache", r"apache v?2 0"),
+    ("bsd", "clause", r"bsd [1-4] clause|[1-4] clause bsd"),
+    ("mpl", "mpl", r"mpl v?[12] [01]"),
+]
+# Label, keyword, and a regex of SPDX identifiers and names as short.  Many are
+# common words too ("mit" is German for "with"), so they count only where a
+# license is expected.
+IDENTIFIERS = [
+    ("agpl", "agpl", r"agpl( ?v?\d( \d)?)?( only| or later)?"),
+    ("lgpl", "lgpl", r"lgpl( ?v?\d( \d)?)?( only| or later)?"),
+    ("fdl", "gfdl", r"gfdl( \d \d)?( no invariants| invariants)?( only| or later)?"),
+    ("gpl", "gpl", r"gpl( ?v?\d( \d)?)?( only| or later)?"),
+    ("apache", "apache", r"apache( ?v?\d( \d)?)?"),
+    ("mit", "mit", r"mit"),
+    ("mit", "x11", r"x11"),
+    ("mit-0", "mit 0", r"mit 0"),
+    ("bsd", "bsd", r"0bsd|bsd( [1-4] clause( clear| patent| views)?)?"),
+    ("isc", "isc", r"isc"),
+    ("mpl", "mpl", r"mpl( ?v?\d( \d)?)?( no copyleft exception)?"),
+    ("epl", "epl", r"epl( ?v?\d( \d)?)?"),
+    ("cddl", "cddl", r"cddl( \d \d)?"),
+    ("cpl", "cpl", r"cpl 1 0"),
+    ("eupl", "eupl", r"eupl( \d \d)?"),
+    ("artistic", "artistic", r"artistic \d \d( perl| cl8)?"),
+    ("zlib", "zlib", r"zlib"),
+    ("boost", "bsl", r"bsl 1 0"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("psf", "psf", r"psf 2 0"),
+    ("psf", "python", r"python 2 0( 1)?"),
+    ("php", "php", r"php 3 01?"),
+    ("ruby", "ruby", r"ruby"),
+    ("openssl", "openssl", r"openssl"),
+    ("curl", "curl", r"curl"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("ncsa", "ncsa", r"ncsa"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("ms-rl", "ms rl", r"ms rl"),
+    ("ofl", "ofl", r"ofl( 1 [01]( no rfn| rfn)?)?"),
+    ("odbl", "odbl", r"odbl( 1 0)?"),
+    ("odc-by", "odc by", r"odc by( 1 0)?"),
+    ("pddl", "pddl", r"pddl( 1 0)?"),
+    ("cecill", "cecill", r"cecill( [bc]| \d \d)?"),
+    ("osl", "osl", r"osl \d \d"),
+    ("afl", "afl", r"afl \d \d"),
+    ("qpl", "qpl", r"qpl 1 0"),
+    ("sleepycat", "sleepycat", r"sleepycat"),
+    ("vim", "vim", r"vim"),
+    ("w3c", "w3c", r"w3c( 19980720| 20150513)?"),
+    ("bsl", "busl", r"busl 1 1"),
+    ("sspl", "sspl", r"sspl( 1 0)?"),
+    ("elastic", "elastic", r"elastic 2 0"),
+    ("cc0", "cc0", r"cc0( 1 0)?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd( \d \d)?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa( \d \d)?"),
+    ("cc-by-nc", "cc by nc", r"cc by nc( \d \d)?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd( \d \d)?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa( \d \d)?"),
+    ("cc-by", "cc by", r"cc by( \d \d)?"),
 ]
 # Ways to state a license, most telling first: priority, words before, words after, certainty.
 STATEMENTS = [
-    (5, r"spdx licen[sc]e identifier ", r"", 1.0),
     (4, r"(licen[sc]ed|released|distributed|published|available|provided|covered) (under|by|with) (the )?(terms of the )?", r"( (version|v) ?\d+( \d+)*)?", 1.0),
     (3, r"(subject to|governed by|according to|in accordance with|under) (the )?(terms of the )?", r"( (version|v) ?\d+( \d+)*)?", 0.9),
     (2, r"", r" (version|v) ?\d+( \d+)*( or( any)? later)?", 0.8),
     (1, r"", r"", 0.6),
 ]
+# Where identifiers are expected: priority, keyword (else the identifier's own), words before, certainty.
+TAGS = [
+    (5, "spdx", r"spdx licen[sc]e identifier ", 1.0),
+    (4, None, r"(licen[sc]ed|released|distributed|available) under (the )?(terms of the )?", 1.0),
+]
+# Identifiers that come before another one in an expression, as in "MIT OR Apache-2.0".
+_OPERANDS = rf"(({'|'.join(regex for _, _, regex in IDENTIFIERS)})( with( \w+){{1,4}} (exception|note)( \d+)*)? (or|and) (the )?)*"
 # Notices without a license's name: label, keyword, regex, certainty.
 NOTICES = [
     ("copyright", "copyright", r"copyright( c)? (19|20)\d\d", 0.5),
@@ -104,6 +172,7 @@ NOTICES = [
 _GATE = (
     "licen", "gpl", "wtfpl", "cc0", "cc zero", "cc by", "creative commons", "rail", "mit no attribution",
     "copyright", "public domain", "permission", "redistribution", "warrant", "proprietary",
+    "released under", "distributed under", "available under", "apache 2 0", "apache v2 0", "clause", "mpl ",
 )
 
 
@@ -114,11 +183,17 @@ class Rule:
     priority: int
     pattern: re.Pattern
     certainty: float
+    part: str | int = 0  # the group of the pattern that a detection covers
 
 
 def signature_rules() -> list[Rule]:
     """All rules, highest priority first: every license in every kind of statement, then notices."""
     made = [
+        Rule(label, tag or keyword, priority, re.compile(rf"\b{before}{_OPERANDS}(?P<id>{name})\b"), certainty, "id")
+        for priority, tag, before, certainty in TAGS
+        for label, keyword, name in IDENTIFIERS
+    ]
+    made += [
         Rule(label, keyword, priority, re.compile(rf"\b{before}({name}){after}\b"), certainty)
         for priority, before, after, certainty in STATEMENTS
         for label, keyword, name in LICENSES
@@ -134,7 +209,7 @@ def detect(joined: str, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
         if rule.keyword not in present:
             present[rule.keyword] = rule.keyword in joined
         if present[rule.keyword]:
-            found += [(*m.span(), rule) for m in rule.pattern.finditer(joined)]
+            found += [(*m.span(rule.part), rule) for m in rule.pattern.finditer(joined)]
     found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
     # What lies within another starts no earlier, so the furthest end so far, by priority, decides.
     kept, furthest = [], {}
