@@ -20,7 +20,8 @@ from boardlake.llm.texts import map_texts
 # Phrases that are always reported, wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, keyword, and a regex of the names by which the license goes.
+# Label, keyword, and a regex of the names by which the license goes.  Every match
+# contains the keyword, so names that have none in common stand in rows of their own.
 LICENSES = [
     ("agpl", "affero", r"(gnu )?affero general public licen[sc]e|gnu affero gpl"),
     ("lgpl", "lesser", r"(gnu )?lesser general public licen[sc]e"),
@@ -28,7 +29,9 @@ LICENSES = [
     ("fdl", "documentation", r"gnu free documentation licen[sc]e"),
     ("gpl", "gnu", r"gnu (general public licen[sc]e|gpl)"),
     ("apache", "apache", r"apache( software)? licen[sc]e"),
-    ("mit", "mit", r"(mit|expat|x11) licen[sc]e"),
+    ("mit", "mit", r"mit licen[sc]e"),
+    ("mit", "expat", r"expat licen[sc]e"),
+    ("mit", "x11", r"x11 licen[sc]e"),
     ("mit-0", "attribution", r"mit no attribution( licen[sc]e)?"),
     ("bsd", "bsd", r"((new|modified|revised|simplified|original|[0-4] clause) )?bsd( [0-4] clause)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
@@ -55,7 +58,7 @@ LICENSES = [
     ("ofl", "font", r"(sil )?open font licen[sc]e"),
     ("odbl", "database", r"open database licen[sc]e"),
     ("odc-by", "commons", r"open data commons attribution licen[sc]e"),
-    ("pddl", "commons", r"public domain dedication and licen[sc]e"),
+    ("pddl", "dedication", r"public domain dedication and licen[sc]e"),
     ("cecill", "cecill", r"cecill( [abc])?( free software)? licen[sc]e"),
     ("osl", "open", r"open software licen[sc]e"),
     ("afl", "academic", r"academic free licen[sc]e"),
@@ -67,14 +70,14 @@ LICENSES = [
     ("sspl", "server", r"server side public licen[sc]e"),
     ("elastic", "elastic", r"elastic licen[sc]e"),
     ("openrail", "rail", r"(bigscience |creativeml )?open ?rail( m| d| s)?( licen[sc]e)?"),
-    ("cc0", "cc0", r"cc0|cc zero"),
-    ("cc0", "zero", r"creative commons zero"),
+    ("cc0", "cc0", r"cc0"),
+    ("cc0", "zero", r"(cc|creative commons) zero"),
     ("cc-by-nc-nd", "nd", r"cc by nc nd"),
     ("cc-by-nc-sa", "sa", r"cc by nc sa"),
     ("cc-by-nc", "nc", r"cc by nc"),
     ("cc-by-nd", "nd", r"cc by nd"),
     ("cc-by-sa", "sa", r"cc by sa"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial"),
+    ("cc-by-nc", "commercial", r"creative commons attribution non ?commercial"),
     ("cc-by-sa", "share", r"creative commons attribution share ?alike"),
     ("cc-by-nd", "deriv", r"creative commons attribution no ?deriv\w*"),
     ("cc-by", "creative", r"creative commons attribution"),
