@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardlake.session import materialize
+
 # Payloads shorter than this are stored again rather than referred to.
 LEAST_REVISITED = 1000
 CHUNK_CHARS = 16_384
@@ -46,29 +48,42 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
+def _numbered(pages: DataFrame) -> DataFrame:
+    """pages with a number `copy` that tells rows of the same page_id apart.
+
+    Rows are numbered as they come, which may differ when they are read again, so
+    numbered rows are stored before their numbers are used.
+    """
+    if pages.groupBy("page_id").count().where("count > 1").isEmpty():
+        return pages.withColumn("copy", F.lit(0).cast("bigint"))
+    return materialize(pages.withColumn("copy", F.monotonically_increasing_id()), "numbered-pages")
+
+
 def write_archives(pages: DataFrame, path: str, fetched_at: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per page (page_id, url, html) to compressed archives in a new folder.
 
     Of pages with equal payloads of at least LEAST_REVISITED bytes, the one with
     the largest page_id is stored and the others refer to it.  A null html is an
-    empty payload.
+    empty payload.  Rows with the same page_id, or none, get a record each.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).withColumns(
+    rows = _numbered(pages.select("page_id", "url", "html")).select("page_id", "copy", "url", F.coalesce("html", F.lit("")).alias("payload")).withColumns(
         {"digest": F.sha1("payload"), "same": F.sha2("payload", 256)}
     )
     shared = (
         rows.where(F.octet_length("payload") >= LEAST_REVISITED)
-        .groupBy("same").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+        .groupBy("same").agg(F.max("page_id").alias("original"), F.max_by("copy", "page_id").alias("original_copy"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     rows = rows.join(shared, "same", "left")
     revisit = F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
 
-    def name(page: str) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("none")), F.lit(":"), F.col("digest"), F.lit(">"))
+    def name(page: str, copy: str) -> Column:
+        return F.concat(
+            F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("none")), F.lit(":"), F.col("digest"), F.lit(":"), F.col(copy), F.lit(">")
+        )
 
     block = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(_HTTP), _chunked(F.col("payload"))))
     records = rows.select(
-        name("page_id").alias("id"), F.when(revisit, name("original")).alias("refers_to"), "digest",
+        name("page_id", "copy").alias("id"), F.when(revisit, name("original", "original_copy")).alias("refers_to"), "digest",
         F.regexp_replace("url", r"[\x00-\x20\x7F]", "").alias("uri"), block.alias("whole"),
     ).select("*", F.octet_length("whole").alias("total"), F.posexplode(_pieces(F.col("whole"), SEGMENT_CHARS)).alias("nth", "block"))
     number, first = F.col("nth") + 1, F.col("nth") == 0

@@ -62,14 +62,15 @@ def test_packed_pieces_give_back_every_document(spark):
 def test_archives_give_back_every_page(spark):
     tricky = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     rows = [(1, "http://a/\r\nX: y", None), (2, None, ""), (3, "u", "b" * 999), (4, "u", "b" * 999), (5, "u", "c" * 1000), (6, "v", "c" * 1000),
-            (7, "w", "c" * 1000), (8, "w", tricky * 9000), (9, "w", tricky), (10, "w", "d" * 2000), (10, "w", "d" * 2000)]
+            (7, "w", "c" * 1000), (8, "w", tricky * 9000), (9, "w", tricky), (10, "w", "d" * 2000), (10, "w", "d" * 2000),
+            (None, "a", None), (None, "b", None), (None, "b", None), (11, "w", "e" * 2000), (12, "x", "e" * 2000), (12, "y", "e" * 2000), (None, "z", "e" * 2000)]
     pages = spark.createDataFrame([(*r, "z") for r in rows], "page_id bigint, url string, html string, digest string")
     path = new_output_dir(spark, "archives")
     warc.write_archives(pages, path)
-    got = sorted(tuple(r) for r in warc.archive_report(spark, path).collect())
-    original = {5: 7, 6: 7}
-    want = {(i, len(b := (t or "").encode()), hashlib.sha1(b).hexdigest(), "revisit" if i in original else "response", original.get(i)) for i, _, t in rows}
-    assert got == sorted(want)
+    got = sorted((tuple(r) for r in warc.archive_report(spark, path).collect()), key=str)
+    original = {5: 7, 6: 7, 11: 12}
+    want = [(i, len(b := (t or "").encode()), hashlib.sha1(b).hexdigest(), "revisit" if i in original else "response", original.get(i)) for i, _, t in rows]
+    assert got == sorted(want, key=str)
     read = {r.record_id.split(":")[2]: r for r in warc.read_archives(spark, path).collect()}
     assert read["8"].payload.decode() == tricky * 9000 and read["8"].complete
     empty = new_output_dir(spark, "archives")
