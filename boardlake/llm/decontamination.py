@@ -12,8 +12,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardlake.llm.texts import map_rows, map_texts
@@ -137,16 +138,31 @@ class Automaton:
             state = self.link[state]
 
 
-def automata(benchmark: DataFrame, window: int, most_words: int = AUTOMATON_WORDS) -> Iterator[Automaton]:
-    """Automata over all items with a text, each of about most_words words at most."""
-    held, n = [], 0
+def item_sets(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[int | None, str]]]:
+    """All items with a text, in lists of about most_words words at most; one empty list if there are none."""
+    held, n, made = [], 0, False
     for row in benchmark.where(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
         held.append((row.item_id, row.text))
         n += len(word_list(row.text))
         if n >= most_words:
-            yield Automaton(window).build(held)
-            held, n = [], 0
-    yield Automaton(window).build(held)
+            yield held
+            held, n, made = [], 0, True
+    if held or not made:
+        yield held
+
+
+def automata(benchmark: DataFrame, window: int, most_words: int = AUTOMATON_WORDS) -> Iterator[Automaton]:
+    """Automata over all items with a text, each of about most_words words at most."""
+    for items in item_sets(benchmark, most_words):
+        yield Automaton(window).build(items)
+
+
+def _covered() -> Column:
+    """Number of words in the column `spans`, whose spans may overlap."""
+    return F.expr(
+        "aggregate(array_sort(spans), struct(0L as upto, 0L as n), (s, x) -> struct("
+        "greatest(s.upto, x.end) as upto, s.n + greatest(0L, x.end - greatest(s.upto, x.start)) as n), s -> s.n)"
+    )
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_words: int = AUTOMATON_WORDS) -> DataFrame:
@@ -179,17 +195,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_
             "doc_id", "text", "n_words", F.concat("spans", "new_spans").alias("spans"),
             F.array_union("items", "new_items").alias("items"),
         )
-    covered = F.expr(
-        "aggregate(array_sort(spans), struct(0L as upto, 0L as n), (s, x) -> struct("
-        "greatest(s.upto, x.end) as upto, s.n + greatest(0L, x.end - greatest(s.upto, x.start)) as n), s -> s.n)"
-    )
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return rows.select(
-        "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        "doc_id", "n_words", _covered().alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans", "items",
     )
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that touch or overlap as one."""
+    made: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if made and start <= made[-1][1]:
+            made[-1] = (made[-1][0], max(end, made[-1][1]))
+        else:
+            made.append((start, end))
+    return made
+
+
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without these word spans, a blank in place of each."""
     at = [m.span() for m in _WORD.finditer(text)]
@@ -208,24 +231,55 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, mos
     document of which more than the share `most_covered` of the words would go is
     dropped.  Other texts stay as they are, null ones included.
     """
-    columns = docs.columns
-    for k, automaton in enumerate(automata(benchmark, window, most_words)):
-        docs = materialize(docs, "decontaminated") if k else docs
-
-        def clean(texts: list[str], automaton: Automaton = automaton) -> dict:
-            made = {"clean": [], "covered": []}
-            for text in texts:
-                words, spans, _ = automaton.matches(text)
-                left = words
-                while spans:  # a cut can bring the two ends of another passage together
-                    text = cut_words(text, spans)
-                    left, spans, _ = automaton.matches(text)
-                made["clean"].append(text if left < words else None)
-                made["covered"].append((words - left) / max(1, words))
-            return made
+    sets = item_sets(benchmark, most_words)
+    items = next(sets)
+    if next(sets, None) is not None:
+        return _remove_by_several(docs, benchmark, window, most_covered, most_words)
+    automaton = Automaton(window).build(items)
 
-        found = map_rows(docs, lambda clean=clean: clean, "clean string, covered double")
-        docs = found.where(F.col("covered") <= most_covered).select(
-            *[F.coalesce("clean", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns]
-        )
-    return docs
+    def clean(texts: list[str]) -> dict:
+        made = {"clean": [], "covered": []}
+        for text in texts:
+            words, spans, _ = automaton.matches(text)
+            left = words
+            while spans:  # a cut can bring the two ends of another passage together
+                text = cut_words(text, spans)
+                left, spans, _ = automaton.matches(text)
+            made["clean"].append(text if left < words else None)
+            made["covered"].append((words - left) / max(1, words))
+        return made
+
+    found = map_rows(docs, lambda: clean, "clean string, covered double")
+    return found.where(F.col("covered") <= most_covered).select(
+        *[F.coalesce("clean", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    )
+
+
+def _remove_by_several(docs: DataFrame, benchmark: DataFrame, window: int, most_covered: float, most_words: int) -> DataFrame:
+    """remove_passages with a benchmark that takes several automata.
+
+    All of them search a text before it is cut, and those that were cut are
+    searched by all again, so the result is that of one automaton over all items.
+    """
+    spans_type = "array<struct<start: bigint, end: bigint>>"
+
+    cut = F.udf(lambda text, spans: cut_words(text, merged(spans)), "string")
+    clean = []
+    others = F.struct(*[F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    rows = docs.select(others.alias("row"), "text", F.lit(0).cast("bigint").alias("gone"))
+    while not clean or not rows.isEmpty():
+        rows = rows.withColumn("spans", F.expr(f"cast(array() as {spans_type})"))
+        for automaton in automata(benchmark, window, most_words):
+
+            def search(texts: list[str], automaton: Automaton = automaton) -> dict:
+                found = [automaton.matches(t) for t in texts]
+                return {"n_words": [n for n, _, _ in found], "new_spans": [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found]}
+
+            found = map_texts(rows, lambda search=search: search, f"n_words bigint, new_spans {spans_type}", ("row", "text", "gone", "spans"))
+            rows = materialize(found.select("row", "text", "gone", "n_words", F.concat("spans", "new_spans").alias("spans")), "passages")
+        clean.append(rows.where(F.size("spans") == 0).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
+        # n_words are those left by earlier cuts, gone are those that they took.
+        total, gone = F.col("gone") + F.col("n_words"), F.col("gone") + _covered()
+        hit = rows.where(F.size("spans") > 0).where(gone / total <= most_covered)
+        rows = materialize(hit.select("row", cut("text", "spans").alias("text"), gone.alias("gone")), "decontaminated")
+    return reduce(DataFrame.unionByName, clean)
