@@ -146,10 +146,14 @@ def classify(net: Network, texts: list[str]) -> dict[str, list]:
         sizes.append(len(data))
         padded.append(data + b" " * (-len(data) % WINDOW))
     x = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, WINDOW)
-    windows = np.array([len(p) // WINDOW for p in padded])
+    windows = np.array([len(p) // WINDOW for p in padded], np.int64)
+    filled = np.full(len(x), WINDOW)  # bytes of text in each sequence
+    filled[np.cumsum(windows)[windows > 0] - 1] += np.array(sizes, np.int64)[windows > 0] - windows[windows > 0] * WINDOW
     sums = np.zeros((len(x), len(net.languages)))
     for at in range(0, len(x), LANES):
-        sums[at : at + LANES] = position_labels(net, np.ascontiguousarray(x[at : at + LANES].T)).sum(axis=0)
+        labels = position_labels(net, np.ascontiguousarray(x[at : at + LANES].T))
+        labels[np.arange(WINDOW)[:, None] >= filled[at : at + LANES]] = 0
+        sums[at : at + LANES] = labels.sum(axis=0)
     ends = np.cumsum(windows)
     total = np.concatenate((np.zeros((1, sums.shape[1])), np.cumsum(sums, axis=0)))
     pooled = total[ends] - total[ends - windows]

@@ -34,6 +34,16 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert right > 0.9
 
 
+def test_language_is_pooled_over_the_text_alone():
+    net = language_id.new_network(["de", "en", "fr"], 4, np.random.default_rng(3))
+    texts = ["ab" * 65, "", "c", "d" * 128, "é" * 100]
+    for text, score in zip(texts, language_id.classify(net, texts)["score"], strict=True):
+        data = text.encode()
+        x = np.frombuffer(data + b" " * (-len(data) % 128), np.uint8).reshape(-1, 128).T
+        labels = language_id.position_labels(net, x).transpose(1, 0, 2).reshape(-1, 3)[: len(data)]
+        assert abs(score - (labels.mean(axis=0).max() if text else 0)) < 1e-5
+
+
 def test_language_of_odd_rows(spark):
     net = language_id.new_network(["de", "en"], 4, np.random.default_rng(1))
     docs = spark.createDataFrame(ODD, "doc_id bigint, text string")
