@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.llm import decontamination, embedding_dedup, language_id, license_scan, packing, quality
-from boardlake.llm import secret_scan, simhash, toxicity, warc
+from boardlake.llm import decontamination, embedding_dedup, filter_audit, language_id, lexical_search, license_scan
+from boardlake.llm import packing, quality, secret_scan, simhash, substring_dedup, toxicity, warc
 from boardlake.llm.texts import in_fold, labelled_texts
 from boardlake.session import new_output_dir
 from boardlake.sources.tables import table_path
@@ -88,3 +88,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), path)
     return warc.archive_report(spark, path)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, and each one's fair share, per source."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 35 words and more that occur again somewhere."""
+    found = substring_dedup.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256", "spans")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return lexical_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
