@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,31 +34,56 @@ from boardlake.session import materialize
 SHARD = 2000
 # An anchor that occurs more often is replaced by the windows themselves.
 COMMON = 10_000
-# Passages handed on at once.
-SLICE = 1 << 14
+# Passages handed on at once, and bytes of a text hashed at once.
+SLICE, CHUNK = 1 << 14, 1 << 20
 # Odd, so that its powers have inverses modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
-def _sequence_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A hash of every `size` consecutive words."""
-    n = len(words)
-    base = np.full(n, _BASE, np.uint64)
-    inverse = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n) * np.cumprod(base), out=sums[1:])
-    x = (sums[size:] - sums[:-size]) * np.cumprod(inverse)[: n - size + 1]
+def split_words(text: str) -> tuple[bytes, np.ndarray]:
+    """The words of a text joined by one blank, and where each starts; the last entry is past the end."""
+    joined = b" ".join(text.encode().split())
+    if not joined:
+        return joined, np.zeros(1, np.int64)
+    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    return joined, np.concatenate(([0], blanks + 1, [len(joined) + 1]))
+
+
+@lru_cache(4)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the base and of its inverse."""
+    return np.cumprod(np.full(n, _BASE, np.uint64)), np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
+
+
+def _run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values in each span, wherever it starts."""
+    powers, inverse = _powers(1 << max(12, len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    x = (sums[end] - sums[start]) * inverse[start]
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
 
 
-def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sequence_hashes(joined: bytes, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` consecutive words."""
+    hashes, first, n = [], 0, len(at) - 1
+    while first < n:  # some words at a time, as every letter takes several whole numbers
+        upto = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK)) - 1)
+        letters = np.frombuffer(joined[at[first] : at[upto]], np.uint8).astype(np.uint64)
+        hashes.append(_run_hashes(letters, at[first:upto] - at[first], at[first + 1 : upto + 1] - at[first] - 1))
+        first = upto
+    start = np.arange(n - size + 1)
+    return _run_hashes(np.concatenate(hashes), start, start + size)
+
+
+def anchors(joined: bytes, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each anchor, and the first and last start of the windows that it represents."""
-    if len(words) < window:
+    if len(at) <= window:
         return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
     size = max(1, window // 3)
-    hashes = _sequence_hashes(words, size)
+    hashes = _sequence_hashes(joined, at, size)
     # Hash above, place below: the least of a window is its smallest hash, the leftmost of equal ones.
     least = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
     span, width = 1, window - size + 1
@@ -65,23 +91,19 @@ def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
         step = min(span, width - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    at = (least & _PLACE).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(first[1:], len(at)) - 1
-    return hashes[at[first]].view(np.int64), first.astype(np.int32), last.astype(np.int32)
-
-
-def _digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+    place = (least & _PLACE).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    last = np.append(first[1:], len(place)) - 1
+    return hashes[place[first]].view(np.int64), first.astype(np.int32), last.astype(np.int32)
 
 
 def _profile(texts: list[str], window: int) -> dict:
     made: dict[str, list] = defaultdict(list)
     for text in texts:
-        words = text.encode().split()
-        made["n_words"].append(len(words))
-        made["whole"].append(_digest(words))
-        for name, values in zip(("anchor", "first", "last"), anchors(words, window), strict=True):
+        joined, at = split_words(text)
+        made["n_words"].append(len(at) - 1)
+        made["whole"].append(hashlib.sha256(joined).hexdigest())
+        for name, values in zip(("anchor", "first", "last"), anchors(joined, at, window), strict=True):
             made[name].append(values)
     return made
 
@@ -95,30 +117,34 @@ def _passages(likely: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            marks = batch.column("marks")
+            held = [marks.flatten().field(c).to_pylist() for c in ("anchor", "first", "last", "common")]
+            ends = np.cumsum(marks.value_lengths().to_numpy()).tolist()
             rows: list[tuple] = []
-            for n in range(batch.num_rows):
-                row = {c: batch.column(c)[n].as_py() for c in ("id", "text_hash", "text", "marks")}
-                words = row["text"].encode().split()
-                for mark in row["marks"]:
-                    if mark["common"]:
-                        for at in range(mark["first"], mark["last"] + 1):
-                            part = b" ".join(words[at : at + window])
-                            rows.append((row["id"], row["text_hash"], at, xxhash.xxh3_64_intdigest(part) - (1 << 63), part))
+            for n, text in enumerate(batch.column("text")):
+                joined, places = split_words(text.as_py())
+                at = places.tolist()
+                for mark in range(ends[n - 1] if n else 0, ends[n]):
+                    anchor, first, last, common = (c[mark] for c in held)
+                    if common:
+                        for start in range(first, last + 1):
+                            part = joined[at[start] : at[start + window] - 1]
+                            rows.append((n, start, xxhash.xxh3_64_intdigest(part) - (1 << 63), part))
                     else:
-                        part = b" ".join(words[mark["first"] : mark["last"] + window])
-                        rows.append((row["id"], row["text_hash"], mark["first"], mark["anchor"], part))
+                        rows.append((n, first, anchor, joined[at[first] : at[last + window] - 1]))
                     if len(rows) >= SLICE:
-                        yield _batch(rows)
+                        yield _batch(batch, rows)
                         rows = []
-            yield _batch(rows)
+            yield _batch(batch, rows)
 
     return likely.mapInArrow(cut, "id bigint, text_hash bigint, start int, key bigint, words binary")
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names, kinds = ("id", "text_hash", "start", "key", "words"), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
-    columns = zip(*rows, strict=True) if rows else [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, kinds, strict=True)], list(names))
+def _batch(texts: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+    row, start, key, words = zip(*rows, strict=True) if rows else [()] * 4
+    ids = texts.select(["id", "text_hash"]).take(pa.array(row, pa.int32()))
+    made = [pa.array(start, pa.int32()), pa.array(key, pa.int64()), pa.array(words, pa.binary())]
+    return pa.RecordBatch.from_arrays([*ids.columns, *made], ["id", "text_hash", "start", "key", "words"])
 
 
 class ShardAutomaton(Automaton):
@@ -169,8 +195,9 @@ def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             words, spans = text.encode().split(), merged([(s, s + window) for s in starts])
             ends = [0, *(e for _, e in spans)]
             left = [w for a, b in zip(ends, [*(s for s, _ in spans), len(words)], strict=True) for w in words[a:b]]
-            made["kept"].append(b" ".join(left).decode())
-            made["kept_sha256"].append(_digest(left))
+            kept = b" ".join(left)
+            made["kept"].append(kept.decode())
+            made["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
             made["spans"].append([{"start": a, "end": b} for a, b in spans])
         columns = [batch.column("id"), batch.column("text_hash"), pa.array(made["kept"], pa.string()), pa.array(made["kept_sha256"], pa.string())]
         spans = pa.array(made["spans"], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
@@ -195,7 +222,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, common: int = CO
         "n_words bigint, whole string, anchor array<bigint>, first array<int>, last array<int>", ("doc_id", *keys),
     ), "text-anchors")
     places = profile.select(*keys, F.inline(F.arrays_zip("anchor", "first", "last")))
-    repeated = places.groupBy("anchor").count().where("count > 1")
+    # Written first, so that adaptive execution can split the join at a very common anchor.
+    repeated = materialize(places.groupBy("anchor").count().where("count > 1"), "repeated-anchors")
     mark = F.struct("first", "last", "anchor", (F.col("count") > common).alias("common"))
     marked = places.join(repeated, "anchor").groupBy(*keys).agg(F.collect_set(mark).alias("marks"))
     likely = materialize(texts.join(marked, keys).select(*keys, "text", "marks"), "repeating-texts")
