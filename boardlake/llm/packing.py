@@ -31,6 +31,8 @@ from boardlake.session import materialize
 END_OF_DOCUMENT = 1
 # How byte-level tokenizers cut a text before they merge bytes.
 _PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The fast library gives up on very long runs of white space.
+_LONG_BLANK = re.compile(r"(?<!\s)\s{10000}")
 # Beyond these characters, what counts as a letter can differ between libraries.
 _NOT_LATIN = re.compile(r"[^\x00-\u024F\u2010-\u2027\u2030-\u205E]")
 
@@ -68,7 +70,7 @@ def encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     fast = ranks and Encoding("ranks", pat_str=_PRETOKENS, mergeable_ranks=ranks[0], special_tokens=ranks[1])
 
     def ids(text: str) -> list[int]:
-        if not fast or _NOT_LATIN.search(text):
+        if not fast or _NOT_LATIN.search(text) or _LONG_BLANK.search(text):
             return exact.encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all")
 

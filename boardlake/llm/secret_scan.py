@@ -94,9 +94,8 @@ def trigram_query(regex: str) -> list[list[str]]:
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, doc_id) for each of these trigrams that a text holds, whatever its case."""
-    low = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(low, F.lit(g)), F.lit(g)) for g in trigrams]))
-    return docs.select("doc_id", F.explode(held).alias("trigram"))
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(g)), F.lit(g)) for g in trigrams]))
+    return docs.select("doc_id", F.lower("text").alias("low")).select("doc_id", F.explode(held).alias("trigram"))
 
 
 def rule_candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -120,6 +119,17 @@ def rule_candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def short_runs(array: Column) -> Column:
+    """The array cut into about as many runs as each of them is long."""
+
+    def cut(items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))), lambda i: F.slice(items, i * size + 1, size))
+
+    # As the only item of an array, so that the array is computed once and not for every run.
+    return F.flatten(F.transform(F.array(array), cut))
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """The rule's matches in `text`, left to right, as (start, order, kind, end)."""
     regex = F.lit(rule.regex)
@@ -128,7 +138,7 @@ def _spans(rule: Rule, order: int) -> Column:
         F.transform(F.regexp_extract_all("text", regex, F.lit(0)), F.char_length).alias("size"),
         F.transform(F.regexp_extract_all("text", regex, F.lit(rule.value)), F.char_length).alias("value"),
     )
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("found"))
+    no_spans = F.expr("cast(array() as array<struct<start: int, end: int>>)")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -137,9 +147,14 @@ def _spans(rule: Rule, order: int) -> Column:
         counts = part["value"] >= rule.least  # null after the last match
         return F.struct(end.alias("at"), F.when(counts, F.concat(state["found"], one)).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(parts, nothing, add, lambda state: state["found"])
+    # An array is copied whenever it grows, so matches gather in short ones first.
+    def add_run(state: Column, run: Column) -> Column:
+        return F.aggregate(run, F.struct(state["at"].alias("at"), no_spans.alias("found")), add, lambda last: F.struct(
+            last["at"].alias("at"), F.concat(state["runs"], F.array(last["found"])).alias("runs")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<array<struct<start: int, end: int>>>)").alias("runs"))
     return F.transform(
-        found, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), s["end"].alias("end"))
+        F.flatten(F.aggregate(short_runs(parts), nothing, add_run, lambda state: state["runs"])), lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), s["end"].alias("end"))
     )
 
 
@@ -189,17 +204,32 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The rows of docs with MASK in place of every secret in their text."""
-    found = find_secrets(docs)
-    begin = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("kept"))
+    """The rows of docs with MASK in place of every secret in their text.
+
+    Null and empty texts stay as they are, and repeated rows stay repeated.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
 
     def cut(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        before = F.substring(state["part"], state["at"] - state["first"] + 1, span["start"] - state["at"])
         kept = F.when(span["start"] >= state["at"], F.concat(state["kept"], F.array(F.concat(before, F.lit(MASK)))))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.otherwise(state["kept"]).alias("kept"))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"), state["first"].alias("first"), state["part"].alias("part"),
+            kept.otherwise(state["kept"]).alias("kept"),
+        )
+
+    def cut_run(state: Column, run: Column) -> Column:
+        """Looks up the part of the text that holds these spans once, and each span within it."""
+        first, last = state["at"], F.greatest(state["at"], F.array_max(F.transform(run, lambda s: s["end"])))
+        part = F.substring(F.col("text"), first + 1, last - first)
+        start = F.struct(first.alias("at"), first.alias("first"), part.alias("part"), nothing.alias("kept"))
+        return F.aggregate(run, start, cut, lambda end: F.struct(
+            end["at"].alias("at"), F.concat(state["kept"], F.array(F.array_join(end["kept"], ""))).alias("kept")))
 
     def rest(state: Column) -> Column:
         return F.concat(F.array_join(state["kept"], ""), F.substring(F.col("text"), state["at"] + 1, F.char_length("text")))
 
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, cut, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", masked).select(*docs.columns)
+    nothing = F.expr("cast(array() as array<string>)")
+    begin = F.struct(F.lit(0).alias("at"), nothing.alias("kept"))
+    masked = F.when(F.size("secrets") > 0, F.aggregate(short_runs(F.col("secrets")), begin, cut_run, rest)).otherwise(F.col("text"))
+    return find_secrets(rows).select(*[masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
