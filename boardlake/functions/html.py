@@ -392,6 +392,13 @@ LISTING_FRAGMENTS = T.StructType(
 )
 
 
+def extract_links(html: str | None) -> list[str]:
+    """Targets of all anchors inside the element with id ``main-content``, in order."""
+    main = parse_html(html or "").find(lambda e: e.attrs.get("id") == "main-content")
+    anchors = main.iter() if main is not None else ()
+    return [a.attrs["href"] for a in anchors if a.tag == "a" and a.attrs.get("href")]
+
+
 # ---------------------------------------------------------------------------
 # Spark wrappers.  This module travels to the executors by value, so Python
 # workers need no installed copy of the package.
@@ -415,6 +422,7 @@ _post_udf = F.udf(_post_fragments, POST_FRAGMENTS, useArrow=True).asNondetermini
 _post_text_udf = F.udf(
     _post_fragments_with_text, POST_FRAGMENTS, useArrow=True
 ).asNondeterministic()
+_links_udf = F.udf(extract_links, T.ArrayType(T.StringType()), useArrow=True).asNondeterministic()
 _listing_udf = F.udf(extract_listing, LISTING_FRAGMENTS, useArrow=True).asNondeterministic()
 
 
@@ -424,3 +432,7 @@ def post_fragments(html: Column, with_main_text: bool = False) -> Column:
 
 def listing_fragments(html: Column) -> Column:
     return _listing_udf(html)
+
+
+def content_links(html: Column) -> Column:
+    return _links_udf(html)

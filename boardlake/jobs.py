@@ -11,19 +11,24 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boardlake.operators import accounts as A
 from boardlake.operators import analytics as N
 from boardlake.operators import archive as R
+from boardlake.operators import audience as U
+from boardlake.operators import forecast as E
+from boardlake.operators import history as H
 from boardlake.operators import listings as L
 from boardlake.operators import posts as P
 from boardlake.operators import search as S
 from boardlake.operators import store as K
 from boardlake.operators import trends as T
+from boardlake.operators.search_index import SearchIndex
 from boardlake.plans import crawl as C
-from boardlake.schema import COMMENT_FIELDS, POST_FIELDS, ROUTED_FIELDS
+from boardlake.plans.digests import crawl_with_digests
+from boardlake.schema import COMMENT_FIELDS, POST_FIELDS, ROUTED_FIELDS, SAVED_SEARCHES
 from boardlake.session import materialize, new_output_dir, shared_dir
 from boardlake.sources import captures as CAP
 from boardlake.sources.tables import (
@@ -32,6 +37,7 @@ from boardlake.sources.tables import (
     read_doc_exports,
     read_pages,
     read_saved_searches,
+    table_path,
 )
 
 # The store root that crawl output and the post table are routed under.
@@ -191,7 +197,9 @@ def newest_first(spark, data_dir):
 def follow_links(spark, data_dir):
     captures = read_captures(spark, data_dir)
     ranked = L.newest_first(C.listing_state(captures))
-    return L.follow_links(ranked, captures).select("url", "pos", "post_url", "capture_id")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fetches = CAP.bucket_fetches(captures, new_output_dir(spark, "fetches"), buckets)
+    return L.follow_links(ranked, fetches).select("url", "pos", "post_url", "capture_id")
 
 
 def cross_board_links(spark, data_dir):
@@ -206,13 +214,13 @@ def page_manifest(spark, data_dir):
     return L.page_manifest(frontier, L.newest_first(judged))
 
 
-def _crawl(spark, data_dir, end_inclusive: bool, manifest: bool, job: str) -> C.CrawlOutputs:
+def _crawl(spark, data_dir, end_inclusive: bool, manifest: bool, job: str, counted: Observation | None = None) -> C.CrawlOutputs:
     base = new_output_dir(spark, job)
     out = C.CrawlOutputs(
         posts=f"{base}/posts", rejects=f"{base}/rejects", manifest=f"{base}/manifest" if manifest else None
     )
     C.ingest_range(
-        read_crawl_requests(spark, data_dir), read_captures(spark, data_dir), out, end_inclusive
+        read_crawl_requests(spark, data_dir), read_captures(spark, data_dir), out, end_inclusive, counted=counted
     )
     return out
 
@@ -271,8 +279,8 @@ def export_json(spark, data_dir):
     return written
 
 
-def import_store_export(spark, data_dir):
-    path = new_output_dir(spark, "import_store_export")
+def _store_imports(spark, data_dir, path):
+    """Write the exported documents as a store partitioned by root and day, malformed ones aside."""
     judged = K.judge_exports(read_doc_exports(spark, data_dir)).checkpoint(eager=True)
     judged.where(F.col("reason").isNotNull()).select("index_name", "doc_key", "reason").write.parquet(
         path + "/rejects"
@@ -282,12 +290,17 @@ def import_store_export(spark, data_dir):
     return spark.read.schema(good.schema).parquet(path + "/store").select(*K.IMPORTED_FIELDS)
 
 
+def import_store_export(spark, data_dir):
+    return _store_imports(spark, data_dir, new_output_dir(spark, "import_store_export"))
+
+
 def _imported(spark, data_dir):
     return K.import_store_export(read_doc_exports(spark, data_dir))
 
 
 def scan_posts(spark, data_dir):
-    return K.scan_posts(_imported(spark, data_dir), "arch*")
+    """Stored documents of all daily stores whose name fits; other days are not even listed."""
+    return K.scan_posts(import_store_export(spark, data_dir), "arch*")
 
 
 def duplicate_documents(spark, data_dir):
@@ -398,7 +411,11 @@ def term_postings(spark, data_dir):
 
 
 def ranked_search(spark, data_dir):
-    return S.ranked_search(posts_once(spark, data_dir, "source_url", "title"), "Re 問卦", k=10, field="title")
+    """The ten posts whose titles fit a query best, by a stored index of titles."""
+    index = SearchIndex(spark, new_output_dir(spark, "title-index"), ["title"])
+    index.add(posts(spark, data_dir).select("source_url", "title"))
+    query = spark.createDataFrame([(0, "title", "Re 問卦", "any", 10)], SAVED_SEARCHES)
+    return index.search(query).drop("search_id")
 
 
 def batch_ranked_search(spark, data_dir):
@@ -537,7 +554,7 @@ def continuous_ingest(spark, data_dir):
     from boardlake.streaming import ingest as ST
 
     out = _stream_outputs(spark, "continuous_ingest")
-    ST.continuous_ingest(spark, data_dir, out).awaitTermination()
+    ST.continuous_ingest(spark, table_path(data_dir, "captures"), out).awaitTermination()
     return ST.read_post_table(spark, out)
 
 
@@ -545,7 +562,7 @@ def streaming_board_counts(spark, data_dir):
     from boardlake.streaming import ingest as ST
 
     out = _stream_outputs(spark, "streaming_board_counts")
-    ST.continuous_ingest(spark, data_dir, out, board_counts=True).awaitTermination()
+    ST.continuous_ingest(spark, table_path(data_dir, "captures"), out, board_counts=True).awaitTermination()
     return ST.read_board_counts(spark, out)
 
 
@@ -553,7 +570,7 @@ def keyword_alerts(spark, data_dir):
     from boardlake.streaming import ingest as ST
 
     out = _stream_outputs(spark, "keyword_alerts")
-    ST.keyword_alerts(spark, data_dir, read_saved_searches(spark, data_dir), out).awaitTermination()
+    ST.keyword_alerts(spark, table_path(data_dir, "captures"), read_saved_searches(spark, data_dir), out).awaitTermination()
     return ST.read_alerts(spark, out)
 
 
@@ -583,13 +600,27 @@ def scheduled_crawl_store(spark, data_dir):
     return C.scheduled_crawls(read_crawl_requests(spark, data_dir), read_captures(spark, data_dir), out)
 
 
+def crawl_search_digest(spark, data_dir):
+    """After every monthly crawl run, the best new posts for each saved search."""
+    base = new_output_dir(spark, "crawl_search_digest")
+    out = C.CrawlOutputs(posts=f"{base}/posts", rejects=f"{base}/rejects")
+    searches = read_saved_searches(spark, data_dir)
+    return crawl_with_digests(
+        read_crawl_requests(spark, data_dir), read_captures(spark, data_dir), searches, out, SearchIndex(spark, f"{base}/index")
+    )
+
+
 def crawl_throughput(spark, data_dir):
-    """Time one whole crawl and add the measurement to a lasting table in the shared folder."""
+    """Time one whole crawl and add the measurement to a lasting table in the shared folder.
+
+    Posts are counted while they are written, not by reading the store again.
+    """
     captures = read_captures(spark, data_dir)
     size, started = captures.count(), time.monotonic()
-    out = _crawl(spark, data_dir, True, False, "crawl_throughput")
+    counted = Observation("written posts")
+    _crawl(spark, data_dir, True, False, "crawl_throughput", counted)
     seconds = time.monotonic() - started
-    added, cores = K.read_daily(spark, out.posts).count(), spark.sparkContext.defaultParallelism
+    added, cores = counted.get["posts"], spark.sparkContext.defaultParallelism
     row = spark.createDataFrame(
         [(size, added, seconds, cores, added / (seconds * cores))],
         "captures bigint, posts bigint, seconds double, cores int, posts_per_core_second double",
@@ -598,18 +629,68 @@ def crawl_throughput(spark, data_dir):
     return row
 
 
-def consolidated_archive(spark, data_dir):
-    """The old stores and the new crawl as one archive, written by day and read back."""
-    path = new_output_dir(spark, "archive")
-    archive = R.consolidated_archive(posts(spark, data_dir), _imported(spark, data_dir))
+def _store_archive(stored, spark, data_dir, path):
+    """Write one archive of the stored documents and the new crawl, by day, and read it back."""
+    archive = R.consolidated_archive(posts(spark, data_dir), stored)
     archive.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     return spark.read.schema(archive.schema).parquet(path).select(*R.ARCHIVE_FIELDS)
 
 
+def consolidated_archive(spark, data_dir):
+    """The old stores and the new crawl as one archive, written by day and read back."""
+    return _store_archive(_imported(spark, data_dir), spark, data_dir, new_output_dir(spark, "archive"))
+
+
+def purge_deleted_posts(spark, data_dir):
+    """Remove posts that the site has deleted from the archive and the daily stores; tell which."""
+    return purge(spark, data_dir, new_output_dir(spark, "purge"))
+
+
+def purge(spark, data_dir, base):
+    """As purge_deleted_posts, with both stores under base."""
+    stored = _store_imports(spark, data_dir, f"{base}/import")
+    archive = _store_archive(stored, spark, data_dir, f"{base}/archive")
+    gone = materialize(H.deleted_posts(post_history(spark, data_dir)), "deleted-posts")
+    removed = materialize(archive.join(gone, "source_url").select("source_url", "day", "deleted_at", "origin", "copies"), "removed-posts")
+    K.remove_posts(f"{base}/archive", gone, archive.schema, ["day"], f"{base}/archive-staging")
+    K.remove_posts(f"{base}/import/store", gone, stored.schema, ["root", "day"], f"{base}/import-staging")
+    return removed
+
+
+def refetch_forecast(spark, data_dir):
+    """Expected new comments of every captured post; also writes the list of posts to fetch again."""
+    documents = materialize(P.post_documents(read_captures(spark, data_dir)).select("capture_id", "source_url", "fetched_at", "push"), "captured-comments")
+    forecast = materialize(E.refetch_forecast(documents), "forecast")
+    E.refetch_list(forecast, documents).write.parquet(new_output_dir(spark, "refetch-list"))
+    return forecast
+
+
+def activity_rollup(spark, data_dir):
+    """The archive's posts, comments and commenters by day, month and in all, from a lasting rollup."""
+    path = new_output_dir(spark, "activity_rollup")
+    U.add_activity(consolidated_archive(spark, data_dir), path)
+    return U.activity_rollup(U.stored_activity(spark, path))
+
+
+def account_retention(spark, data_dir):
+    return U.account_retention(consolidated_archive(spark, data_dir))
+
+
+def audience_overlap(spark, data_dir):
+    return U.audience_overlap(consolidated_archive(spark, data_dir))
+
+
 def saved_search_trends(spark, data_dir):
     return R.saved_search_trends(consolidated_archive(spark, data_dir), read_saved_searches(spark, data_dir))
 
 
+def shared_links(spark, data_dir):
+    from boardlake.operators.links import shared_links as shared
+
+    captures = read_captures(spark, data_dir)
+    return shared(P.current_posts(captures), captures)
+
+
 def post_history(spark, data_dir):
     from boardlake.operators.history import post_history as history
 

@@ -3,13 +3,11 @@
 A batch writes its own rows under its own folder and touches nothing else, so a
 batch stopped part way is simply written again, and one that arrives late or
 twice changes nothing: readers pick, per key, the row that is first by order
-over all batches.  Compacting writes such picks as a new base, which readers
-use, with the batches after it, once its folder has its final name.
+over all batches.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boardlake.session import path_exists
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool = True) -> DataFrame:
     """One row per key: the greatest (or least) by the order columns."""
@@ -37,58 +37,24 @@ class BatchLog:
     partition_by: Sequence[str] = ()
     newest: bool = True
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        found = jvm.org.apache.hadoop.fs.Path(path)
-        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
-
-    def _base(self) -> int | None:
-        """The last batch that the newest base holds."""
-        fs, folder = self._fs(f"{self.path}/bases")
-        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        return max((int(name.removeprefix("upto=")) for name in names if name.startswith("upto=")), default=None)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        spread = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        spread.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows in place of what an earlier try of the same batch left."""
         picked = latest_per_key(rows.select(*self.schema.names), self.keys, self.order, self.newest)
-        self._write(picked, f"{self.path}/batches/batch={batch_id}")
+        spread = picked.hint("rebalance", *self.partition_by) if self.partition_by else picked
+        spread.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id))
 
     def rows(self, before: int | None = None) -> DataFrame:
         """All stored rows, several per key where batches repeat it; optionally of earlier batches only."""
-        base = self._base()
-        found = self.spark.createDataFrame([], self.schema)
-        if base is not None and (before is None or base < before):
-            found = self.spark.read.schema(self.schema).parquet(f"{self.path}/bases/upto={base}").select(*self.schema.names)
-        else:
-            base = None
-        fs, folder = self._fs(f"{self.path}/batches")
-        if not fs.exists(folder):
-            return found
-        batches = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(f"{self.path}/batches")
-        if base is not None:
-            batches = batches.where(F.col("batch") > base)
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        found = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(self.path)
         if before is not None:
-            batches = batches.where(F.col("batch") < before)
-        return found.unionByName(batches.select(*self.schema.names))
+            found = found.where(F.col("batch") < before)
+        return found.select(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The table: one row per key."""
         return latest_per_key(self.rows(), self.keys, self.order, self.newest)
-
-    def compact(self, upto: int) -> None:
-        """Write the table as of batch `upto`, all of whose batches are complete, as a new base.
-
-        Batches up to it are no longer read and can be removed once no reader
-        that started earlier is left.
-        """
-        staging = f"{self.path}/staging-{uuid.uuid4().hex}"
-        self._write(latest_per_key(self.rows(upto + 1), self.keys, self.order, self.newest), staging)
-        fs, made = self._fs(staging)
-        _, final = self._fs(f"{self.path}/bases/upto={upto}")
-        fs.mkdirs(final.getParent())
-        if fs.exists(final) or not fs.rename(made, final):
-            fs.delete(made, True)

@@ -67,6 +67,12 @@ def post_history(captures: DataFrame, documents: DataFrame, site: str = SITE) ->
     return versions.select("source_url", "version", "state", "valid_from", following.alias("valid_to"), "captures", "comments")
 
 
+def deleted_posts(history: DataFrame) -> DataFrame:
+    """(source_url, deleted_at) of posts whose last version is that they are gone."""
+    last = history.groupBy("source_url").agg(F.max_by(F.struct("state", "valid_from"), "version").alias("last"))
+    return last.where(F.col("last.state") == "deleted").select("source_url", F.col("last.valid_from").alias("deleted_at"))
+
+
 # Accepted store documents in SQL (DuckDB dialect) over a view named
 # doc_exports: the newest export per (index_name, doc_key), a JSON object with
 # a valid second-precision @timestamp, in a store named root_yyyy-MM-dd.

@@ -68,7 +68,7 @@ def latest_page(captures: DataFrame, site: str = SITE) -> DataFrame:
     )["href"]
     digits = F.regexp_extract(ascii_digits(prev), r"index([0-9]*)", 1)
     number = F.when(F.regexp_like(ascii_digits(prev), F.lit("index")), digits).try_cast("int")
-    return landing.select("board", (number + 1).alias("latest_page"))
+    return landing.select("board", F.try_add(number, F.lit(1)).alias("latest_page"))
 
 
 def _bounds(requests: DataFrame, latest: DataFrame, end_inclusive: bool = True) -> DataFrame:
@@ -226,6 +226,10 @@ def post_link_url(link: Column, site: str = SITE) -> Column:
 
 
 def follow_links(ranked: DataFrame, captures: DataFrame, site: str = SITE) -> DataFrame:
+    """Each surviving entry with the current capture of the post it links to, null if there is none.
+
+    With fetches from bucket_fetches, only the entries are shuffled.
+    """
     cur = latest_capture_per_url(captures).select(F.col("url").alias("post_url"), "capture_id")
     return ranked.withColumn("post_url", post_link_url(F.col("link"), site)).join(
         cur, "post_url", "left"

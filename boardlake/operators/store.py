@@ -8,12 +8,15 @@ document per line with the store's field names.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardlake.schema import COMMENT, POST_FIELDS, ROUTED_FIELDS, ROUTED_POST
-
+from boardlake.session import path_exists
 
 
 def route(posts: DataFrame, root: str | Column) -> DataFrame:
@@ -74,19 +77,57 @@ def merge_posts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.select(*ROUTED_FIELDS).unionByName(kept.select(*ROUTED_FIELDS))
 
 
+def stage_days(rows: DataFrame, days: DataFrame, staging_path: str) -> None:
+    """Write what the partitions `days` are to hold.  Does nothing if an earlier try has staged it all."""
+    spark = rows.sparkSession
+    if not path_exists(spark, f"{staging_path}/complete"):
+        rows.write.mode("overwrite").parquet(f"{staging_path}/rows")
+        days.write.mode("overwrite").parquet(f"{staging_path}/days")
+        days.limit(0).write.parquet(f"{staging_path}/complete")
+
+
+def swap_staged_days(spark, path: str, schema: T.StructType, partition_cols: Sequence[str], staging_path: str) -> None:
+    """Put the staged rows in place of the staged days; days without a row become empty.
+
+    Reads the staged copy alone, so a swap that was stopped part way is simply
+    repeated.
+    """
+    cols = list(partition_cols)
+    rows = spark.read.schema(schema).parquet(f"{staging_path}/rows")
+    days = spark.read.schema(T.StructType([schema[c] for c in cols])).parquet(f"{staging_path}/days")
+    overwrite_days(rows, path, cols)
+    emptied = days.join(rows.select(*cols).distinct(), cols, "left_anti").collect()  # at most one row per day
+    if emptied:
+        table, no_row = f"store_{uuid.uuid4().hex}", ", ".join("NULL" for c in schema.names if c not in cols)
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        for day in emptied:
+            values = ", ".join(f"{c} = '{day[c]}'" for c in cols)
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION ({values}) SELECT {no_row} WHERE false")
+        spark.sql(f"DROP TABLE {table}")  # the files stay
+
+
 def upsert_posts(stored_path: str, batch: DataFrame, staging_path: str) -> None:
     """Upsert a batch into the store at stored_path, rewriting only touched days.
 
     The touched days are merged into a staging folder first (the store cannot be
-    read and overwritten by one job), then swapped in by dynamic overwrite.
+    read and overwritten by one job), then swapped in.  An upsert that was stopped
+    is repeated with the same staging folder; another batch takes a new one.
     """
     spark = batch.sparkSession
-    stored = read_daily(spark, stored_path)
     days = batch.select("root", "day").distinct()
-    touched = stored.join(days, ["root", "day"], "left_semi")
-    merged = merge_posts(touched, batch)
-    _spread_by_day(merged).write.mode("overwrite").partitionBy("root", "day").parquet(staging_path)
-    overwrite_days(read_daily(spark, staging_path), stored_path)
+    touched = read_daily(spark, stored_path).join(days, ["root", "day"], "left_semi")
+    stage_days(merge_posts(touched, batch), days, staging_path)
+    swap_staged_days(spark, stored_path, ROUTED_POST, ("root", "day"), staging_path)
+
+
+def remove_posts(stored_path: str, gone: DataFrame, schema: T.StructType, partition_cols: Sequence[str], staging_path: str) -> None:
+    """Remove every stored copy of the posts whose source_url is in `gone`, rewriting only the days that hold one."""
+    spark, cols = gone.sparkSession, list(partition_cols)
+    stored, urls = spark.read.schema(schema).parquet(stored_path), gone.select("source_url").distinct()
+    days = stored.join(urls, "source_url", "left_semi").select(*cols).distinct()
+    kept = stored.join(days, cols, "left_semi").join(urls, "source_url", "left_anti").select(*schema.names)
+    stage_days(kept, days, staging_path)
+    swap_staged_days(spark, stored_path, schema, cols, staging_path)
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,10 +181,12 @@ def ingest_range(
     out: CrawlOutputs,
     end_inclusive: bool = True,
     site: str = SITE,
+    counted: Observation | None = None,
 ) -> DataFrame:
     """Run every crawl request (each row is one run); append posts and rejects under out.
 
-    Returns the posts that this run added.
+    Returns the posts that this run added.  `counted`, if given, tells how many
+    `posts` were written.
 
     end_inclusive=False is the parallel variant: a range leaves out its end page.
     With out.manifest set, the attempted entries of every page are written too.
@@ -193,7 +195,10 @@ def ingest_range(
     pages = page_rows(requests, latest, end_inclusive, site)
     outcomes, listing_rejects, judged = crawl_outcomes(pages, captures, site)
     outcomes = outcomes.checkpoint(eager=True)
-    store.write_daily(accepted_posts(outcomes).select(*ROUTED_FIELDS), out.posts, mode="append")
+    accepted = accepted_posts(outcomes).select(*ROUTED_FIELDS)
+    if counted is not None:
+        accepted = accepted.observe(counted, F.count(F.lit(1)).alias("posts"))
+    store.write_daily(accepted, out.posts, mode="append")
     rejects = all_rejects(outcomes, listing_rejects, requests, latest, site)
     rejects.write.mode("append").parquet(out.rejects)
     if out.manifest is not None:
@@ -211,16 +216,8 @@ def crawl_rejects(requests: DataFrame, captures: DataFrame, site: str = SITE) ->
 def backfill_pages(requests: DataFrame, latest: DataFrame, site: str = SITE) -> DataFrame:
     """Every page latest..1 of each distinct (root, board) pair whose board has a latest page."""
     pairs = requests.select("root", "board").distinct().join(latest, "board")
-    return (
-        pairs.where(F.col("latest_page").isNotNull() & (F.col("latest_page") >= 1))
-        .select("root", "board", F.explode(F.sequence(F.lit(1), "latest_page")).alias("page_index"))
-        .withColumn(
-            "url",
-            F.format_string(
-                site.replace("%", "%%") + "/bbs/%s/index%d.html", F.col("board"), F.col("page_index")
-            ),
-        )
-    )
+    bounded = pairs.select("root", "board", F.lit(1).alias("lo"), F.col("latest_page").alias("hi"))
+    return L.expand_pages(bounded, site).select("root", "board", "page_index", "url")
 
 
 BACKFILL_FIELDS = ROUTED_FIELDS + ["crawl_board", "page_index", "pos"]

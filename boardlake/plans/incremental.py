@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlake.functions.text import zoneless
+from boardlake.session import path_exists
 from boardlake.streaming.ingest import StreamOutputs, batch_documents, upsert_documents
 
 MARKS = "marks"
 
 
 def last_mark(spark: SparkSession, out: StreamOutputs) -> dt.datetime | None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out.base}/{MARKS}")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    path = f"{out.base}/{MARKS}"
+    if not path_exists(spark, path):
         return None
-    return spark.read.schema("mark timestamp_ntz").parquet(path.toString()).agg(F.max("mark")).first()[0]
+    return spark.read.schema("mark timestamp_ntz").parquet(path).agg(F.max("mark")).first()[0]
 
 
 def run_once(spark: SparkSession, captures: DataFrame, out: StreamOutputs, upto: dt.datetime) -> None:

@@ -7,6 +7,8 @@ fetches of one URL the newest one with a body stands for it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,12 +111,25 @@ def classify_captures(captures: DataFrame, site: str = SITE) -> DataFrame:
     )
 
 
+def bucket_fetches(captures: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Store when and how every URL was fetched in buckets by URL, sorted, without the pages.
+
+    The current capture of each URL, and joins on URLs, then need no shuffle of
+    the fetches, however often they are asked for.
+    """
+    spark, name = captures.sparkSession, f"fetches_{uuid.uuid4().hex}"
+    fetches = captures.select("url", "capture_id", "fetched_at", "status", F.col("html").isNotNull().alias("fetched"))
+    fetches.repartition(buckets, "url").write.bucketBy(buckets, "url").sortBy("url").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """Per URL with a body: the newest capture with html (ties: larger capture_id).
 
-    One partial/final hash aggregate keyed by URL; html never enters the shuffle.
+    Takes captures, or fetches as bucket_fetches stores them.  One partial/final
+    hash aggregate keyed by URL; html never enters the shuffle.
     """
-    fetched = F.col("html").isNotNull()
+    fetched = F.col("fetched") if "fetched" in captures.columns else F.col("html").isNotNull()
     pick = F.struct("fetched_at", "capture_id", "status")
     agg = captures.groupBy("url").agg(
         F.max(F.when(fetched, pick)).alias("cur"),
@@ -131,7 +146,7 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
 
 # Session setting: over how many partitions to deal pages before they are walked.
 # For small archives in a few large files; unset, pages stay in their input splits.
-WALK_PARTITIONS = "boardlake.walkPartitions"
+WALK_PARTITIONS = "spark.boardlake.walkPartitions"
 
 
 def dealt(pages: DataFrame) -> DataFrame:

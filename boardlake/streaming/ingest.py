@@ -75,12 +75,13 @@ def alert_log(spark: SparkSession, out: StreamOutputs) -> BatchLog:
     return BatchLog(spark, out.alerts, ALERTS, ["search_id", "source_url"], ["fetched_at", "capture_id"], newest=False)
 
 
-def capture_stream(spark: SparkSession, folder: str, files: str = "captures*.parquet", max_files: int | None = None) -> DataFrame:
-    """Captures as a stream of Parquet files landing in folder, with the fixed schema."""
-    reader = spark.readStream.schema(CAPTURES).option("pathGlobFilter", files)
+def capture_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The captures table as a stream of its Parquet files: one file, or a folder in which more land."""
+    reader = spark.readStream.schema(CAPTURES).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A pattern that only this path fits: Spark streams a single file by pattern only.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def batch_documents(batch: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def write_count_changes(spark: SparkSession, out: StreamOutputs, batch_id: int)
     narrow = ["source_url", "fetched_at", "capture_id", "board", "day", "comments"]
     earlier = log.rows(before=batch_id).select(*narrow)
     new = log.rows(before=batch_id + 1).select(*narrow).join(
-        spark.read.schema(POST_TABLE).parquet(f"{out.posts}/batches/batch={batch_id}").select("source_url"), "source_url", "left_semi"
+        spark.read.schema(POST_TABLE).parquet(log.batch_path(batch_id)).select("source_url"), "source_url", "left_semi"
     )
     was = latest_per_key(earlier.join(new.select("source_url").distinct(), "source_url", "left_semi"), log.keys, log.order)
     now = latest_per_key(new, log.keys, log.order)
@@ -120,17 +121,17 @@ def write_count_changes(spark: SparkSession, out: StreamOutputs, batch_id: int)
 
 
 def continuous_ingest(
-    spark: SparkSession, folder: str, out: StreamOutputs, board_counts: bool = False,
+    spark: SparkSession, path: str, out: StreamOutputs, board_counts: bool = False,
     available_now: bool = True, max_files: int | None = None,
 ):
-    """Start the streaming ingest over capture files in folder; returns the StreamingQuery."""
+    """Start the streaming ingest of the captures table at path; returns the StreamingQuery."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_documents(spark, batch_documents(batch), out, batch_id)
         if board_counts:
             write_count_changes(spark, out, batch_id)
 
-    writer = capture_stream(spark, folder, max_files=max_files).writeStream.foreachBatch(on_batch).option(
+    writer = capture_stream(spark, path, max_files).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", out.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -183,14 +184,14 @@ def search_matches(docs: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def keyword_alerts(spark: SparkSession, folder: str, searches: DataFrame, out: StreamOutputs, available_now: bool = True):
+def keyword_alerts(spark: SparkSession, path: str, searches: DataFrame, out: StreamOutputs, available_now: bool = True):
     """Start the alert stream: one alert per (search, post), its earliest matching capture."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         docs = P.documents_from_fragments(batch_documents(batch), F.col("board_segment")).checkpoint(eager=True)
         alert_log(spark, out).write_batch(search_matches(docs, searches), batch_id)
 
-    writer = capture_stream(spark, folder).writeStream.foreachBatch(on_batch).option(
+    writer = capture_stream(spark, path).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", out.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -41,3 +41,9 @@ def test_post_scans_read_only_needed_columns(spark, small_dir):
     plan = physical(jobs.board_daily_activity(spark, small_dir))
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     assert "status" not in scan and "board#" not in scan.split("]", 1)[0]
+
+
+def test_store_wildcard_lists_only_matching_days(spark, small_dir):
+    found = jobs.scan_posts(spark, small_dir.replace("sf0.001", "sf0.01"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [StartsWith(concat_ws(_, root" in plan

@@ -88,8 +88,6 @@ def test_post_that_moves_to_another_day_replayed_without_success_markers(spark):
             rows = spark.createDataFrame(batches[i], CAPTURES)
             ST.upsert_documents(spark, ST.batch_documents(rows), out, i)
             ST.write_count_changes(spark, out, i)
-            if i == 2:
-                ST.post_log(spark, out).compact(1)
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     table = {r.source_url[-8:-5]: (str(r.day), len(r.push)) for r in ST.read_post_table(spark, out).collect()}
