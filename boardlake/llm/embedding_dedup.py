@@ -101,9 +101,11 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("v", lambda x: x != 0), F.lit(False))
-    # Scaled to a largest component of 1, so that squares neither vanish nor overflow.
-    largest = F.array_max(F.transform("v", F.abs))
-    rows = rows.withColumn("v", F.when(usable, F.transform("v", lambda x: x / largest)))
+    # Scaled by a power of two, which changes no digit, so that squares neither vanish nor overflow.
+    # The scale is the only item of an array, so that it is computed once and not for every component.
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform("v", F.abs)))))
+    scaled = F.flatten(F.transform(F.array(scale), lambda s: F.transform("v", lambda x: x / s)))
+    rows = rows.withColumn("v", F.when(usable, scaled))
 
     classes = rows.where(F.col("v").isNotNull()).groupBy("label", "v").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies")
