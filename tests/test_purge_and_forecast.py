@@ -17,7 +17,7 @@ def bag(df, cols):
     return Counter(repr(tuple(r)) for r in df.select(*cols).collect())
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_deleted_posts_leave_both_stores(spark, small_dir, folder):
     data_dir, base = small_dir.replace("sf0.001", folder), new_output_dir(spark, "test-purge")
     removed = jobs.purge(spark, data_dir, base).collect()
@@ -25,6 +25,7 @@ def test_deleted_posts_leave_both_stores(spark, small_dir, folder):
     for r in jobs.post_history(spark, data_dir).collect():
         last[r.source_url] = max(last.get(r.source_url, (0,)), (r.version, r.state, r.valid_from))
     gone = {url: at for url, (_, state, at) in last.items() if state == "deleted"}
+    assert removed or folder == "odd"
     whole, stored = jobs.consolidated_archive(spark, data_dir), jobs.import_store_export(spark, data_dir)
     assert sorted((r.source_url, r.day, r.deleted_at, r.copies) for r in removed) == sorted(
         (r.source_url, r.day, gone[r.source_url], r.copies) for r in whole.collect() if r.source_url in gone)
