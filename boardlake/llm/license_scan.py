@@ -154,10 +154,44 @@ STATEMENTS = [
 # Where identifiers are expected: priority, keyword (else the identifier's own), words before, certainty.
 TAGS = [
     (5, "spdx", r"spdx licen[sc]e identifier ", 1.0),
+    (5, "org licenses", r"(opensource|spdx) org licenses ", 1.0),
     (4, None, r"(licen[sc]ed|released|distributed|available) under (the )?(terms of the )?", 1.0),
 ]
 # Identifiers that come before another one in an expression, as in "MIT OR Apache-2.0".
 _OPERANDS = rf"(({'|'.join(regex for _, _, regex in IDENTIFIERS)})( with( \w+){{1,4}} (exception|note)( \d+)*)? (or|and) (the )?)*"
+# Names that are also things one can speak of: after "licensed under" they need the word "license".
+THINGS = {"ruby", "vim", "curl", "elastic", "sleepycat"}
+# Wording and addresses of licenses that need not be named: label, keyword, regex, certainty.
+TEXTS = [
+    ("mit", "documentation", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 1.0),
+    ("boost", "organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software", 1.0),
+    ("isc", "without fee", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted", 1.0),
+    ("postgresql", "written agreement", r"without fee and without a written agreement is hereby granted", 1.0),
+    ("bsd", "binary forms", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", 1.0),
+    ("zlib", "held liable", r"in no event will the authors be held liable for any damages arising from the use of this software", 0.9),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain", 1.0),
+    ("copyleft", "free software", r"free software you can redistribute it and or modify it", 0.8),
+    ("copyleft", "free software", r"free software you can redistribute it", 0.7),
+    ("licensed", "in compliance", r"you may not use this (file|work) except in compliance with the licen[sc]e", 0.7),
+    ("apache", "agreed to in writing", r"required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", 0.9),
+    ("apache", "apache org", r"apache org licenses", 1.0),
+    ("agpl", "gnu org", r"gnu org licenses agpl", 1.0),
+    ("lgpl", "gnu org", r"gnu org( copyleft)? (licenses )?(old licenses )?(lgpl|lesser)", 1.0),
+    ("gpl", "gnu org", r"gnu org( copyleft)? (licenses )?(old licenses )?gpl", 1.0),
+    ("fdl", "gnu org", r"gnu org licenses fdl", 1.0),
+    ("mpl", "mozilla org", r"mozilla org mpl", 1.0),
+    ("epl", "eclipse org", r"eclipse org legal epl", 1.0),
+    ("boost", "boost org", r"boost org license 1 0", 1.0),
+    ("unlicense", "unlicense org", r"unlicense org", 1.0),
+    ("ofl", "sil org", r"scripts sil org ofl", 1.0),
+    ("cc0", "creativecommons", r"creativecommons org publicdomain zero", 1.0),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd", 1.0),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa", 1.0),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc", 1.0),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd", 1.0),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa", 1.0),
+    ("cc-by", "creativecommons", r"creativecommons org licenses by", 1.0),
+]
 # Notices without a license's name: label, keyword, regex, certainty.
 NOTICES = [
     ("copyright", "copyright", r"copyright( c)? (19|20)\d\d", 0.5),
@@ -176,6 +210,7 @@ _GATE = (
     "licen", "gpl", "wtfpl", "cc0", "cc zero", "cc by", "creative commons", "rail", "mit no attribution",
     "copyright", "public domain", "permission", "redistribution", "warrant", "proprietary",
     "released under", "distributed under", "available under", "apache 2 0", "apache v2 0", "clause", "mpl ",
+    "without fee", "held liable", "free software", "agreed to in writing", "gnu org", "mozilla org", "eclipse org", "sil org", "creativecommons",
 )
 
 
@@ -195,12 +230,14 @@ def signature_rules() -> list[Rule]:
         Rule(label, tag or keyword, priority, re.compile(rf"\b{before}{_OPERANDS}(?P<id>{name})\b"), certainty, "id")
         for priority, tag, before, certainty in TAGS
         for label, keyword, name in IDENTIFIERS
+        if tag or label not in THINGS
     ]
     made += [
         Rule(label, keyword, priority, re.compile(rf"\b{before}({name}){after}\b"), certainty)
         for priority, before, after, certainty in STATEMENTS
         for label, keyword, name in LICENSES
     ]
+    made += [Rule(label, keyword, 1, re.compile(rf"\b{regex}\b"), certainty) for label, keyword, regex, certainty in TEXTS]
     return made + [Rule(label, keyword, 0, re.compile(rf"\b{regex}\b"), certainty) for label, keyword, regex, certainty in NOTICES]
 
 
