@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardlake.llm import decontamination, embedding_dedup, filter_audit, language_id, lexical_search, license_scan
 from boardlake.llm import packing, quality, secret_scan, simhash, substring_dedup, toxicity, warc
-from boardlake.llm.texts import in_fold, labelled_texts
+from boardlake.llm.texts import in_fold, labelled_docs
 from boardlake.session import new_output_dir
 from boardlake.sources.tables import table_path
 
@@ -56,7 +56,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document and its offending sentences, learned from three quarters of the labels."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
     labels = read(spark, data_dir, "labels").where(~held_out)
-    model = toxicity.train(*labelled_texts(docs, labels, "toxic", TOXICITY_SAMPLE))
+    model = toxicity.train_on(labelled_docs(docs, labels, "toxic", TOXICITY_SAMPLE))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "sentences")
 
 
@@ -79,7 +79,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 5, 0)
     labels = read(spark, data_dir, "labels").where(~held_out)
-    model = quality.train(*labelled_texts(docs, labels, "quality", QUALITY_SAMPLE))
+    model = quality.train_on(labelled_docs(docs, labels, "quality", QUALITY_SAMPLE))
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -97,9 +97,18 @@ def _joint_tree(g: np.ndarray, h: np.ndarray) -> tuple[float, np.ndarray]:
     return best
 
 
-def train(texts: list[str], good: list[int], bins: int = 32, rounds: int = 200, n_pairs: int = 6, rate: float = 0.1) -> Model:
-    """Fit the tables to labelled texts; without both classes the model gives their share."""
-    x = np.array([features(t) for t in texts] or [[0.0] * len(FEATURES)])
+def train_on(labelled: DataFrame) -> Model:
+    """Fit a model to rows (doc_id, text, y); only each text's figures reach Spark's driver."""
+    figures = map_texts(
+        labelled, lambda: lambda texts: {"x": [features(t) for t in texts]}, "x array<double>", keep=("doc_id", "y")
+    )
+    rows = sorted(figures.collect())
+    return train([r.x for r in rows], [r.y for r in rows])
+
+
+def train(figures: list[list[float]], good: list[int], bins: int = 32, rounds: int = 200, n_pairs: int = 6, rate: float = 0.1) -> Model:
+    """Fit the tables to the features of labelled texts; without both classes the model gives their share."""
+    x = np.array(figures or [[0.0] * len(FEATURES)])
     y = np.array(good or [1], float)
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) for c in x.T]
     mean = np.clip(y.mean(), 1e-3, 1 - 1e-3)

@@ -61,12 +61,10 @@ def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(n)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[str], list[int]]:
-    """Texts and 0/1 labels of at most per_class labelled documents of each class."""
+def labelled_docs(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """(doc_id, text, y) of at most per_class labelled documents of each class y, 0 or 1."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("y"))
     picked = first_by_hash(known.where("y = 0"), "doc_id", per_class).union(
         first_by_hash(known.where("y = 1"), "doc_id", per_class)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.y, r.text or ""))
-    return [r.text or "" for r in rows], [r.y for r in rows]
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boardlake.llm.texts import map_texts
 
@@ -27,6 +28,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 class Model:
     bias: float
     weights: dict[str, float]
+    usual: float  # sentences of a training text, on average
 
 
 def sentence_words(text: str) -> list[set[str]]:
@@ -79,7 +81,19 @@ def train(texts: list[str], toxic: list[int], least_docs: int = 3, steps: int =
 
     # With no word hidden, the weights add up to more: settle the bias anew.
     bias = min(np.arange(bias - 10, bias + 2, 0.25), key=loss)
-    return Model(float(bias), {word: float(w[i]) for word, i in vocabulary.items() if w[i]})
+    weights = {word: float(w[i]) for word, i in vocabulary.items() if w[i]}
+    return Model(float(bias), weights, max(1.0, len(document) / max(len(y), 1)))
+
+
+def train_on(labelled: DataFrame, longest: int = 20_000) -> Model:
+    """Fit a model to rows (doc_id, text, y) with texts of at most `longest` characters.
+
+    The label of a longer text says little about any one of its sentences, and
+    the limit bounds what reaches Spark's driver.
+    """
+    rows = labelled.where(F.length("text") <= longest).collect()
+    rows.sort(key=lambda r: (r.doc_id, r.y, r.text))
+    return train([r.text for r in rows], [r.y for r in rows])
 
 
 def sentence_score(model: Model, words: set[str]) -> float:
@@ -88,9 +102,22 @@ def sentence_score(model: Model, words: set[str]) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def document_score(model: Model, text: str) -> float:
-    """Noisy-or over the sentences; 0 for a text without words."""
-    return 1 - math.exp(sum(math.log1p(-min(sentence_score(model, s), 1 - 1e-12)) for s in sentence_words(text)))
+def document_score(model: Model, text: str, least: float = 0.3) -> float:
+    """Noisy-or over the sentences; 0 for a text without words.
+
+    Sentences below `least` count as if there were no more of them than a usual
+    text has, so the traces of doubt in a long clean text do not add up to a finding.
+    """
+    offending = quiet = 0.0
+    n_quiet = 0
+    for words in sentence_words(text):
+        p = sentence_score(model, words)
+        if p >= least:
+            offending += math.log1p(-min(p, 1 - 1e-12))
+        else:
+            quiet += math.log1p(-p)
+            n_quiet += 1
+    return 1 - math.exp(offending + quiet * min(1.0, model.usual / max(n_quiet, 1)))
 
 
 def offending_sentences(model: Model, text: str, least: float = 0.3) -> list[tuple[int, int]]:
@@ -114,7 +141,7 @@ def score_toxicity(docs: DataFrame, model: Model, cut: float = 0.3) -> DataFrame
     """
 
     def judge(texts: list[str]) -> dict:
-        score = [document_score(model, t) for t in texts]
+        score = [document_score(model, t, cut) for t in texts]
         spans = [
             [{"start": a, "end": b} for a, b in offending_sentences(model, t, cut)] if p >= cut else []
             for t, p in zip(texts, score, strict=True)

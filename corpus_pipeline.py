@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from boardlake.llm.decontamination import remove_passages
 from boardlake.llm.jobs import QUALITY_SAMPLE, read, tokenizer_file
 from boardlake.llm.packing import pack_documents
-from boardlake.llm.quality import accepted, train
+from boardlake.llm.quality import accepted, train_on
 from boardlake.llm.secret_scan import mask_secrets
 from boardlake.llm.simhash import drop_near_duplicates
-from boardlake.llm.texts import labelled_texts
+from boardlake.llm.texts import labelled_docs
 from boardlake.session import materialize
 
 
@@ -27,7 +27,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
-    model = train(*labelled_texts(docs, read(spark, data_dir, "labels"), "quality", QUALITY_SAMPLE))
+    model = train_on(labelled_docs(docs, read(spark, data_dir, "labels"), "quality", QUALITY_SAMPLE))
     return accepted(docs, model)
 
 

@@ -1,5 +1,7 @@
 """Held-out accuracy of the trained models on made-up and given texts."""
 
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -73,6 +75,30 @@ def test_toxicity_finds_the_offending_sentence(spark):
     assert toxicity.train([], []).weights == {}
 
 
+def test_toxicity_of_very_long_texts(spark):
+    # Made up for the test: "blorp" is what makes a sentence toxic here.
+    rng = np.random.default_rng(5)
+    words = [f"{a}{b}" for a in "bdfgklm" for b in ("ala", "ere", "iki", "omo")]
+    clean = [". ".join(" ".join(rng.choice(words, 8)) for _ in range(5)) for _ in range(1300)]
+    rows = [(i, t + (" blorp" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, t in enumerate(clean[:300])]
+    rows += [(900, "x " * 20_000, 1), (901, None, 0)]
+    model = toxicity.train_on(spark.createDataFrame(rows, "doc_id bigint, text string, y int"))
+    assert "x" not in model.weights  # too long to learn from
+    joined = ". ".join(clean[300:])
+    assert toxicity.document_score(model, joined) < 0.1
+    mixed = f"{joined} blorp. {joined}"
+    (start, end), = toxicity.offending_sentences(model, mixed)
+    assert "blorp" in mixed[start:end] and toxicity.document_score(model, mixed) >= 0.3
+
+
+def test_toxicity_of_held_out_documents(spark, small_dir):
+    labels = jobs.read(spark, small_dir, "labels").select("doc_id", "toxic")
+    found = jobs.document_toxicity(spark, small_dir)
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in found.select("doc_id", "held_out").collect())
+    right = found.where("held_out").join(labels, "doc_id").agg(F.avg((F.col("toxic") == F.col("predicted")).cast("double")))
+    assert right.first()[0] > 0.85
+
+
 def test_quality_of_held_out_documents(spark, small_dir):
     labels = jobs.read(spark, small_dir, "labels").select("doc_id", "quality")
     found = jobs.document_quality(spark, small_dir).where("held_out").join(labels, "doc_id")
@@ -87,14 +113,14 @@ def test_quality_model_learns_an_interaction():
         text = " ".join(rng.choice(["ab", "cd", "ef", "gh", "ij"], 200 if long else 20))
         texts.append(text.upper() if capitals else text)
         good.append(int(capitals == long))
-    model = quality.train(texts[:400], good[:400])
+    model = quality.train([quality.features(t) for t in texts[:400]], good[:400])
     score = model.score(np.array([quality.features(t) for t in texts[400:]]))
     assert ((score >= 0.5) == np.array(good[400:])).mean() > 0.97
 
 
 def test_quality_of_odd_rows_and_labels(spark):
     docs = spark.createDataFrame([(*r, 0.5) for r in ODD], "doc_id bigint, text string, score double")
-    model = quality.train(["a"], [1])
+    model = quality.train([quality.features("a")], [1])
     assert quality.score_quality(docs, model).count() == len(ODD)
     assert quality.accepted(docs, model).columns == docs.columns
     assert quality.accepted(docs, model).count() == len(ODD)
