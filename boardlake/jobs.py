@@ -21,11 +21,14 @@ from boardlake.operators import audience as U
 from boardlake.operators import forecast as E
 from boardlake.operators import history as H
 from boardlake.operators import listings as L
+from boardlake.operators import lookup as I
 from boardlake.operators import posts as P
 from boardlake.operators import search as S
+from boardlake.operators import sketches as Q
 from boardlake.operators import store as K
 from boardlake.operators import trends as T
 from boardlake.operators.search_index import SearchIndex
+from boardlake.operators.topk import top_k
 from boardlake.plans import crawl as C
 from boardlake.plans.digests import crawl_with_digests
 from boardlake.schema import COMMENT_FIELDS, POST_FIELDS, ROUTED_FIELDS, SAVED_SEARCHES
@@ -680,6 +683,40 @@ def audience_overlap(spark, data_dir):
     return U.audience_overlap(consolidated_archive(spark, data_dir))
 
 
+def monthly_top_authors(spark, data_dir):
+    """The ten authors with most posts in each month of the archive, from a stored sketch per day."""
+    archive = consolidated_archive(spark, data_dir)
+    sketches = materialize(Q.daily_value_sketches(archive, "author"), "author-sketches")
+    found = Q.top_values(sketches, F.trunc("day", "month"), 10)
+    return found.select(F.col("period").alias("month"), "rank", F.col("value").alias("author"), "posts")
+
+
+def commenter_reactions(spark, data_dir):
+    """Posts that the archive's twenty busiest commenters voted up or down, and how often, from a comment index."""
+    archive = consolidated_archive(spark, data_dir)
+    path = new_output_dir(spark, "comment_index")
+    I.write_comment_index(archive, path)
+    index = I.read_comment_index(spark, path)
+    comments = index.where("field = 'push_userid'").groupBy("value").agg(F.sum(F.bit_count("bits")).alias("n"))
+    votes = F.explode(F.array(F.lit(N.PUSH_TAG), F.lit(N.BOO_TAG))).alias("push_tag")
+    asked = materialize(
+        top_k(comments, [F.desc("n"), F.asc("value")], 20)
+        .select(F.col("value").alias("push_userid"), votes)
+        .select(F.struct("push_userid", "push_tag").alias("search_id"), F.stack(F.lit(2), F.lit("push_userid"), "push_userid", F.lit("push_tag"), "push_tag").alias("field", "value")),
+        "comment-searches",
+    )
+    return I.match_comments(index, asked).select("search_id.*", "source_url", "matching")
+
+
+def newest_authors_history(spark, data_dir):
+    """Everything in the archive by the authors of its hundred newest posts, from a keyword store."""
+    path = new_output_dir(spark, "keyword_store")
+    I.write_keyword_store(consolidated_archive(spark, data_dir), path, ["author"])
+    stored = spark.read.parquet(path)
+    newest = stored.where("ts is not null").orderBy(F.desc("ts"), "source_url").limit(100).select("author").collect()
+    return S.keyword_filter(stored, "author", [r.author for r in newest]).select("author", "source_url", "board", "title", "ts")
+
+
 def saved_search_trends(spark, data_dir):
     return R.saved_search_trends(consolidated_archive(spark, data_dir), read_saved_searches(spark, data_dir))
 

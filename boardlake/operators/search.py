@@ -12,24 +12,34 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardlake.functions.text import tokens, zoneless
-from boardlake.operators.analytics import KEYWORD_LIMIT, keyword
+from boardlake.operators.analytics import KEYWORD_LIMIT
 
 # BM25 parameters of the store's default similarity.
 BM25_K1 = 1.2
 BM25_B = 0.75
+# Longer lists reach the Parquet reader only as their smallest and largest value
+# (spark.sql.parquet.pushdown.inFilterThreshold).
+PUSHED_VALUES = 10
 # Fields a saved search may name; push_content searches all comments of a post.
 SEARCH_FIELDS = ("title", "article", "author", "push_content")
 
 
 def keyword_filter(posts: DataFrame, field: str, values: Sequence[str]) -> DataFrame:
-    """Posts whose keyword field equals one of values exactly (too-long values never match)."""
-    usable = [v for v in values if v is not None and len(v) <= KEYWORD_LIMIT]
-    return posts.where(keyword(F.col(field)).isin(usable))
+    """Posts whose keyword field equals one of values exactly (too-long values never match).
+
+    The values are compared in groups that Spark hands to the Parquet reader, which
+    then skips row groups by their dictionaries and Bloom filters.
+    """
+    usable = sorted({v for v in values if v is not None and len(v) <= KEYWORD_LIMIT})
+    groups = [usable[at : at + PUSHED_VALUES] for at in range(0, len(usable), PUSHED_VALUES)]
+    return posts.where(reduce(or_, [F.col(field).isin(g) for g in groups], F.lit(False)))
 
 
 def time_range(posts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
