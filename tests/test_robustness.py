@@ -3,10 +3,12 @@
 import datetime as dt
 import time
 
+import pyarrow as pa
 from pages import SITE, post_page
 from pyspark.sql import functions as F
 
 from boardlake import jobs
+from boardlake.functions import html
 from boardlake.functions.html import extract_post, parse_html
 from boardlake.operators import accounts as A
 from boardlake.operators import listings as L
@@ -176,3 +178,13 @@ def test_many_copies_of_one_article_pair_up(spark):
     found = {(r[0], r[1]): round(r[2], 3) for r in near_duplicate_articles(posts).collect()}
     same = {(f"u{i:02d}", f"u{j:02d}"): 1.0 for i in range(20) for j in range(i + 1, 20)}
     assert found == same | {(f"u{i:02d}", "u20"): round(57 / 59, 3) for i in range(20)}
+
+
+def test_pages_of_a_large_batch_are_walked_a_few_at_a_time():
+    page = post_page()  # a made-up page
+    walked = html._post_udf.func(iter([pa.array([page, None] * 500)]))
+    first = next(walked)
+    assert len(first) == html.PAGES_AT_ONCE
+    rows = first.to_pylist() + [row for part in walked for row in part.to_pylist()]
+    assert len(rows) == 1000 and rows[1] is None
+    assert all(row == html.extract_post(page) for row in rows[::2])
