@@ -1,8 +1,8 @@
 """Near-duplicate articles by MinHash with LSH banding, verified exactly.
 
 Shingles are runs of three consecutive tokens, hashed to 64-bit ints.  Each
-post gets a MinHash signature (one min per hash seed, JVM-side), bands of the
-signature become bucket keys, and articles sharing a bucket are candidate pairs.
+post gets a MinHash signature (one min per hash function, by numpy in the tasks), bands
+of the signature become bucket keys, and articles sharing a bucket are candidate pairs.
 Candidates are then scored with their exact Jaccard similarity, so the
 reported value is exact and no pair below the threshold survives.  Posts with
 the same shingles count as one article until the result, so a repost meets the
@@ -14,6 +14,10 @@ probability 1 - (1 - 0.9^ROWS)^BANDS > 1 - 1e-9, one with J = 0.5 with 14%.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ from boardlake.session import materialize
 BANDS = 40
 ROWS = 8
 SHINGLE = 3
+# Articles whose shingles are hashed in one numpy call, so that they stay in the processor's cache.
+SIGNED_AT_ONCE = 64
 
 
 def shingle_sets(posts: DataFrame) -> DataFrame:
@@ -38,19 +44,39 @@ def shingle_sets(posts: DataFrame) -> DataFrame:
     )
 
 
+def signatures(articles: DataFrame) -> DataFrame:
+    """(article, sig): for each of BANDS * ROWS hash functions, the least hash of the article's shingles.
+
+    shingles must not be empty.  They are hashes already, so an XOR and an odd factor
+    per function order them anew.
+    """
+    functions = np.random.RandomState(1).randint(0, 2**64, (BANDS * ROWS, 2), dtype=np.uint64)
+    at_once = SIGNED_AT_ONCE
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), at_once):
+                some = batch.slice(at, at_once)
+                sets = some.column("shingles")
+                starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+                shingles = sets.flatten().to_numpy().view(np.uint64)
+                least = np.empty((len(some), len(functions)), np.uint64)
+                for i, (mask, factor) in enumerate(functions):
+                    least[:, i] = np.minimum.reduceat((shingles ^ mask) * (factor | np.uint64(1)), starts)
+                ends = np.arange(len(some) + 1, dtype=np.int32) * len(functions)
+                sig = pa.ListArray.from_arrays(pa.array(ends), pa.array(least.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([some.column("article"), sig], ["article", "sig"])
+
+    return articles.select("article", "shingles").mapInArrow(sign, "article string, sig array<bigint>")
+
+
 def near_duplicate_articles(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of posts whose shingle sets have a Jaccard similarity of at least threshold."""
     ordered = shingle_sets(posts).withColumn("shingles", F.array_sort("shingles"))
     key = F.concat_ws("-", F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
     sets = materialize(ordered.withColumn("article", key), "shingle-sets")
     articles = materialize(sets.select("article", "shingles").dropDuplicates(["article"]), "shingle-articles")
-
-    def min_hash(seed: int):
-        return F.array_min(F.transform("shingles", lambda s: F.xxhash64(F.lit(seed), s)))
-
-    signed = materialize(
-        articles.select("article", F.array(*[min_hash(i) for i in range(BANDS * ROWS)]).alias("sig")), "signatures"
-    )
+    signed = materialize(signatures(articles), "signatures")
     buckets = signed.select(
         "article",
         F.posexplode(

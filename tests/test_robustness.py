@@ -16,7 +16,7 @@ from boardlake.operators import store as K
 from boardlake.operators.components import connected_components
 from boardlake.operators.history import post_history
 from boardlake.operators.posts import post_documents
-from boardlake.operators.similarity import near_duplicate_articles
+from boardlake.operators.similarity import BANDS, ROWS, near_duplicate_articles, signatures
 from boardlake.plans import crawl as C
 from boardlake.schema import CAPTURES, CRAWL_REQUESTS, ROUTED_POST
 from boardlake.session import new_output_dir
@@ -188,3 +188,14 @@ def test_pages_of_a_large_batch_are_walked_a_few_at_a_time():
     rows = first.to_pylist() + [row for part in walked for row in part.to_pylist()]
     assert len(rows) == 1000 and rows[1] is None
     assert all(row == html.extract_post(page) for row in rows[::2])
+
+
+def test_signatures_agree_as_often_as_shingle_sets_overlap(spark):
+    sets = {"a": range(0, 3000), "b": range(1000, 4000), "c": range(9000, 9001)}
+    rows = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "article string, s array<bigint>")
+    hashed = rows.select("article", F.transform("s", lambda x: F.xxhash64(x)).alias("shingles"))
+    found = {r.article: r.sig for r in signatures(hashed.union(hashed.where("article = 'a'").select(F.lit("d"), "shingles"))).collect()}
+    assert {len(sig) for sig in found.values()} == {BANDS * ROWS}
+    assert found["a"] == found["d"]
+    assert abs(sum(x == y for x, y in zip(found["a"], found["b"])) / (BANDS * ROWS) - 0.5) < 0.15
+    assert not set(found["a"]) & set(found["c"])
