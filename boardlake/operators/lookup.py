@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boardlake.session import materialize
+
 COMMENT_KEYS = ("push_tag", "push_userid", "push_ip")
 COMMENT_BITMAPS = "value string, source_url string, word int, bits bigint, field string"
 
@@ -61,9 +63,20 @@ def match_comments(index: DataFrame, conditions: DataFrame) -> DataFrame:
     met.  matching counts the comments that meet all of them at once.
     """
     asked = conditions.select("search_id", "field", "value").distinct()
-    needed = asked.groupBy("search_id").agg(F.count("*").alias("needed"))
-    met = index.join(asked.join(needed, "search_id"), ["field", "value"]).groupBy("search_id", "source_url", "word").agg(
-        F.bit_and("bits").alias("bits"), F.count("*").alias("met"), F.first("needed").alias("needed")
+    key = ["field", "value"]
+    sizes = index.join(asked.select(*key), key, "left_semi").groupBy(*key).agg(F.count("*").alias("n"))
+    search = Window.partitionBy("search_id")
+    rarity = F.row_number().over(search.orderBy(F.coalesce("n", F.lit(0)), *key))
+    asked = asked.join(sizes, key, "left").select("search_id", *key, rarity.alias("nth"), F.count("*").over(search).alias("needed"))
+    asked = materialize(asked, "comment-conditions")
+    # Only where a search's rarest condition is met can the others matter: a common value is
+    # looked up there, not gathered from every post for each search that asks for it.
+    found = ["search_id", "source_url", "word", "needed"]
+    rarest = index.join(asked.where("nth = 1"), key).select(*found, "bits")
+    later = asked.where("nth > 1").select("search_id", *key)
+    others = index.join(later.select(*key), key, "left_semi").join(
+        rarest.select(*found).join(later, "search_id"), [*key, "source_url", "word"]
     )
+    met = rarest.unionByName(others.select(*found, "bits")).groupBy(*found).agg(F.bit_and("bits").alias("bits"), F.count("*").alias("met"))
     comments = F.sum(F.bit_count("bits")).cast("bigint").alias("matching")
     return met.where("met = needed and bits != 0").groupBy("search_id", "source_url").agg(comments)

@@ -25,6 +25,8 @@ from boardlake.session import materialize, path_exists
 
 # Posts of a block, as a power of two: their numbers differ in so many low bits.
 BLOCK_BITS = 7
+# Tokens that one task turns into postings, about.
+TASK_TOKENS = 1 << 20
 # Blocks that each search opens first, to learn what a post must score.
 FIRST_BLOCKS = 4
 # Scores are compared to so many digits; equal ones are ordered by URL.
@@ -71,15 +73,17 @@ class SearchIndex:
         numbered = materialize(in_order.withColumn("doc", F.monotonically_increasing_id()), "search-fields")
         numbered.select("field", "doc", "source_url", "dl").write.mode("overwrite").parquet(f"{self.path}/posts/batch={batch}")
 
-        hits = numbered.select("field", "doc", "dl", F.posexplode("toks").alias("place", "term"))
-        held = hits.groupBy("field", "term", "doc", "dl").agg(F.count("*").alias("tf"), F.sort_array(F.collect_list("place")).alias("places"))
-        blocks = held.groupBy("field", "term", F.shiftright("doc", BLOCK_BITS).alias("block")).agg(
+        # A block's texts are brought together once; their many postings then stay where they are.
+        n_tokens = numbered.agg(F.coalesce(F.sum("dl"), F.lit(0))).first()[0]
+        by_block = numbered.withColumn("block", F.shiftright("doc", BLOCK_BITS)).repartition(1 + n_tokens // TASK_TOKENS, "block")
+        hits = by_block.select("field", "block", "doc", "dl", F.posexplode("toks").alias("place", "term"))
+        held = hits.groupBy("field", "term", "block", "doc", "dl").agg(F.count("*").alias("tf"), F.sort_array(F.collect_list("place")).alias("places"))
+        blocks = held.groupBy("field", "term", "block").agg(
             F.count("*").alias("posts"), F.max("tf").alias("most"), F.min("dl").alias("shortest"),
             F.collect_list(F.struct("doc", "tf", "dl", "places")).alias("postings"),
         )
-        # By term, so that a search skips the row groups that cannot hold its terms.
-        by_term = blocks.repartitionByRange("field", "term", "block").sortWithinPartitions("field", "term", "block")
-        by_term.write.mode("overwrite").parquet(f"{self.path}/postings/batch={batch}")
+        # Each file by term, so that a search for a term can skip most of it.
+        blocks.sortWithinPartitions("field", "term", "block").write.mode("overwrite").parquet(f"{self.path}/postings/batch={batch}")
 
     def _read(self, table: str, schema: str, upto: int | None) -> DataFrame:
         if not path_exists(self.spark, f"{self.path}/{table}"):
@@ -121,9 +125,11 @@ class SearchIndex:
 
     def matches(self, terms: DataFrame, blocks: DataFrame, batch: int | None = None) -> DataFrame:
         """(search_id, field, k, batch, doc, score) of the posts in these blocks that match their search."""
-        opened = blocks.select("search_id", "batch", "block").join(terms, "search_id").join(
-            self.postings(batch).select("field", "term", "batch", "block", "postings"), ["field", "term", "batch", "block"]
+        # Postings of other terms are left out first: these may be joined by a shuffle.
+        asked = self.postings(batch).select("field", "term", "batch", "block", "postings").join(
+            terms.select("field", "term"), ["field", "term"], "left_semi"
         )
+        opened = blocks.select("search_id", "batch", "block").join(terms, "search_id").join(asked, ["field", "term", "batch", "block"])
         keys = ["search_id", "field", "k", "mode", "query", "terms", "batch"]
         hits = opened.select(*keys, "term", "idf", "avgdl", F.inline("postings"))
         needed = F.when(F.col("mode") == "phrase", F.struct("term", "places"))  # others need no positions

@@ -20,6 +20,7 @@ from boardlake.operators import listings as L
 from boardlake.operators import posts as P
 from boardlake.operators import store
 from boardlake.schema import ROUTED_FIELDS, ROUTED_POST
+from boardlake.session import materialize
 from boardlake.sources.captures import SITE, dealt, latest_capture_per_url
 
 REJECT_COLUMNS = ["source_url", "stage", "reason", "root", "board"]
@@ -73,7 +74,9 @@ def follow(
         .join(ranked.withColumnRenamed("url", "listing_url"), "listing_url")
         .withColumn("post_url", L.post_link_url(F.col("link"), site))
     )
-    linked = captures.join(
+    # Without the pages themselves, which would be shuffled along.
+    fetches = captures.select("url", "capture_id", "fetched_at", "status", F.col("html").isNotNull().alias("fetched"))
+    linked = fetches.join(
         entries.select(F.col("post_url").alias("url")).distinct(), "url", "left_semi"
     )
     current = latest_capture_per_url(linked).select(F.col("url").alias("post_url"), "capture_id")
@@ -84,9 +87,11 @@ def follow(
 def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
     """Documents of the captures some followed entry needs; they keep the raw permalink.
 
-    The needed capture ids are semi-joined before the walk: adaptive execution
-    broadcasts them when few, so only those pages are read into Python.
+    The needed capture ids are written first and semi-joined before the walk: as
+    their size is then known, they are broadcast unless they are very many, and
+    pages are not shuffled.
     """
+    needed = materialize(needed, "needed-captures")
     pages = dealt(captures.where(F.col("html").isNotNull()).join(needed, "capture_id", "left_semi"))
     frag = F.col("frag")
     judged = P.judged_posts(pages.select("capture_id", P.post_fragments(F.col("html")).alias("frag")))

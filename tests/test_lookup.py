@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from metrics import counted
 from pyspark.sql import functions as F
 
 from boardlake import jobs
@@ -13,6 +14,7 @@ from boardlake.operators import search as S
 from boardlake.operators import sketches as Q
 from boardlake.session import new_output_dir
 
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 POST = "source_url string, push array<struct<push_tag: string, push_userid: string, push_ip: string>>"
 
@@ -52,6 +54,16 @@ def test_comment_bitmaps_equal_single_comment_matches(spark):
     assert {i for i, _, _ in want} == {1, 2, 4}
 
 
+def test_a_common_value_is_not_gathered_for_every_search(spark):
+    posts = spark.createDataFrame([(f"p{i:04d}", [("up", f"u{i % 500}", None)]) for i in range(2000)], POST)
+    path = new_output_dir(spark, "test-comment-index")
+    I.write_comment_index(posts, path)
+    asked = [(i, *condition) for i in range(40) for condition in (("push_userid", f"u{i}"), ("push_tag", "up"))]
+    found = I.match_comments(I.read_comment_index(spark, path), spark.createDataFrame(asked, "search_id int, field string, value string"))
+    assert max(counted(found, "numOutputRows")) <= 8000  # rows of the index; 40 searches for "up" would give 80,000
+    assert found.count() == 160
+
+
 def test_sketches_count_exactly_or_within_their_bound(spark):
     days = [dt.date(2020, 1, 31), dt.date(2020, 2, 1), dt.date(2020, 2, 2), None]
     names = [f"n{int(i**0.5)}" for i in range(3000)] + [None, "x" * 300]

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from metrics import counted
 from pyspark.sql import functions as F
 
 from boardlake import jobs
@@ -11,6 +12,7 @@ from boardlake.operators.search_index import SearchIndex
 from boardlake.session import new_output_dir
 from boardlake.sources.tables import read_saved_searches
 
+
 SEARCHES = "search_id bigint, field string, query string, mode string, k int"
 POSTS = "source_url string, title string, article string, author string, push array<struct<push_content: string>>"
 
@@ -59,6 +61,15 @@ def test_search_opens_only_blocks_that_can_reach_its_last_rank(spark):
     assert rounded(index.search(searches)) == rounded(bm25_search(posts, searches))
 
 
+def test_postings_of_other_terms_are_not_shuffled(spark):
+    index = SearchIndex(spark, new_output_dir(spark, "test-index"), ["title"])
+    index.add(made_up_posts(spark, 3000, 4))
+    terms, blocks = index.bounds(spark.createDataFrame([(1, "title", "w50", "any", 5)], SEARCHES))
+    held = index.postings().where("term = 'w50'").count()
+    assert held < index.postings().count() / 10
+    assert sum(counted(index.matches(terms, blocks).select("doc"), "shuffleRecordsWritten")) < 10 * held + 500
+
+
 def test_batches_add_up_and_a_repeated_one_changes_nothing(spark):
     posts, searches = made_up_posts(spark, 900, 3), spark.createDataFrame(ASKED, SEARCHES).where("mode != 'none'")
     parts = [posts.where(F.substring("source_url", -1, 1).isin(*digits)) for digits in ("012", "3456", "789")]
