@@ -19,6 +19,8 @@ from boardlake.session import materialize
 
 COMMENT_KEYS = ("push_tag", "push_userid", "push_ip")
 COMMENT_BITMAPS = "value string, source_url string, word int, bits bigint, field string"
+# Comments that one task turns into bitmaps, about.
+TASK_COMMENTS = 1 << 18
 
 
 def write_keyword_store(posts: DataFrame, path: str, fields: Sequence[str], mode: str = "append") -> None:
@@ -46,9 +48,21 @@ def comment_bitmaps(posts: DataFrame, fields: Sequence[str] = COMMENT_KEYS) -> D
     )
 
 
+def comment_tasks(posts: DataFrame) -> int:
+    """Over how many tasks to deal posts, so that each turns about TASK_COMMENTS comments into bitmaps."""
+    comments = posts.agg(F.sum(F.greatest(F.size("push"), F.lit(0)))).first()[0] or 0
+    return 1 + comments // TASK_COMMENTS
+
+
 def write_comment_index(posts: DataFrame, path: str, fields: Sequence[str] = COMMENT_KEYS) -> None:
-    """Add posts to the index under path; each field's rows are sorted by value, so searches skip the others."""
-    rows = comment_bitmaps(posts, fields).repartitionByRange("field", "value", "source_url")
+    """Add posts to the index under path; each field's rows are sorted by value, so searches skip the others.
+
+    Reads posts twice: first to count their comments.
+    """
+    lists = posts.where("source_url is not null").select("source_url", "push")
+    tasks = comment_tasks(lists)
+    # Bitmaps are gathered in memory, so a task's share must not grow with the posts.
+    rows = comment_bitmaps(lists.repartition(tasks, "source_url"), fields).repartitionByRange(tasks, "field", "value", "source_url")
     rows.sortWithinPartitions("field", "value").write.mode("append").partitionBy("field").parquet(path)
 
 

@@ -54,6 +54,17 @@ def test_comment_bitmaps_equal_single_comment_matches(spark):
     assert {i for i, _, _ in want} == {1, 2, 4}
 
 
+def test_bitmaps_of_many_posts_are_gathered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(I, "TASK_COMMENTS", 1000)
+    gathered, bitmaps = [], I.comment_bitmaps
+    monkeypatch.setattr(I, "comment_bitmaps", lambda posts, fields: gathered.append(bitmaps(posts, fields)) or gathered[0])
+    posts = [(f"p{i}", [("up", f"u{j}", None) for j in range(50)]) for i in range(400)]
+    I.write_comment_index(spark.createDataFrame([*posts, ("q", None), (None, posts[0][1])], POST).coalesce(1), new_output_dir(spark, "test-comment-index"))
+    tasks = gathered[0].where("field = 'push_userid'").groupBy(F.spark_partition_id()).agg(F.count("*").alias("comments")).collect()
+    assert sum(r.comments for r in tasks) == 20_000
+    assert max(r.comments for r in tasks) <= 3000
+
+
 def test_a_common_value_is_not_gathered_for_every_search(spark):
     posts = spark.createDataFrame([(f"p{i:04d}", [("up", f"u{i % 500}", None)]) for i in range(2000)], POST)
     path = new_output_dir(spark, "test-comment-index")
