@@ -125,8 +125,9 @@ class SearchIndex:
 
     def matches(self, terms: DataFrame, blocks: DataFrame, batch: int | None = None) -> DataFrame:
         """(search_id, field, k, batch, doc, score) of the posts in these blocks that match their search."""
-        # Postings of other terms are left out first: these may be joined by a shuffle.
-        asked = self.postings(batch).select("field", "term", "batch", "block", "postings").join(
+        # Postings of other terms and batches are left out first: these may be joined by a shuffle.
+        within = self.postings() if batch is None else self.postings(batch).where(F.col("batch") == batch)
+        asked = within.select("field", "term", "batch", "block", "postings").join(
             terms.select("field", "term"), ["field", "term"], "left_semi"
         )
         opened = blocks.select("search_id", "batch", "block").join(terms, "search_id").join(asked, ["field", "term", "batch", "block"])

@@ -84,15 +84,34 @@ def follow(
     return listing_rejects, followed
 
 
+# Hashed capture ids are kept in bitmaps of BITMAP_BITS, as Spark makes them, with
+# BITS_PER_ID for each id: of the other captures, about one in so many passes too.
+BITMAP_BITS = 8 * 4096
+BITS_PER_ID = 16
+
+
+def likely_among(captures: DataFrame, ids: DataFrame) -> DataFrame:
+    """The captures whose capture_id is in ids, and a few others.
+
+    Every task gets the bitmaps, two bytes for each id, so pages stay where they are
+    read.  A join with many ids would shuffle the pages.
+    """
+    bitmaps = 1 + ids.count() * BITS_PER_ID // BITMAP_BITS
+    spot = F.pmod(F.xxhash64("capture_id"), F.lit(bitmaps * BITMAP_BITS))
+    bitmap, bit = F.floor(spot / BITMAP_BITS), spot % BITMAP_BITS
+    held = ids.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.substring(F.col("bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return captures.join(F.broadcast(held), (bitmap == F.col("bitmap")) & is_set, "left_semi")
+
+
 def judged_documents(captures: DataFrame, needed: DataFrame) -> DataFrame:
     """Documents of the captures some followed entry needs; they keep the raw permalink.
 
-    The needed capture ids are written first and semi-joined before the walk: as
-    their size is then known, they are broadcast unless they are very many, and
-    pages are not shuffled.
+    A few captures that no entry needs are among them: join by capture_id.
     """
     needed = materialize(needed, "needed-captures")
-    pages = dealt(captures.where(F.col("html").isNotNull()).join(needed, "capture_id", "left_semi"))
+    pages = dealt(likely_among(captures.where(F.col("html").isNotNull()), needed))
     frag = F.col("frag")
     judged = P.judged_posts(pages.select("capture_id", P.post_fragments(F.col("html")).alias("frag")))
     return judged.select(

@@ -6,6 +6,7 @@ from boardlake import jobs
 from boardlake.operators import store as K
 from boardlake.operators.posts import post_documents
 from boardlake.operators.search import time_range
+from boardlake.plans import crawl as C
 from boardlake.session import new_output_dir
 from boardlake.sources.tables import read_captures
 
@@ -47,3 +48,26 @@ def test_store_wildcard_lists_only_matching_days(spark, small_dir):
     found = jobs.scan_posts(spark, small_dir.replace("sf0.001", "sf0.01"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [StartsWith(concat_ws(_, root" in plan
+
+
+def test_crawls_walk_pages_where_they_are_read_however_many_they_need(spark, small_dir):
+    captures = read_captures(spark, small_dir)
+    needed = captures.where("html is not null and capture_id % 3 = 0").select("capture_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too many to send to every task
+    try:
+        docs = C.judged_documents(captures, needed).select("capture_id")
+        assert "SortMergeJoin" not in physical(docs)
+        found = {r.capture_id for r in docs.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found >= {r.capture_id for r in needed.collect()}
+
+
+def test_likely_captures_hold_all_that_were_asked_for_and_few_others(spark):
+    captures = spark.range(-100_000, 100_000).withColumnRenamed("id", "capture_id")
+    asked = captures.where("capture_id % 4 = 0")
+    found = C.likely_among(captures, asked)
+    assert asked.join(found, "capture_id", "left_anti").count() == 0
+    assert found.count() < 1.1 * 50_000 + 150_000 / 10
+    assert C.likely_among(captures, asked.limit(0)).count() == 0

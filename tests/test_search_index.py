@@ -1,6 +1,7 @@
 """The stored search index against ranked searches over the posts themselves."""
 
 import random
+import re
 
 import pytest
 from metrics import counted
@@ -97,3 +98,14 @@ def test_saved_searches_over_the_archive(spark, small_dir, folder):
     index.add(posts)
     searches = read_saved_searches(spark, data_dir)
     assert rounded(index.search(searches)) == rounded(bm25_search(posts, searches))
+
+
+def test_a_search_of_one_batch_opens_no_postings_of_earlier_ones(spark):
+    index = SearchIndex(spark, new_output_dir(spark, "test-index"), ["title"])
+    posts = made_up_posts(spark, 60)
+    for batch, half in enumerate(posts.randomSplit([0.5, 0.5], seed=3), 1):
+        index.add(half, batch)
+    terms, blocks = index.bounds(spark.createDataFrame(ASKED, SEARCHES), 2)
+    plan = index.matches(terms, blocks, 2)._jdf.queryExecution().executedPlan().toString()
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "postings:array" in line]
+    assert re.search(r"PartitionFilters: \[[^]]*\(batch#\d+L? = 2\)", scan)
